@@ -118,8 +118,9 @@ class KeyedTable:
             df = with_order(df, commit, seq)
         df = key_guard(df, self.spec)
         if self.spec.partition_by:
-            # one output task per partition value range keeps files few and large
-            df = df.repartition(*self.spec.partition_by)
+            # cluster rows by folder so each folder gets few files; the rebalance
+            # hint lets adaptive execution split an oversized folder over tasks
+            df = df.hint("rebalance", *self.spec.partition_by)
         return df.select(self.stored_schema.fieldNames())
 
     def bulk_insert(self, df: DataFrame, commit: int = 0) -> None:
@@ -234,7 +235,8 @@ class KeyedTable:
     def register(self, database: str = "cdp") -> str:
         """Create a catalog table over the base folder and discover its partitions."""
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        from cdplake.session import scratch_root
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{scratch_root(spark)}/warehouse/{database}.db'")
         name = f"`{database}`.`{self.spec.name}`"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spec.schema.fields)
