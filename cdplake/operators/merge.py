@@ -55,14 +55,17 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def split_by_keys(base: DataFrame, keys: DataFrame, identity, broadcast_keys: int | None = BROADCAST_KEYS):
+def split_by_keys(base: DataFrame, keys: DataFrame, identity, broadcast_keys: int | None = BROADCAST_KEYS,
+                  bound: DataFrame | None = None):
     """Split ``base`` into the rows whose identity is in ``keys`` and the rest.
 
     ``keys`` holds one row per identity.  When it is proven small it is
-    broadcast, so the (large) base is split map-side without a shuffle.
+    broadcast, so the (large) base is split map-side without a shuffle; the
+    proof counts ``bound`` (a frame with at least as many rows as ``keys``,
+    cheaper to count, such as the raw changes) or else ``keys`` itself.
     """
     renamed = keys.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(identity)])
-    if broadcast_keys and fits(renamed, broadcast_keys):
+    if broadcast_keys and fits(bound if bound is not None else renamed, broadcast_keys):
         renamed = F.broadcast(renamed)
     cond = null_safe_match(base, renamed, [(k, f"__k{i}") for i, k in enumerate(identity)])
     return base.join(renamed, cond, "left_semi"), base.join(renamed, cond, "left_anti")
@@ -78,7 +81,8 @@ def upsert(base: DataFrame, changes: DataFrame, identity, order_by: str = "_date
     need the ordering columns.
     """
     best = latest_per_key(changes, identity, order_by)
-    touched, untouched = split_by_keys(base, best.select(*identity), identity, broadcast_keys)
+    touched, untouched = split_by_keys(base, best.select(*identity), identity, broadcast_keys,
+                                       bound=changes.select(*identity))
     winners = latest_per_key(touched.unionByName(best), identity, order_by)
     return untouched.unionByName(winners)
 

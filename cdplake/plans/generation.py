@@ -6,6 +6,7 @@ them."""
 
 from __future__ import annotations
 
+import logging
 import math
 import uuid
 
@@ -23,6 +24,8 @@ from cdplake.session import run_dir
 from cdplake.sources import generate as G
 from cdplake.sources.inputs import read_input
 
+log = logging.getLogger(__name__)
+
 DEFAULT_SEED = 20240101
 DEFAULT_TRAIT = "d8c2"
 
@@ -70,6 +73,7 @@ def _upsert_generated(spark, data_dir, ids: DataFrame, seed: int, out_dir, job)
     stored = read_input(spark, data_dir, "profile_base")
     batch = G.generate_from(ids, stored.schema, seed, keep=("_id",) if "_id" in ids.columns else ())
     count = batch.count()
+    log.warning("%s: %d generated change rows to upsert", job, count)
     table = apply_changes(spark, with_order(stored, 0), with_order(batch, 1), PROFILE_SPEC,
                           out_dir or run_dir(spark, job))
     return profile_view(table.read_base()), count
