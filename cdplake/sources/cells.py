@@ -4,6 +4,7 @@ A cell is (row key, family, qualifier, value), all bytes.  Bulk loaders want
 files that are each sorted by row key and do not overlap, so the export range-
 partitions by row key (Spark samples the key distribution to pick the bounds)
 and sorts within each partition: a distributed sort with no single-task step.
+A row key never spans two files, as a region of the store never splits a row.
 Binary columns sort as unsigned bytes, the loader's order.
 """
 
@@ -25,7 +26,7 @@ def cells(df: DataFrame, row_key: Column, family: str, qualifier: Column, value:
 def write_cells(spark: SparkSession, cell_df: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Write cells range-partitioned and sorted by row key; return them read back."""
     n = files or spark.sparkContext.defaultParallelism
-    (cell_df.repartitionByRange(n, "row_key", "family", "qualifier")
+    (cell_df.repartitionByRange(n, "row_key")
      .sortWithinPartitions("row_key", "family", "qualifier")
      .write.mode("overwrite").parquet(path))
     return spark.read.schema(CELL).parquet(path)

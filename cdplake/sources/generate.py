@@ -73,7 +73,8 @@ def column_rule(name: str, i: Column, seed: int, *, trait_id: str = "", event_ty
         return D.pick(seed, "value_text", i, D.BRANDS)
     m = CUSTOM.fullmatch(name)
     if m:
-        return i.cast("int") if m.group(1) == "num" else F.concat(F.lit(m.group(1)), i.cast("string"))
+        # numN is a 32-bit column: an index beyond its range leaves it null
+        return i.try_cast("int") if m.group(1) == "num" else F.concat(F.lit(m.group(1)), i.cast("string"))
     return F.concat(F.lit("unknown-"), i.cast("string"))
 
 
