@@ -80,10 +80,11 @@ def upsert(base: DataFrame, changes: DataFrame, identity, order_by: str = "_date
     and its changes, which replaces the whole row (nulls included).  Both inputs
     need the ordering columns.
     """
-    best = latest_per_key(changes, identity, order_by)
-    touched, untouched = split_by_keys(base, best.select(*identity), identity, broadcast_keys,
-                                       bound=changes.select(*identity))
-    winners = latest_per_key(touched.unionByName(best), identity, order_by)
+    keys = changes.select(*identity).distinct()
+    touched, untouched = split_by_keys(base, keys, identity, broadcast_keys, bound=changes.select(*identity))
+    # one reduction over the touched stored rows and all changes; its partial
+    # step collapses repeated changes of an identity before the shuffle
+    winners = latest_per_key(touched.unionByName(changes), identity, order_by)
     return untouched.unionByName(winners)
 
 
