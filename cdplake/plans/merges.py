@@ -275,3 +275,26 @@ WHERE r.c > 0 AND EXISTS (
     OR o._date_created > r._date_created
     OR (o._date_created IS NOT DISTINCT FROM r._date_created AND o.c > r.c)))
 """
+
+
+def concurrent_event_writers(spark: SparkSession, data_dir: str, commit: int = CONCURRENT_COMMIT,
+                             writers=CONCURRENT_WRITERS, out_dir: str | None = None) -> DataFrame:
+    """Two writers commit their event batches to one table at the same time under
+    optimistic concurrency.  When the batches share identities, one commits and
+    the other fails its check and retries on top of the first.
+
+    Returns every attempt: writer, attempt number, the version it read, the
+    outcome, the version it committed and how many identities clashed.  The
+    table then holds both batches (read it with ``KeyedTable.snapshot``).
+    """
+    from cdplake.sources.commits import OptimisticWriter, run_concurrently
+    root = out_dir or run_dir(spark, "concurrent_event_writers")
+    table = KeyedTable(spark, EVENT_SPEC, root)
+    table.bulk_insert(read_input(spark, data_dir, "event_base"))
+    changes = read_input(spark, data_dir, "event_changes").where(F.col("commit_id") == F.lit(commit))
+    jobs = [(OptimisticWriter(table, w), changes.where(F.col("writer") == F.lit(w)).select(EVENT_SPEC.columns))
+            for w in writers]
+    attempts = run_concurrently(jobs, commit)
+    schema = "writer string, attempt int, read_version long, outcome string, commit_version long, conflicting_keys long"
+    return spark.createDataFrame([(a.writer, a.attempt, a.read_version, a.outcome, a.commit_version,
+                                   a.conflicting_keys) for a in attempts], schema)

@@ -1,0 +1,139 @@
+"""Optimistic concurrency for writers of one keyed table.
+
+Writers do not lock the table.  Each attempt notes the table's commit version,
+stages its change batch where readers do not look, then checks the commits made
+since it started: if one of them changed an identity the attempt also changes,
+the attempt fails and the writer retries from the current version.  Otherwise it
+claims the next version by creating ``_commits/<version>`` exclusively (an atomic
+create on HDFS and local file systems; on object stores, use a store with
+conditional puts) and only then renames its staged batch into ``changes/``.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cdplake.functions.columns import null_safe_match
+from cdplake.sources.tables import KeyedTable, _fs
+
+
+@dataclass
+class Attempt:
+    writer: str
+    attempt: int
+    read_version: int
+    outcome: str
+    commit_version: int | None
+    conflicting_keys: int
+
+
+class OptimisticWriter:
+    """Commits change batches to ``table`` under optimistic concurrency."""
+
+    def __init__(self, table: KeyedTable, writer: str, max_attempts: int = 5):
+        self.table = table
+        self.writer = writer
+        self.max_attempts = max_attempts
+        self.attempts: list[Attempt] = []
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.table.root}/_commits"
+
+    def version(self) -> int:
+        fs, p = _fs(self.table.spark, self.log_path)
+        if not fs.exists(p):
+            return 0
+        return max([int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit()],
+                   default=0)
+
+    def _batch_of(self, version: int) -> str:
+        """The batch a commit names: its final folder once renamed, else where it was staged."""
+        fs, p = _fs(self.table.spark, f"{self.log_path}/{version}")
+        stream = fs.open(p)
+        try:
+            text = bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+        target, staged = text.split("\n")
+        return target if _fs(self.table.spark, f"{target}/_SUCCESS")[0].exists(
+            _fs(self.table.spark, f"{target}/_SUCCESS")[1]) else staged
+
+    def _claim(self, version: int, batch_path: str) -> bool:
+        fs, p = _fs(self.table.spark, f"{self.log_path}/{version}")
+        try:
+            out = fs.create(p, False)
+        except Exception:
+            return False
+        out.write(bytearray(batch_path.encode("utf-8")))
+        out.close()
+        return True
+
+    def _overlap(self, mine: DataFrame, version: int) -> int:
+        spark = self.table.spark
+        ident = list(self.table.spec.identity)
+        theirs = spark.read.schema(self.table.stored_schema).parquet(self._batch_of(version)) \
+            .select(*[F.col(k).alias(f"__o{i}") for i, k in enumerate(ident)]).distinct()
+        cond = null_safe_match(mine, theirs, [(k, f"__o{i}") for i, k in enumerate(ident)])
+        return mine.select(*ident).distinct().join(theirs, cond, "left_semi").count()
+
+    def commit(self, changes: DataFrame, commit: int, on_staged=None) -> int:
+        """Stage and commit ``changes`` (ordering columns set to ``commit``); returns the version."""
+        spark = self.table.spark
+        for attempt in range(1, self.max_attempts + 1):
+            read_version = self.version()
+            staged = f"{self.table.root}/staged/{self.writer}-{uuid.uuid4().hex}"
+            self.table._prepare(changes, commit).write.mode("overwrite").parquet(staged)
+            if on_staged is not None:
+                on_staged(self, attempt)
+            mine = spark.read.schema(self.table.stored_schema).parquet(staged)
+            seen, clash = read_version, 0
+            while True:
+                now = self.version()
+                for v in range(seen + 1, now + 1):
+                    clash += self._overlap(mine, v)
+                seen = now
+                target = f"{self.table.changes_path}/writer={self.writer}/batch={now + 1}"
+                if clash or self._claim(now + 1, f"{target}\n{staged}"):
+                    break
+            if clash:
+                self.attempts.append(Attempt(self.writer, attempt, read_version, "conflict", None, clash))
+                continue
+            fs, src = _fs(spark, staged)
+            fs.mkdirs(_fs(spark, f"{self.table.changes_path}/writer={self.writer}")[1])
+            fs.rename(src, _fs(spark, target)[1])
+            self.attempts.append(Attempt(self.writer, attempt, read_version, "committed", seen + 1, 0))
+            return seen + 1
+        raise RuntimeError(f"{self.writer}: no commit after {self.max_attempts} attempts")
+
+
+def run_concurrently(writers_and_batches, commit: int, barrier_timeout: float = 600.0) -> list[Attempt]:
+    """Run several writers at the same time; all stage before any checks, so
+    overlapping batches really race.  Returns every attempt of every writer."""
+    import threading
+    barrier = threading.Barrier(len(writers_and_batches), timeout=barrier_timeout)
+    errors = []
+
+    def first_attempt_waits(writer, attempt):
+        if attempt == 1:
+            barrier.wait()
+
+    def run(w, df):
+        try:
+            w.commit(df, commit, on_staged=first_attempt_waits)
+        except Exception as e:  # reported after all threads end
+            errors.append(e)
+
+    threads = [threading.Thread(target=run, args=(w, df)) for w, df in writers_and_batches]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    if errors:
+        raise errors[0]
+    out = [a for w, _ in writers_and_batches for a in w.attempts]
+    return sorted(out, key=lambda a: (a.writer, a.attempt))

@@ -155,6 +155,12 @@ class KeyedTable:
                     out.append((w, b))
         return out
 
+    def all_batches(self) -> list[tuple[str, str]]:
+        """Every written change batch, pending or already compacted."""
+        return [(w, b) for w in list_dirs(self.spark, self.changes_path)
+                for b in list_dirs(self.spark, f"{self.changes_path}/{w}")
+                if exists(self.spark, f"{self.changes_path}/{w}/{b}/_SUCCESS")]
+
     def read_changes(self, batches=None) -> DataFrame:
         batches = self.pending_batches() if batches is None else batches
         if not batches:
