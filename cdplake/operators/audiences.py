@@ -41,11 +41,3 @@ def in_audience(df: DataFrame, members: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` is an audience member (an uncorrelated IN)."""
     return df.join(members.select(F.col("_id").alias(column)), column, "left_semi")
 
-
-def audience_per_trait(customers: DataFrame, tags: DataFrame) -> DataFrame:
-    """For every trait at once: (``_trait_id``, ``_id``) of the stored non-blank
-    profiles that hold it.  Grouping by the pair first keeps a hot trait from
-    carrying its repeats into the join."""
-    pairs = tags.select("_trait_id", F.col("_profile_id").alias("_id")).distinct()
-    ids = customers.where(~blank("_id")).select("_id").distinct()
-    return pairs.join(ids, "_id", "left_semi")

@@ -37,3 +37,29 @@ def cut_lineage(df):
     """Materialise ``df`` in the checkpoint folder and return the reloaded frame."""
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# SQL settings that matter for these jobs at scale; all can change at run time.
+SCALE_SETTINGS = {
+    # re-plan from real shuffle sizes: coalesce small partitions, split skewed ones
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # a scan task reads at most this much Parquet
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # timestamps render and parse as UTC unless a job names a zone
+    "spark.sql.session.timeZone": "UTC",
+    # partition folder values are text ("0042" stays "0042")
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+}
+
+
+def tune(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
+    """Apply the settings above (and the shuffle partition count, if given)."""
+    for k, v in SCALE_SETTINGS.items():
+        spark.conf.set(k, v)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return spark

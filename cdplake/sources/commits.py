@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdplake.functions.columns import null_safe_match
-from cdplake.sources.tables import KeyedTable, _fs
+from cdplake.sources.tables import KeyedTable, fs_path
 
 
 @dataclass
@@ -45,7 +45,7 @@ class OptimisticWriter:
         return f"{self.table.root}/_commits"
 
     def version(self) -> int:
-        fs, p = _fs(self.table.spark, self.log_path)
+        fs, p = fs_path(self.table.spark, self.log_path)
         if not fs.exists(p):
             return 0
         return max([int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit()],
@@ -53,18 +53,18 @@ class OptimisticWriter:
 
     def _batch_of(self, version: int) -> str:
         """The batch a commit names: its final folder once renamed, else where it was staged."""
-        fs, p = _fs(self.table.spark, f"{self.log_path}/{version}")
+        fs, p = fs_path(self.table.spark, f"{self.log_path}/{version}")
         stream = fs.open(p)
         try:
             text = bytes(stream.readAllBytes()).decode("utf-8")
         finally:
             stream.close()
         target, staged = text.split("\n")
-        return target if _fs(self.table.spark, f"{target}/_SUCCESS")[0].exists(
-            _fs(self.table.spark, f"{target}/_SUCCESS")[1]) else staged
+        return target if fs_path(self.table.spark, f"{target}/_SUCCESS")[0].exists(
+            fs_path(self.table.spark, f"{target}/_SUCCESS")[1]) else staged
 
     def _claim(self, version: int, batch_path: str) -> bool:
-        fs, p = _fs(self.table.spark, f"{self.log_path}/{version}")
+        fs, p = fs_path(self.table.spark, f"{self.log_path}/{version}")
         try:
             out = fs.create(p, False)
         except Exception:
@@ -103,9 +103,9 @@ class OptimisticWriter:
             if clash:
                 self.attempts.append(Attempt(self.writer, attempt, read_version, "conflict", None, clash))
                 continue
-            fs, src = _fs(spark, staged)
-            fs.mkdirs(_fs(spark, f"{self.table.changes_path}/writer={self.writer}")[1])
-            fs.rename(src, _fs(spark, target)[1])
+            fs, src = fs_path(spark, staged)
+            fs.mkdirs(fs_path(spark, f"{self.table.changes_path}/writer={self.writer}")[1])
+            fs.rename(src, fs_path(spark, target)[1])
             self.attempts.append(Attempt(self.writer, attempt, read_version, "committed", seen + 1, 0))
             return seen + 1
         raise RuntimeError(f"{self.writer}: no commit after {self.max_attempts} attempts")

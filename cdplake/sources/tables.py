@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdplake.functions.columns import all_blank, blank
-from cdplake.operators.merge import ORDER_COLUMNS, split_by_keys, upsert, with_order
+from cdplake.operators.merge import ORDER_COLUMNS, upsert, with_order
 from cdplake.schemas import TableSpec
 
 
-def _fs(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -38,20 +38,20 @@ def _fs(spark: SparkSession, path: str):
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, p = _fs(spark, path)
+    fs, p = fs_path(spark, path)
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = fs_path(spark, path)
     return fs.exists(p)
 
 
 def list_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
     """Data files under ``path`` (recursively) with their length and modification time."""
-    fs, p = _fs(spark, path)
+    fs, p = fs_path(spark, path)
     out = {}
     if not fs.exists(p):
         return out
@@ -65,7 +65,7 @@ def list_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
 
 
 def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = fs_path(spark, path)
     fs.create(p, True).close()
 
 
@@ -252,7 +252,3 @@ class KeyedTable:
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         return f"{database}.{self.spec.name}"
 
-
-def upsert_split(base: DataFrame, changes: DataFrame, spec: TableSpec):
-    """Split helper re-exported for callers that need touched/untouched stored rows."""
-    return split_by_keys(base, changes.select(*spec.identity).distinct(), spec.identity)

@@ -140,7 +140,3 @@ def read_topic_log(spark: SparkSession, topic_dir: str, topic: str | None = None
     df = spark.read.schema(MESSAGE).parquet(topic_dir)
     return topic_messages(df, topic) if topic else df
 
-
-def encode_row_value(columns) -> Column:
-    """The JSON message text of a row's ``columns`` (lineage columns excluded)."""
-    return encode_row(columns)
