@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdplake.functions.columns import blank
+from cdplake.operators.filters import non_blank, with_traits
 
 
 def trait_holders(tags: DataFrame, trait_id: str) -> DataFrame:
     """Distinct profile ids with at least one tag row of ``trait_id``."""
-    return tags.where(F.col("_trait_id") == F.lit(trait_id)).select(F.col("_profile_id").alias("_id"))
+    return with_traits(tags, trait_id).select(F.col("_profile_id").alias("_id"))
 
 
 def customers_with_trait(customers: DataFrame, tags: DataFrame, trait_id: str) -> DataFrame:
@@ -31,7 +31,7 @@ def audience(customers: DataFrame, tags: DataFrame, trait_ids) -> DataFrame:
     ids = [trait_ids] if isinstance(trait_ids, str) else list(trait_ids)
     if not ids:
         raise ValueError("an audience needs at least one trait")
-    members = customers.where(~blank("_id")).select("_id").distinct()
+    members = non_blank(customers, "_id").select("_id").distinct()
     for t in ids:
         members = members.join(trait_holders(tags, t), "_id", "left_semi")
     return members

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdplake.functions.columns import REPORT_TZ, local_day
-from cdplake.functions.columns import blank
 from cdplake.operators.audiences import audience, in_audience
+from cdplake.operators.filters import non_blank, time_range, with_traits
 
 ENRICH_COLUMNS = {"_name": "profile_name", "_import_method": "profile_channel", "_creator_id": "profile_creator"}
 
@@ -41,7 +41,7 @@ def daily_event_report(events: DataFrame, customers: DataFrame, tz: str = REPORT
     """
     ev = events.select("_external_id", "_profile_id", "_event_type", "_date_created", "_order_date")
     if start is not None or end is not None:
-        ev = ev.where(F.col("_order_date").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")))
+        ev = time_range(ev, "_order_date", start, end)
     pairs = enrich_events(ev, customers, {"_name": "profile_name", "_import_method": "channel"})
     return (pairs.groupBy(F.col("channel"), F.col("_event_type").alias("event_type"),
                           local_day("_date_created", tz).alias("day"))
@@ -57,7 +57,7 @@ def tag_distribution(tags: DataFrame, customers: DataFrame, trait_id: str, audie
     (default: ``trait_id`` itself).
     """
     members = audience(customers, tags, audience_traits if audience_traits is not None else trait_id)
-    rows = in_audience(tags.where(F.col("_trait_id") == F.lit(trait_id)), members, "_profile_id")
+    rows = in_audience(with_traits(tags, trait_id), members, "_profile_id")
     return _distribution(rows)
 
 
@@ -74,7 +74,7 @@ def tag_distribution_all(tags: DataFrame, customers: DataFrame) -> DataFrame:
     audience exactly when its profile is stored with a non-blank id: one
     semi-join against the distinct stored ids covers every trait.
     """
-    ids = customers.where(~blank("_id")).select(F.col("_id").alias("_profile_id")).distinct()
+    ids = non_blank(customers, "_id").select(F.col("_id").alias("_profile_id")).distinct()
     return _distribution(tags.join(ids, "_profile_id", "left_semi"))
 
 

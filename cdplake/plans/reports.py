@@ -3,6 +3,7 @@ saved forms in the shared result table."""
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +13,18 @@ from cdplake.functions.columns import local_day, profile_view
 from cdplake.operators import reports as R
 from cdplake.operators.audiences import audience, customers_with_trait, in_audience
 from cdplake.operators.merge import upsert, with_order
-from cdplake.schemas import EVENT_SPEC, PROFILE_SPEC, RESULT_SPEC, TAG_SPEC
+from cdplake.schemas import EVENT_SPEC, PROFILE_SPEC, TAG_SPEC
 from cdplake.session import run_dir
 from cdplake.sources.inputs import read_input
-from cdplake.sources.tables import KeyedTable
+from cdplake.sources.results import save_result
+
+log = logging.getLogger(__name__)
 
 # Traits the scheduled audience reports use by default.
 DEFAULT_TRAIT = "a3f1"
 DEFAULT_AUDIENCE_TRAITS = ("a3f1", "9c07")
 # Default closed order-date window of the windowed event report.
-DEFAULT_ORDER_WINDOW = ("2024-06-01 00:00:00", "2024-12-31 23:59:59")
+DEFAULT_ORDER_WINDOW = ("2024-06-01T00:00:00Z", "2024-12-31T23:59:59Z")
 
 EVENT_REPORT_COLUMNS = ["channel", "event_type", "day", "order_dates", "id_sum", "distinct_names"]
 
@@ -112,15 +115,10 @@ def event_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _save_result(spark: SparkSession, slots: DataFrame, task_id: str, run_time, out_dir: str | None,
                  name: str) -> DataFrame:
-    out_dir = out_dir or run_dir(spark, name)
     stamped = R.stamp(slots, task_id, run_time)
     # one sample row is shown before saving, as the scheduled job logs it
-    R.preview(stamped, ["t1", "t2", "d1", "d2", "d3"]).collect()
-    table = KeyedTable(spark, RESULT_SPEC, out_dir)
-    stamped.select(RESULT_SPEC.columns).write.partitionBy("task_id").mode("append").parquet(table.base_path)
-    path = f"{table.base_path}/task_id={task_id}"
-    return (spark.read.schema(RESULT_SPEC.schema).option("basePath", table.base_path).parquet(path)
-            .select(RESULT_SPEC.columns))
+    log.warning("%s: sample row %s", name, R.preview(stamped, ["t1", "t2", "d1", "d2", "d3"]).collect())
+    return save_result(spark, stamped, out_dir or run_dir(spark, name), task_id)
 
 
 def event_report_result(spark: SparkSession, data_dir: str, task_id: str | None = None, run_time=None,

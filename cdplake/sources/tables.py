@@ -81,6 +81,19 @@ def key_guard(df: DataFrame, spec: TableSpec, what: str = "row") -> DataFrame:
     return df.withColumn(first, guarded.otherwise(F.col(first)))
 
 
+def stage(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Materialise ``df`` as Parquet at ``path`` and return it read back.
+
+    Staging cuts the lineage before a table is overwritten: Spark cannot
+    overwrite a dataset that the same job reads.
+    """
+    df.write.mode("overwrite").parquet(path)
+    reader = df.sparkSession.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path).select(df.columns)
+
+
 class KeyedTable:
     """One keyed table under ``root``; see the module docstring for the layout."""
 
@@ -197,11 +210,9 @@ class KeyedTable:
                 cond = F.struct(*pb).isin([F.struct(*[F.lit(v) for v in t]) for t in touched])
             base = base.where(cond)
         merged = upsert(base, changes, self.spec.identity, self.spec.order_by)
-        stage = f"{self.root}/staging/{uuid.uuid4().hex}"
-        self._writer(self._prepare(merged)).mode("overwrite").save(stage)
+        staged = stage(self._prepare(merged), f"{self.root}/staging/{uuid.uuid4().hex}", self.stored_schema)
         if stop_after == "stage":
             return batches
-        staged = self.spark.read.schema(self.stored_schema).parquet(stage).select(self.stored_schema.fieldNames())
         writer = self._writer(staged)
         if pb:
             writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -229,9 +240,7 @@ class KeyedTable:
             base = base.where(F.col(pb[0]).isin(touched))
         merged = upsert(base, changes.select(self.stored_schema.fieldNames()), self.spec.identity,
                         self.spec.order_by)
-        stage = f"{self.root}/staging/{uuid.uuid4().hex}"
-        self._writer(self._prepare(merged)).mode("overwrite").save(stage)
-        staged = self.spark.read.schema(self.stored_schema).parquet(stage).select(self.stored_schema.fieldNames())
+        staged = stage(self._prepare(merged), f"{self.root}/staging/{uuid.uuid4().hex}", self.stored_schema)
         writer = self._writer(staged)
         if pb:
             writer = writer.option("partitionOverwriteMode", "dynamic")
