@@ -52,11 +52,15 @@ def sample_exact(df: DataFrame, n: int, seed: int, columns=None) -> DataFrame:
     ``seed`` whatever the partitioning: each row's rank is a seeded hash of its
     content, so the choice never depends on row order."""
     cols = columns or df.columns
-    content = F.to_json(F.struct(*[F.col(c) for c in cols]))
-    keyed = df.withColumn("__rank", draw(seed, "sample", content))
+    keyed = df.withColumn("__rank", content_rank(seed, cols))
     return lowest_n(keyed, "__rank", n, cols).drop("__rank")
 
 
+def content_rank(seed: int, cols) -> Column:
+    """A seeded 62-bit hash of a row's content (cheap, JVM-side, the same for equal rows)."""
+    return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]).bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))
+
+
 def hash_rank(seed: int, name: str, c: Column) -> Column:
     """A seeded pseudo-random rank for the value of ``c``."""
     return draw(seed, name, c)

@@ -25,7 +25,7 @@ def cells(df: DataFrame, row_key: Column, family: str, qualifier: Column, value:
 
 def write_cells(spark: SparkSession, cell_df: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Write cells range-partitioned and sorted by row key; return them read back."""
-    n = files or spark.sparkContext.defaultParallelism
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (cell_df.repartitionByRange(n, "row_key")
      .sortWithinPartitions("row_key", "family", "qualifier")
      .write.mode("overwrite").parquet(path))

@@ -53,13 +53,20 @@ def reject_reason(value: Column, parsed: Column, spec: TableSpec) -> Column:
             .when(bad_key, F.lit("key")))
 
 
+def _parsed_once(parsed: Column) -> Column:
+    """Hold a parsed struct in a generator's output so that filters on values
+    derived from it are not pushed below it (which would parse the text again
+    for every reference)."""
+    return F.explode(F.array(parsed))
+
+
 def decode(messages: DataFrame, spec: TableSpec) -> DataFrame:
     """Decode messages of one entity: the message position (``msg_topic``,
     ``msg_partition``, ``msg_offset``), ``reason`` (null when the message decodes)
-    and the entity's columns."""
+    and the entity's columns.  Each message is parsed once."""
     parsed = messages.select(F.col("topic").alias("msg_topic"), F.col("partition").alias("msg_partition"),
                              F.col("offset").alias("msg_offset"), "value",
-                             parse_row(message_text(), spec).alias("__row"))
+                             _parsed_once(parse_row(message_text(), spec)).alias("__row"))
     reason = reject_reason(F.col("value"), F.col("__row"), spec)
     return parsed.select("msg_topic", "msg_partition", "msg_offset", reason.alias("reason"),
                          *[F.col("__row")[c].alias(c) for c in spec.columns])
@@ -85,12 +92,19 @@ def topic_messages(messages: DataFrame, topic: str) -> DataFrame:
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
-    """Every message that cannot become a row of its topic's entity, with the reason."""
-    parts = [rejects(decode(topic_messages(messages, t), spec)) for t, spec in TOPICS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every message that cannot become a row of its topic's entity, with the reason.
+
+    One scan of the log: each message is parsed only with its own topic's schema.
+    """
+    topic = F.col("topic")
+    parsed = F.struct(*[F.when(topic == F.lit(t), parse_row(message_text(), spec)).alias(f"p{i}")
+                        for i, (t, spec) in enumerate(TOPICS.items())])
+    rows = messages.select("topic", "partition", "offset", "value", _parsed_once(parsed).alias("__p"))
+    reason = F.lit(None).cast("string")
+    for i, (t, spec) in enumerate(TOPICS.items()):
+        reason = F.when(topic == F.lit(t), reject_reason(F.col("value"), F.col("__p")[f"p{i}"], spec)).otherwise(reason)
+    out = rows.select("topic", "partition", "offset", reason.alias("reason"))
+    return out.where(F.col("topic").isin(list(TOPICS)) & F.col("reason").isNotNull())
 
 
 # ----------------------------------------------------------------------------- publishing
