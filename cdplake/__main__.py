@@ -27,7 +27,7 @@ def _value(text: str, default):
         return int(text)
     if isinstance(default, float):
         return float(text)
-    if isinstance(default, (tuple, list)):
+    if isinstance(default, (tuple, list)) or (default is None and "," in text):
         return tuple(text.split(","))
     return text
 

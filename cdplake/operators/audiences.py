@@ -41,3 +41,11 @@ def in_audience(df: DataFrame, members: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` is an audience member (an uncorrelated IN)."""
     return df.join(members.select(F.col("_id").alias(column)), column, "left_semi")
 
+
+
+def busiest_traits(tags: DataFrame, k: int) -> list[str]:
+    """The ``k`` traits with the most tag rows (ties by trait id): a small aggregate
+    used to pick default traits from the data instead of assuming ids."""
+    top = (tags.where(F.col("_trait_id").isNotNull()).groupBy("_trait_id").count()
+           .orderBy(F.col("count").desc(), F.col("_trait_id")).limit(k).collect())
+    return [r[0] for r in top]

@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdplake.functions.columns import blank
-from cdplake.operators.audiences import audience
+from cdplake.operators.audiences import audience, busiest_traits
 from cdplake.operators.merge import latest_per_key, with_order
 from cdplake.schemas import TAG_SPEC
 from cdplake.session import run_dir
 from cdplake.sources.cells import cells, write_cells
 from cdplake.sources.inputs import read_input
 
-DEFAULT_TRAIT = "a3f1"
-DEFAULT_AUDIENCE = ("a3f1", "9c07")
-DEFAULT_AUDIENCE_NAME = "a3f1_and_9c07"
 
 
-def export_trait_cells(spark: SparkSession, data_dir: str, trait_id: str = DEFAULT_TRAIT,
+def export_trait_cells(spark: SparkSession, data_dir: str, trait_id: str | None = None,
                        out_dir: str | None = None) -> DataFrame:
-    """One cell per profile holding ``trait_id``: family ``id``, qualifier and value the trait id."""
-    tags = read_input(spark, data_dir, "tag_base").where((F.col("_trait_id") == F.lit(trait_id)) & ~blank("_profile_id"))
+    """One cell per profile holding ``trait_id`` (default: the busiest trait): family
+    ``id``, qualifier and value the trait id."""
+    stored = read_input(spark, data_dir, "tag_base")
+    trait_id = trait_id or busiest_traits(stored, 1)[0]
+    tags = stored.where((F.col("_trait_id") == F.lit(trait_id)) & ~blank("_profile_id"))
     members = tags.select("_profile_id").distinct()
     c = cells(members, F.col("_profile_id"), "id", F.lit(trait_id), F.lit(trait_id))
     return write_cells(spark, c, out_dir or run_dir(spark, "export_trait_cells"))
@@ -38,9 +38,12 @@ def export_tag_value_cells(spark: SparkSession, data_dir: str, out_dir: str | No
     return write_cells(spark, c, out_dir or run_dir(spark, "export_tag_value_cells"))
 
 
-def audience_cells_export(spark: SparkSession, data_dir: str, trait_ids=DEFAULT_AUDIENCE,
-                          name: str = DEFAULT_AUDIENCE_NAME, out_dir: str | None = None) -> DataFrame:
+def audience_cells_export(spark: SparkSession, data_dir: str, trait_ids=None,
+                          name: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Members of a multi-trait audience as cells: family ``aud``, qualifier the audience name, value ``1``."""
-    members = audience(read_input(spark, data_dir, "profile_base"), read_input(spark, data_dir, "tag_base"), trait_ids)
+    tags = read_input(spark, data_dir, "tag_base")
+    trait_ids = trait_ids or busiest_traits(tags, 2)
+    name = name or "_and_".join(trait_ids)
+    members = audience(read_input(spark, data_dir, "profile_base"), tags, trait_ids)
     c = cells(members, F.col("_id"), "aud", F.lit(name), F.lit("1"))
     return write_cells(spark, c, out_dir or run_dir(spark, "audience_cells_export"))

@@ -27,7 +27,8 @@ from cdplake.sources.inputs import read_input
 log = logging.getLogger(__name__)
 
 DEFAULT_SEED = 20240101
-DEFAULT_TRAIT = "d8c2"
+# Trait id given to generated tag rows unless one is passed.
+DEFAULT_TRAIT = "gen1"
 
 
 def _max_id(df: DataFrame, column: str) -> int:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdplake.functions.columns import partition_path, profile_view, record_key
+from cdplake.operators.audiences import busiest_traits
 from cdplake.schemas import EVENT_SPEC, IDENTITY_SPEC, PROFILE_SPEC, TAG_SPEC, TableSpec
 from cdplake.session import run_dir
 from cdplake.sources.inputs import read_input
 from cdplake.sources.tables import KeyedTable
 
-DEFAULT_LOAD_TRAIT = "0042"
 
 
 def load_table(spark: SparkSession, rows: DataFrame, spec: TableSpec, root: str) -> KeyedTable:
@@ -59,7 +59,7 @@ def load_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None, da
     return table.read_base()
 
 
-def load_trait(spark: SparkSession, data_dir: str, trait_id: str = DEFAULT_LOAD_TRAIT,
+def load_trait(spark: SparkSession, data_dir: str, trait_id: str | None = None,
                out_dir: str | None = None, database: str = "cdp") -> DataFrame:
     """Append one trait's rows into its own folder of the tag table.
 
@@ -68,7 +68,9 @@ def load_trait(spark: SparkSession, data_dir: str, trait_id: str = DEFAULT_LOAD_
     """
     root = out_dir or run_dir(spark, "load_trait")
     table = KeyedTable(spark, TAG_SPEC, root)
-    rows = read_input(spark, data_dir, "tag_base").where(F.col("_trait_id") == F.lit(trait_id))
+    stored = read_input(spark, data_dir, "tag_base")
+    trait_id = trait_id or busiest_traits(stored, 1)[0]
+    rows = stored.where(F.col("_trait_id") == F.lit(trait_id))
     table.bulk_insert(rows)
     table.register(database)
     return table.read_base().where(F.col("_trait_id") == F.lit(trait_id))

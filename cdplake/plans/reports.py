@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cdplake.functions.columns import local_day, profile_view
 from cdplake.operators import reports as R
-from cdplake.operators.audiences import audience, customers_with_trait, in_audience
+from cdplake.operators.audiences import audience, busiest_traits, customers_with_trait, in_audience
 from cdplake.operators.merge import upsert, with_order
 from cdplake.schemas import EVENT_SPEC, PROFILE_SPEC, TAG_SPEC
 from cdplake.session import run_dir
@@ -20,9 +20,9 @@ from cdplake.sources.results import save_result
 
 log = logging.getLogger(__name__)
 
-# Traits the scheduled audience reports use by default.
-DEFAULT_TRAIT = "a3f1"
-DEFAULT_AUDIENCE_TRAITS = ("a3f1", "9c07")
+# Without explicit traits, reports use the busiest trait (the two busiest for audiences).
+TOP_TRAIT_SQL = "(SELECT _trait_id FROM tag_base GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
+SECOND_TRAIT_SQL = "(SELECT _trait_id FROM tag_base GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1 OFFSET 1)"
 # Default closed order-date window of the windowed event report.
 DEFAULT_ORDER_WINDOW = ("2024-06-01T00:00:00Z", "2024-12-31T23:59:59Z")
 
@@ -52,11 +52,11 @@ TAG_REPORT_SQL = """
 SELECT _value_text AS value_text, _value_num AS value_num, _trait_id AS trait_id,
        count(*) AS tag_rows, CAST(sum(_value_num) AS BIGINT) AS value_sum
 FROM tag_base
-WHERE _trait_id = 'a3f1'
+WHERE _trait_id = {top}
   AND _profile_id IN (SELECT _id FROM profile_base WHERE _id IS NOT NULL AND _id <> ''
-                      AND _id IN (SELECT _profile_id FROM tag_base WHERE _trait_id = 'a3f1'))
+                      AND _id IN (SELECT _profile_id FROM tag_base WHERE _trait_id = {top}))
 GROUP BY 1, 2, 3
-"""
+""".format(top=TOP_TRAIT_SQL, second=SECOND_TRAIT_SQL)
 
 TAG_DISTRIBUTION_ALL_TRAITS_SQL = """
 SELECT t._value_text AS value_text, t._value_num AS value_num, t._trait_id AS trait_id,
@@ -75,9 +75,9 @@ FROM event_base e LEFT JOIN profile_base p ON e._profile_id = p._id
 TRAIT_AUDIENCE_SQL = """
 SELECT DISTINCT _id FROM profile_base
 WHERE _id IS NOT NULL AND _id <> ''
-  AND _id IN (SELECT _profile_id FROM tag_base WHERE _trait_id = 'a3f1')
-  AND _id IN (SELECT _profile_id FROM tag_base WHERE _trait_id = '9c07')
-"""
+  AND _id IN (SELECT _profile_id FROM tag_base WHERE _trait_id = {top})
+  AND _id IN (SELECT _profile_id FROM tag_base WHERE _trait_id = {second})
+""".format(top=TOP_TRAIT_SQL, second=SECOND_TRAIT_SQL)
 
 AUDIENCE_EVENTS_SQL = """
 SELECT _event_type AS event_type, strftime(timezone('Asia/Shanghai', _date_created), '%Y-%m-%d') AS day,
@@ -85,10 +85,10 @@ SELECT _event_type AS event_type, strftime(timezone('Asia/Shanghai', _date_creat
 FROM event_base
 WHERE _profile_id IN (SELECT DISTINCT _id FROM profile_base
                       WHERE _id IS NOT NULL AND _id <> ''
-                        AND _id IN (SELECT _profile_id FROM tag_base WHERE _trait_id = 'a3f1')
-                        AND _id IN (SELECT _profile_id FROM tag_base WHERE _trait_id = '9c07'))
+                        AND _id IN (SELECT _profile_id FROM tag_base WHERE _trait_id = {top})
+                        AND _id IN (SELECT _profile_id FROM tag_base WHERE _trait_id = {second}))
 GROUP BY 1, 2
-"""
+""".format(top=TOP_TRAIT_SQL, second=SECOND_TRAIT_SQL)
 
 
 def _inputs(spark, data_dir, *names):
@@ -129,14 +129,14 @@ def event_report_result(spark: SparkSession, data_dir: str, task_id: str | None
     return _save_result(spark, slots, task_id, run_time, out_dir, "event_report_result")
 
 
-def tag_report(spark: SparkSession, data_dir: str, trait_id: str = DEFAULT_TRAIT,
+def tag_report(spark: SparkSession, data_dir: str, trait_id: str | None = None,
                audience_traits=None) -> DataFrame:
     """Distribution of ``trait_id``'s values within the holders of ``audience_traits``."""
     tags, customers = _inputs(spark, data_dir, "tag_base", "profile_base")
-    return R.tag_distribution(tags, customers, trait_id, audience_traits)
+    return R.tag_distribution(tags, customers, trait_id or busiest_traits(tags, 1)[0], audience_traits)
 
 
-def tag_report_result(spark: SparkSession, data_dir: str, trait_id: str = DEFAULT_TRAIT, audience_traits=None,
+def tag_report_result(spark: SparkSession, data_dir: str, trait_id: str | None = None, audience_traits=None,
                       task_id: str | None = None, run_time=None, out_dir: str | None = None) -> DataFrame:
     """Run the tag report and append it to the result table under ``task_id``."""
     task_id = task_id or uuid.uuid4().hex[:4]
@@ -157,23 +157,23 @@ def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.enrich_events(ev, customers)
 
 
-def profiles_with_trait(spark: SparkSession, data_dir: str, trait_id: str = DEFAULT_TRAIT) -> DataFrame:
+def profiles_with_trait(spark: SparkSession, data_dir: str, trait_id: str | None = None) -> DataFrame:
     """Stored profile rows that hold ``trait_id``."""
     customers, tags = _inputs(spark, data_dir, "profile_base", "tag_base")
-    return profile_view(customers_with_trait(customers, tags, trait_id))
+    return profile_view(customers_with_trait(customers, tags, trait_id or busiest_traits(tags, 1)[0]))
 
 
-def trait_audience(spark: SparkSession, data_dir: str, trait_ids=DEFAULT_AUDIENCE_TRAITS) -> DataFrame:
+def trait_audience(spark: SparkSession, data_dir: str, trait_ids=None) -> DataFrame:
     """Profiles holding every trait in ``trait_ids``."""
     customers, tags = _inputs(spark, data_dir, "profile_base", "tag_base")
-    return audience(customers, tags, trait_ids)
+    return audience(customers, tags, trait_ids or busiest_traits(tags, 2))
 
 
-def audience_events(spark: SparkSession, data_dir: str, trait_ids=DEFAULT_AUDIENCE_TRAITS,
+def audience_events(spark: SparkSession, data_dir: str, trait_ids=None,
                     tz: str = R.REPORT_TZ) -> DataFrame:
     """Events of an audience's profiles, counted per type and local day."""
     events, customers, tags = _inputs(spark, data_dir, "event_base", "profile_base", "tag_base")
-    members = audience(customers, tags, trait_ids)
+    members = audience(customers, tags, trait_ids or busiest_traits(tags, 2))
     ev = in_audience(events, members, "_profile_id")
     return (ev.groupBy(F.col("_event_type").alias("event_type"), local_day("_date_created", tz).alias("day"))
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("_profile_id").alias("profiles"),
@@ -193,9 +193,10 @@ def event_report_on_snapshot(spark: SparkSession, data_dir: str, tz: str = R.REP
     return R.daily_event_report(events, customers, tz).select(EVENT_REPORT_COLUMNS)
 
 
-def tag_report_on_snapshot(spark: SparkSession, data_dir: str, trait_id: str = DEFAULT_TRAIT,
+def tag_report_on_snapshot(spark: SparkSession, data_dir: str, trait_id: str | None = None,
                            audience_traits=None) -> DataFrame:
     """Tag distribution over the tag snapshot that includes pending changes."""
     tags = _snapshot(spark, data_dir, TAG_SPEC, "tag_base", "tag_changes")
     customers = read_input(spark, data_dir, "profile_base")
+    trait_id = trait_id or busiest_traits(read_input(spark, data_dir, "tag_base"), 1)[0]
     return R.tag_distribution(tags, customers, trait_id, audience_traits)

@@ -33,12 +33,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/cdplake-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder and return the reloaded frame."""
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # SQL settings that matter for these jobs at scale; all can change at run time.
 SCALE_SETTINGS = {
     # re-plan from real shuffle sizes: coalesce small partitions, split skewed ones
