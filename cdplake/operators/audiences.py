@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdplake.operators.filters import non_blank, with_traits
+from cdplake.operators.skew import balanced_join
 
 
 def trait_holders(tags: DataFrame, trait_id: str) -> DataFrame:
@@ -38,8 +39,11 @@ def audience(customers: DataFrame, tags: DataFrame, trait_ids) -> DataFrame:
 
 
 def in_audience(df: DataFrame, members: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is an audience member (an uncorrelated IN)."""
-    return df.join(members.select(F.col("_id").alias(column)), column, "left_semi")
+    """Rows of ``df`` whose ``column`` is an audience member (an uncorrelated IN).
+    Hot values of ``column`` (a shared profile owning many events) are matched
+    map-side so that no single task holds them."""
+    m = members.select(F.col("_id").alias("__member"))
+    return balanced_join(df, m, [column], ["__member"], "left_semi")
 
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdplake.functions.columns import null_safe_match
+from cdplake.operators.skew import hot_keys, key_in
 
 ORDER_COLUMNS = ("_commit", "_seq")
 
@@ -65,10 +66,24 @@ def split_by_keys(base: DataFrame, keys: DataFrame, identity, broadcast_keys: in
     cheaper to count, such as the raw changes) or else ``keys`` itself.
     """
     renamed = keys.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(identity)])
+    knames = [f"__k{i}" for i in range(len(identity))]
+
+    def split(rows, ks):
+        cond = null_safe_match(rows, ks, list(zip(identity, knames)))
+        return rows.join(ks, cond, "left_semi"), rows.join(ks, cond, "left_anti")
+
     if broadcast_keys and fits(bound if bound is not None else renamed, broadcast_keys):
-        renamed = F.broadcast(renamed)
-    cond = null_safe_match(base, renamed, [(k, f"__k{i}") for i, k in enumerate(identity)])
-    return base.join(renamed, cond, "left_semi"), base.join(renamed, cond, "left_anti")
+        return split(base, F.broadcast(renamed))
+    # Sort-merge split.  An identity stored many times over (copies can hold a
+    # third of the table) would load one task, so such hot identities are split
+    # map-side against a broadcast of just their own keys.
+    hot = hot_keys(base, list(identity))
+    if not hot:
+        return split(base, renamed)
+    is_hot = key_in(list(identity), hot)
+    cold_touched, cold_untouched = split(base.where(F.coalesce(~is_hot, F.lit(True))), renamed)
+    hot_touched, hot_untouched = split(base.where(is_hot), F.broadcast(renamed.where(key_in(knames, hot))))
+    return cold_touched.unionByName(hot_touched), cold_untouched.unionByName(hot_untouched)
 
 
 def upsert(base: DataFrame, changes: DataFrame, identity, order_by: str = "_date_created",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cdplake.functions.columns import REPORT_TZ, local_day
 from cdplake.operators.audiences import audience, in_audience
 from cdplake.operators.filters import non_blank, time_range, with_traits
+from cdplake.operators.skew import balanced_join
 
 ENRICH_COLUMNS = {"_name": "profile_name", "_import_method": "profile_channel", "_creator_id": "profile_creator"}
 
@@ -22,13 +23,14 @@ def enrich_events(events: DataFrame, customers: DataFrame, columns: dict | None
     """Left-join profile attributes onto events; events without a profile keep nulls.
 
     A profile stored twice pairs twice, as a plain equi-join does.  The join
-    shuffles both sides by profile id; Spark's adaptive skew handling splits the
-    hot profile's partition, and the profile side is never forced into a broadcast
-    because it grows with the data.
+    shuffles both sides by profile id, except for hot profiles (a shared guest
+    account can own a tenth of all events): their events are joined map-side
+    against a broadcast of just their profile rows.  The profile side as a whole
+    is never forced into a broadcast because it grows with the data.
     """
     columns = columns or ENRICH_COLUMNS
     prof = customers.select(F.col("_id").alias("__pid"), *[F.col(c).alias(a) for c, a in columns.items()])
-    return events.join(prof, events["_profile_id"] == prof["__pid"], "left").drop("__pid")
+    return balanced_join(events, prof, ["_profile_id"], ["__pid"], "left").drop("__pid")
 
 
 def daily_event_report(events: DataFrame, customers: DataFrame, tz: str = REPORT_TZ,

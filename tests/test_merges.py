@@ -139,3 +139,20 @@ def test_concurrent_writers_one_retries_and_both_land(spark, sf001, tmp_path):
     want = upsert(with_order(read_input(spark, sf001, "event_base"), 0),
                   with_order(ch, "commit_id").select(*EVENT_SPEC.columns, "_commit", "_seq"), EVENT_SPEC.identity)
     assert _multiset(table.snapshot()) == _multiset(want.select(EVENT_SPEC.columns))
+
+
+def test_split_with_hot_identities_equals_plain_split(spark, sf001, monkeypatch):
+    import cdplake.operators.skew as SK
+    from cdplake.operators.merge import split_by_keys
+    monkeypatch.setattr(SK, "MIN_HOT_ROWS", 1)
+    base = read_input(spark, sf001, "event_base").select("_external_id", "_profile_id", "_event_type")
+    # copies of one identity: a third of the rows share it
+    hot = base.where("_profile_id = '38'").select(F.lit(1).cast("long").alias("_external_id"), "_profile_id",
+                                                  F.lit("x").alias("_event_type"))
+    base = base.unionByName(hot).unionByName(hot).unionByName(hot)
+    keys = base.select("_external_id", "_event_type").distinct().where("_external_id % 2 = 1")
+    ident = ["_external_id", "_event_type"]
+    t1, u1 = split_by_keys(base, keys, ident, broadcast_keys=None)
+    t2, u2 = split_by_keys(base, keys, ident, broadcast_keys=10 ** 9)
+    assert Counter(t1.collect()) == Counter(t2.collect()) and Counter(u1.collect()) == Counter(u2.collect())
+    assert t1.count() + u1.count() == base.count()

@@ -70,3 +70,19 @@ def test_feed_slices_in_one_scan(spark, sf001, tmp_path):
     from cdplake.operators.filters import slice_number
     df = read_input(spark, sf001, "profile_base").withColumn("slice", slice_number("_id", 100, 10))
     assert plan(df.where(F.col("slice").isNotNull())).count("FileScan") == 1
+
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_balanced_join_equals_plain_join(spark, sf001, how):
+    from collections import Counter
+    from cdplake.operators.skew import balanced_join, hot_keys
+    events = read_input(spark, sf001, "event_base").select("_external_id", "_profile_id")
+    prof = read_input(spark, sf001, "profile_base").select(F.col("_id").alias("pid"), "_name")
+    hot = hot_keys(events, ["_profile_id"], min_rows=10, partitions=32)
+    assert ("38",) in hot
+    got = balanced_join(events, prof, ["_profile_id"], ["pid"], how, hot=hot)
+    want = events.join(prof, events["_profile_id"] == prof["pid"], how)
+    assert Counter(got.collect()) == Counter(want.collect())
+    text = plan(got)
+    assert "BroadcastHashJoin" in text
