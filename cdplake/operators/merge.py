@@ -13,11 +13,11 @@ row per map task across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdplake.functions.columns import null_safe_match
-from cdplake.operators.skew import hot_keys, key_in
+from cdplake.operators.skew import balanced_join, hot_keys, key_in
 
 ORDER_COLUMNS = ("_commit", "_seq")
 
@@ -108,14 +108,15 @@ def stale_rows(rows: DataFrame, identity, order_by: str = "_date_created") -> Da
 
     A row is stale when some other row of its identity ranks strictly higher.
     The ranks are compared through a per-identity maximum (a partial aggregate)
-    joined back on the identity, so no identity is sorted in one task.
+    joined back on the identity (hot identities map-side), so no identity is
+    sorted or joined in one task.
     """
     ranked = rows.withColumn("__rank", _rank(order_by, rows.columns))
     top = ranked.groupBy(*identity).agg(F.max("__rank").alias("__top"),
                                         F.max(order_by).alias("winning_version"))
     top = top.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(identity)], "__top", "winning_version")
-    cond = null_safe_match(ranked, top, [(k, f"__k{i}") for i, k in enumerate(identity)])
-    joined = ranked.join(top, cond, "inner")
+    joined = balanced_join(ranked, top, list(identity), [f"__k{i}" for i in range(len(identity))], "inner",
+                           null_safe=True)
     return joined.where(F.col("__rank") < F.col("__top")).drop("__rank", "__top",
                                                                  *[f"__k{i}" for i in range(len(identity))])
 
@@ -143,14 +144,12 @@ def retain_versions(history: DataFrame, identity, commits: int = 2, order_by: st
     # later rows that beat everything of their identity with a lower commit
     later = ranked.where(F.col("_commit") > lo)
     per_commit = ranked.groupBy(*identity, "_commit").agg(F.max("__rank").alias("__cmax"))
-    from pyspark.sql import Window
     w = Window.partitionBy(*identity).orderBy("_commit").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_commit.withColumn("__before", F.max("__cmax").over(w)).drop("__cmax")
     prior = prior.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(identity)],
                          F.col("_commit").alias("__c"), "__before")
-    cond = null_safe_match(later, prior, [(k, f"__k{i}") for i, k in enumerate(identity)]) & (
-        later["_commit"] == prior["__c"])
-    later = later.join(prior, cond, "inner")
+    later = balanced_join(later, prior, list(identity) + ["_commit"],
+                          [f"__k{i}" for i in range(len(identity))] + ["__c"], "inner", null_safe=True)
     # the commit's own winner only, and only if it beats all earlier rows
     later_best = latest_per_key(
         later.where(F.col("__before").isNull() | (F.col("__rank") > F.col("__before")))

@@ -41,11 +41,17 @@ def key_in(keys, values) -> F.Column:
 
 
 def balanced_join(left: DataFrame, right: DataFrame, left_keys, right_keys, how: str = "left",
-                  min_rows: int = MIN_HOT_ROWS, hot: list[tuple] | None = None) -> DataFrame:
+                  min_rows: int = MIN_HOT_ROWS, hot: list[tuple] | None = None,
+                  null_safe: bool = False) -> DataFrame:
     """``left.join(right, left_keys == right_keys, how)`` for how in inner, left,
-    left_semi and left_anti, with hot left keys joined against a broadcast."""
+    left_semi and left_anti, with hot left keys joined against a broadcast.
+    With ``null_safe`` a null key part matches null."""
     hot = hot_keys(left, left_keys, min_rows) if hot is None else hot
-    cond = lambda l, r: reduce(lambda a, b: a & b, [l[a] == r[b] for a, b in zip(left_keys, right_keys)])
+
+    def eq(a, b):
+        return a.eqNullSafe(b) if null_safe else a == b
+
+    cond = lambda l, r: reduce(lambda x, y: x & y, [eq(l[a], r[b]) for a, b in zip(left_keys, right_keys)])
     if not hot:
         return left.join(right, cond(left, right), how)
     right_hot = right.where(key_in(right_keys, hot))
