@@ -22,26 +22,32 @@ MIN_HOT_ROWS = 100_000
 MAX_HOT_MATCHES = 1_000_000
 
 
-def hot_keys(df: DataFrame, keys, min_rows: int = MIN_HOT_ROWS, partitions: int | None = None) -> list[tuple]:
+def hot_keys(df: DataFrame, keys, min_rows: int | None = None, partitions: int | None = None) -> list[tuple]:
     """Key values holding more rows than both ``min_rows`` and an average shuffle
     partition.  At most ``partitions`` keys can qualify, so the list is small."""
     spark = df.sparkSession
+    min_rows = MIN_HOT_ROWS if min_rows is None else min_rows
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # the row count alone (Parquet answers it from file footers) rules out small inputs
+    total = df.count()
+    if total <= min_rows:
+        return []
+    limit = max(min_rows, total // max(partitions, 1))
     counts = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])) \
         .groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n")).first()[0] or 0
-    limit = max(min_rows, total // max(partitions, 1))
     return [tuple(r[:len(keys)]) for r in counts.where(F.col("__n") > F.lit(limit)).collect()]
 
 
 def key_in(keys, values) -> F.Column:
+    """True when the row's key equals one of ``values`` (tuples of non-null parts)."""
     if len(keys) == 1:
         return F.col(keys[0]).isin([v[0] for v in values])
-    return F.struct(*keys).isin([F.struct(*[F.lit(x) for x in v]) for v in values])
+    return reduce(lambda a, b: a | b,
+                  [reduce(lambda a, b: a & b, [F.col(k) == F.lit(x) for k, x in zip(keys, v)]) for v in values])
 
 
 def balanced_join(left: DataFrame, right: DataFrame, left_keys, right_keys, how: str = "left",
-                  min_rows: int = MIN_HOT_ROWS, hot: list[tuple] | None = None,
+                  min_rows: int | None = None, hot: list[tuple] | None = None,
                   null_safe: bool = False) -> DataFrame:
     """``left.join(right, left_keys == right_keys, how)`` for how in inner, left,
     left_semi and left_anti, with hot left keys joined against a broadcast.

@@ -18,3 +18,17 @@ CASES = [
 def test_diagnostic_matches_sql(spark, data_root, job, sql, folder):
     d = f"{data_root}/{folder}"
     assert_same(job(spark, d), duck(sql, d))
+
+
+def test_hot_paths_give_the_same_results(spark, sf001, monkeypatch):
+    """With every key treated as potentially hot, the balanced joins must not change results."""
+    import cdplake.operators.skew as SK
+    monkeypatch.setattr(SK, "MIN_HOT_ROWS", 1)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        assert_same(M.stale_profile_changes(spark, sf001), duck(M.STALE_PROFILE_CHANGES_SQL, sf001))
+        from cdplake.plans import reports as RP
+        assert_same(RP.event_report(spark, sf001), duck(RP.EVENT_REPORT_SQL, sf001))
+        assert_same(RP.audience_events(spark, sf001), duck(RP.AUDIENCE_EVENTS_SQL, sf001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
