@@ -86,3 +86,17 @@ def test_balanced_join_equals_plain_join(spark, sf001, how):
     assert Counter(got.collect()) == Counter(want.collect())
     text = plan(got)
     assert "BroadcastHashJoin" in text
+
+
+def test_balanced_null_safe_composite_join(spark, sf001):
+    from collections import Counter
+    from cdplake.operators.skew import balanced_join, hot_keys
+    ev = read_input(spark, sf001, "event_base").select("_external_id", "_profile_id", "_event_type")
+    per = ev.groupBy("_profile_id", "_event_type").count().select(
+        F.col("_profile_id").alias("p"), F.col("_event_type").alias("t"), "count")
+    keys = ["_profile_id", "_event_type"]
+    hot = hot_keys(ev, keys, min_rows=10, partitions=64)
+    assert hot
+    got = balanced_join(ev, per, keys, ["p", "t"], "inner", hot=hot, null_safe=True)
+    want = ev.join(per, ev["_profile_id"].eqNullSafe(per["p"]) & ev["_event_type"].eqNullSafe(per["t"]), "inner")
+    assert Counter(got.collect()) == Counter(want.collect())
