@@ -12,7 +12,7 @@ JOBS = {
                "upsert_events", "upsert_tags", "add_event_type", "profile_snapshot", "compact_event_changes",
                "retain_profile_versions", "overlapping_event_writes", "bulk_duplicate_keys", "new_profile_keys",
                "stale_profile_changes", "pending_profile_changes", "change_batch_sizes", "event_partition_check",
-               "concurrent_event_writers"],
+               "concurrent_event_writers", "event_snapshot", "tag_snapshot"],
     "feeds": ["profile_id_slices", "profile_feed", "event_feed", "tag_feed", "identity_feed",
               "keyed_profile_messages", "json_round_trip", "decode_event_messages", "quarantine_bad_messages",
               "upsert_identities"],

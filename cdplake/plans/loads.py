@@ -112,6 +112,7 @@ def _loaded_with_lineage(spark, data_dir, name, spec, commit_time, out_dir, job)
 
 def profile_lineage(spark: SparkSession, data_dir: str, commit_time: str | None = None,
                     out_dir: str | None = None) -> DataFrame:
+    """Loaded profile rows with their lineage: record key ``_id``, no partition path, commit time and data file."""
     df = _loaded_with_lineage(spark, data_dir, "profile_base", PROFILE_SPEC, commit_time, out_dir, "profile_lineage")
     return profile_view(df, "_commit_time", "_record_key", "_partition_path", "_file_name").select(
         "_commit_time", "_record_key", "_partition_path", "_file_name", *profile_view(df).columns)
@@ -119,9 +120,11 @@ def profile_lineage(spark: SparkSession, data_dir: str, commit_time: str | None
 
 def event_lineage(spark: SparkSession, data_dir: str, commit_time: str | None = None,
                   out_dir: str | None = None) -> DataFrame:
+    """Loaded event rows with their lineage: composite record key, ``partition=<month>`` path, commit time and file."""
     return _loaded_with_lineage(spark, data_dir, "event_base", EVENT_SPEC, commit_time, out_dir, "event_lineage")
 
 
 def tag_lineage(spark: SparkSession, data_dir: str, commit_time: str | None = None,
                 out_dir: str | None = None) -> DataFrame:
+    """Loaded tag rows with their lineage: record key the profile id, ``_trait_id=<trait>`` path, commit time and file."""
     return _loaded_with_lineage(spark, data_dir, "tag_base", TAG_SPEC, commit_time, out_dir, "tag_lineage")

@@ -298,3 +298,20 @@ def concurrent_event_writers(spark: SparkSession, data_dir: str, commit: int = C
     schema = "writer string, attempt int, read_version long, outcome string, commit_version long, conflicting_keys long"
     return spark.createDataFrame([(a.writer, a.attempt, a.read_version, a.outcome, a.commit_version,
                                    a.conflicting_keys) for a in attempts], schema)
+
+
+def event_snapshot(spark: SparkSession, data_dir: str, commit: int | None = None) -> DataFrame:
+    """Event table as of ``commit`` (default: the latest) from stored rows and pending
+    changes, by identity and month folder, without rewriting anything."""
+    changes = _changes(spark, data_dir, "event_changes", EVENT_SPEC)
+    if commit is not None:
+        changes = changes.where(F.col("_commit") <= F.lit(commit))
+    return upsert(_stored(spark, data_dir, "event_base"), changes, EVENT_SPEC.identity).select(EVENT_SPEC.columns)
+
+
+def tag_snapshot(spark: SparkSession, data_dir: str, commit: int | None = None) -> DataFrame:
+    """Tag table as of ``commit`` (default: the latest) from stored rows and pending changes."""
+    changes = _changes(spark, data_dir, "tag_changes", TAG_SPEC)
+    if commit is not None:
+        changes = changes.where(F.col("_commit") <= F.lit(commit))
+    return upsert(_stored(spark, data_dir, "tag_base"), changes, TAG_SPEC.identity).select(TAG_SPEC.columns)

@@ -157,3 +157,9 @@ def test_split_with_hot_identities_equals_plain_split(spark, sf001, monkeypatch)
     t2, u2 = split_by_keys(base, keys, ident, broadcast_keys=10 ** 9)
     assert Counter(t1.collect()) == Counter(t2.collect()) and Counter(u1.collect()) == Counter(u2.collect())
     assert t1.count() + u1.count() == base.count()
+
+
+def test_event_and_tag_snapshots_equal_the_written_upserts(spark, sf001):
+    assert _multiset(M.event_snapshot(spark, sf001)) == _multiset(M.upsert_events(spark, sf001))
+    assert _multiset(M.tag_snapshot(spark, sf001)) == _multiset(M.upsert_tags(spark, sf001))
+    assert _multiset(M.tag_snapshot(spark, sf001, commit=0)) == _multiset(read_input(spark, sf001, "tag_base"))
