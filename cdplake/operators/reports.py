@@ -19,22 +19,25 @@ from cdplake.operators.skew import balanced_join
 ENRICH_COLUMNS = {"_name": "profile_name", "_import_method": "profile_channel", "_creator_id": "profile_creator"}
 
 
-def enrich_events(events: DataFrame, customers: DataFrame, columns: dict | None = None) -> DataFrame:
+def enrich_events(events: DataFrame, customers: DataFrame, columns: dict | None = None,
+                  hot: list[tuple] | None = None) -> DataFrame:
     """Left-join profile attributes onto events; events without a profile keep nulls.
 
     A profile stored twice pairs twice, as a plain equi-join does.  The join
     shuffles both sides by profile id, except for hot profiles (a shared guest
     account can own a tenth of all events): their events are joined map-side
     against a broadcast of just their profile rows.  The profile side as a whole
-    is never forced into a broadcast because it grows with the data.
+    is never forced into a broadcast because it grows with the data.  ``hot``
+    lists hot profile ids when the caller already knows them (for instance from
+    the stored events under a snapshot); otherwise they are found in ``events``.
     """
     columns = columns or ENRICH_COLUMNS
     prof = customers.select(F.col("_id").alias("__pid"), *[F.col(c).alias(a) for c, a in columns.items()])
-    return balanced_join(events, prof, ["_profile_id"], ["__pid"], "left").drop("__pid")
+    return balanced_join(events, prof, ["_profile_id"], ["__pid"], "left", hot=hot).drop("__pid")
 
 
 def daily_event_report(events: DataFrame, customers: DataFrame, tz: str = REPORT_TZ,
-                       start=None, end=None) -> DataFrame:
+                       start=None, end=None, hot: list[tuple] | None = None) -> DataFrame:
     """Per profile channel, event type and local day of the event: order dates
     counted, event ids summed and distinct profile names counted.
 
@@ -44,7 +47,7 @@ def daily_event_report(events: DataFrame, customers: DataFrame, tz: str = REPORT
     ev = events.select("_external_id", "_profile_id", "_event_type", "_date_created", "_order_date")
     if start is not None or end is not None:
         ev = time_range(ev, "_order_date", start, end)
-    pairs = enrich_events(ev, customers, {"_name": "profile_name", "_import_method": "channel"})
+    pairs = enrich_events(ev, customers, {"_name": "profile_name", "_import_method": "channel"}, hot)
     return (pairs.groupBy(F.col("channel"), F.col("_event_type").alias("event_type"),
                           local_day("_date_created", tz).alias("day"))
             .agg(F.count("_order_date").alias("order_dates"),

@@ -23,19 +23,22 @@ MAX_HOT_MATCHES = 1_000_000
 
 
 def hot_keys(df: DataFrame, keys, min_rows: int | None = None, partitions: int | None = None) -> list[tuple]:
-    """Key values holding more rows than both ``min_rows`` and an average shuffle
-    partition.  At most ``partitions`` keys can qualify, so the list is small."""
+    """Key values that may overload a join task: the (at most ``partitions``) keys
+    with the most rows, among those holding more than ``min_rows``.
+
+    No more than ``partitions`` keys can each hold more than an average shuffle
+    partition, so the top ``partitions`` keys include every truly hot key; a
+    merely large key in the list costs nothing but a map-side join.  One partial
+    aggregate over the key columns finds them, and only that short list reaches
+    the driver.
+    """
     spark = df.sparkSession
     min_rows = MIN_HOT_ROWS if min_rows is None else min_rows
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # the row count alone (Parquet answers it from file footers) rules out small inputs
-    total = df.count()
-    if total <= min_rows:
-        return []
-    limit = max(min_rows, total // max(partitions, 1))
     counts = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])) \
         .groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    return [tuple(r[:len(keys)]) for r in counts.where(F.col("__n") > F.lit(limit)).collect()]
+    top = counts.where(F.col("__n") > F.lit(min_rows)).orderBy(F.col("__n").desc()).limit(partitions)
+    return [tuple(r[:len(keys)]) for r in top.collect()]
 
 
 def key_in(keys, values) -> F.Column:

@@ -13,6 +13,7 @@ from cdplake.functions.columns import local_day, profile_view
 from cdplake.operators import reports as R
 from cdplake.operators.audiences import audience, busiest_traits, customers_with_trait, in_audience
 from cdplake.operators.merge import upsert, with_order
+from cdplake.operators.skew import hot_keys
 from cdplake.schemas import EVENT_SPEC, PROFILE_SPEC, TAG_SPEC
 from cdplake.session import run_dir
 from cdplake.sources.inputs import read_input
@@ -190,7 +191,9 @@ def event_report_on_snapshot(spark: SparkSession, data_dir: str, tz: str = R.REP
     """Daily event report over the current snapshots of events and profiles."""
     events = _snapshot(spark, data_dir, EVENT_SPEC, "event_base", "event_changes")
     customers = _snapshot(spark, data_dir, PROFILE_SPEC, "profile_base", "profile_changes")
-    return R.daily_event_report(events, customers, tz).select(EVENT_REPORT_COLUMNS)
+    # hot profiles are found in the stored events: a cheap scan instead of a second snapshot pass
+    hot = hot_keys(read_input(spark, data_dir, "event_base"), ["_profile_id"])
+    return R.daily_event_report(events, customers, tz, hot=hot).select(EVENT_REPORT_COLUMNS)
 
 
 def tag_report_on_snapshot(spark: SparkSession, data_dir: str, trait_id: str | None = None,
