@@ -9,7 +9,7 @@ a plain filter, so the selection stays distributed whatever n is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdplake.functions.draws import draw
@@ -43,10 +43,43 @@ def lowest_n(df: DataFrame, key: str, n: int, tiebreak=None) -> DataFrame:
         if c <= BOUNDARY_ROWS or low == high:
             break
     order = [F.col(key)] + [F.col(c) for c in (tiebreak or df.columns)]
-    edge = df.where(F.col(key).between(low, high)).orderBy(*order).limit(need)
+    boundary = df.where(F.col(key).between(low, high))
+    if c <= BOUNDARY_ROWS:
+        edge = boundary.orderBy(*order).limit(need)
+    else:
+        # one key value holds more rows than the boundary may (a large group of
+        # copies): take ``need`` of them by per-partition quotas instead of
+        # funnelling them through one task
+        edge = take_from_group(boundary, need, [c for c in (tiebreak or df.columns)])
     return df.where(F.col(key) < F.lit(low)).unionByName(edge)
 
 
+def take_from_group(group: DataFrame, n: int, order_cols) -> DataFrame:
+    """``n`` rows of ``group`` (rows sharing one rank key), chosen by per-partition quotas.
+
+    The group is staged first so its partitions are the same in the counting job
+    and in the taking job; each partition then keeps its first rows (ordered by
+    ``order_cols``) up to its quota.  No task holds more than one partition.
+    """
+    from cdplake.session import run_dir
+    from cdplake.sources.tables import stage
+
+    spark = group.sparkSession
+    staged = stage(group, run_dir(spark, "sample-boundary"), group.schema)
+    parts = staged.withColumn("__sp", F.spark_partition_id())
+    counts = sorted(tuple(r) for r in parts.groupBy("__sp").count().collect())
+    quotas, left = [], n
+    for sp, cnt in counts:
+        take = min(cnt, left)
+        if take:
+            quotas.append((sp, take))
+        left -= take
+    q = F.broadcast(spark.createDataFrame(quotas, "__sp int, __q long"))
+    w = Window.partitionBy("__sp").orderBy(*[F.col(c) for c in order_cols])
+    return (parts.join(q, "__sp").withColumn("__rn", F.row_number().over(w))
+            .where(F.col("__rn") <= F.col("__q")).drop("__sp", "__q", "__rn"))
+
+
 def sample_exact(df: DataFrame, n: int, seed: int, columns=None) -> DataFrame:
     """Exactly ``min(n, rows)`` rows at random, without replacement, repeatable for
     ``seed`` whatever the partitioning: each row's rank is a seeded hash of its

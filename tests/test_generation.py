@@ -113,3 +113,18 @@ def test_refresh_touches_only_the_lowest_share(spark, sf001, tmp_path):
     from cdplake.functions.columns import profile_view
     assert _ms(out.where(high)) == _ms(profile_view(stored.where(high)))
     assert out.where(~high).groupBy("_id").count().where("count > 1").count() == 0
+
+
+def test_sample_with_a_huge_group_of_copies(spark, monkeypatch):
+    import cdplake.operators.sample as S
+    monkeypatch.setattr(S, "BOUNDARY_ROWS", 50)
+    # a third of the rows are copies of one row
+    base = spark.range(0, 600).select(F.col("id").cast("string").alias("v"))
+    copies = spark.range(0, 300).select(F.lit("same").alias("v")).repartition(7)
+    df = base.unionByName(copies)
+    for n in (100, 450, 700, 900):
+        got = Counter(r.v for r in sample_exact(df, n, seed=3).collect())
+        assert sum(got.values()) == min(n, 900)
+        assert not (got - Counter(r.v for r in df.collect()))
+        again = Counter(r.v for r in sample_exact(df.repartition(3), n, seed=3).collect())
+        assert got == again
