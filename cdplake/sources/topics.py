@@ -142,6 +142,12 @@ def publish(spark: SparkSession, messages: DataFrame, topic_dir: str, topic: str
     w.parquet(topic_dir)
 
 
+def publish_kafka(messages: DataFrame, kafka_options: dict, topic: str) -> None:
+    """Send ``messages`` (``key``, ``value`` text) to a Kafka topic; needs Spark's Kafka connector."""
+    (messages.select(F.encode(F.col("key"), "UTF-8").alias("key"), F.encode(F.col("value"), "UTF-8").alias("value"))
+     .write.format("kafka").options(**kafka_options).option("topic", topic).save())
+
+
 def mirror_log(messages: DataFrame, topic_dir: str, max_per_file: int) -> None:
     """Copy records of a message log into a directory topic, keeping their
     partitions and offsets, in files of at most ``max_per_file`` records (so a

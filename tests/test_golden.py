@@ -90,3 +90,14 @@ def test_event_without_customer_forms_null_channel_group(spark):
     cu = spark.createDataFrame([("1", "n", "web")], "_id string, _name string, _import_method string")
     r = daily_event_report(ev, cu).collect()
     assert [(x.channel, x.order_dates, x.id_sum, x.distinct_names) for x in r] == [(None, 0, 1, 0)]
+
+
+def test_local_day_does_not_depend_on_the_session_zone(spark):
+    df = spark.createDataFrame([(1704124799,), (1704124800,)], "s long").select(F.timestamp_seconds("s").alias("t"))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Shanghai", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [r[0] for r in df.select(local_day("t")).collect()] == ["2024-01-01", "2024-01-02"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
