@@ -32,12 +32,32 @@ def parse_row(text: Column, spec: TableSpec) -> Column:
     """JSON text to a struct of the entity's columns plus a corrupt-record field.
 
     Unknown fields are ignored and missing fields are null; a field whose value
-    does not fit its column's type fills the corrupt-record field.
+    does not fit its column's type fills the corrupt-record field.  Timestamp
+    fields are kept as text here and typed by ``typed_field``, so that only
+    ISO-8601 text (with microseconds and a zone offset) counts as a timestamp,
+    never a bare number.
     """
-    schema = T.StructType(spec.schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
+    fields = [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampType) else f.dataType, True)
+              for f in spec.schema.fields]
+    schema = T.StructType(fields + [T.StructField(CORRUPT, T.StringType(), True)])
     return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
+def typed_field(parsed: Column, field: T.StructField) -> Column:
+    """One decoded column with its declared type."""
+    v = parsed[field.name]
+    return v.try_cast("timestamp") if isinstance(field.dataType, T.TimestampType) else v
+
+
+def bad_field_type(parsed: Column, spec: TableSpec) -> Column:
+    """A field of the wrong type: the parser's corrupt-record flag, or a timestamp text that does not parse."""
+    bad = parsed[CORRUPT].isNotNull()
+    for f in spec.schema.fields:
+        if isinstance(f.dataType, T.TimestampType):
+            bad = bad | (parsed[f.name].isNotNull() & typed_field(parsed, f).isNull())
+    return bad
+
+
 def reject_reason(value: Column, parsed: Column, spec: TableSpec) -> Column:
     """Why a message cannot become a row, or null when it can.  The first that
     applies of: null/empty, not UTF-8, not one JSON object, a field of the wrong
@@ -49,7 +69,7 @@ def reject_reason(value: Column, parsed: Column, spec: TableSpec) -> Column:
     return (F.when(value.isNull() | (F.length(value) == 0), F.lit("null"))
             .when(~F.call_function("is_valid_utf8", text), F.lit("encoding"))
             .when(F.json_object_keys(text).isNull(), F.lit("syntax"))
-            .when(parsed[CORRUPT].isNotNull(), F.lit("type"))
+            .when(bad_field_type(parsed, spec), F.lit("type"))
             .when(bad_key, F.lit("key")))
 
 
@@ -69,7 +89,7 @@ def decode(messages: DataFrame, spec: TableSpec) -> DataFrame:
                              _parsed_once(parse_row(message_text(), spec)).alias("__row"))
     reason = reject_reason(F.col("value"), F.col("__row"), spec)
     return parsed.select("msg_topic", "msg_partition", "msg_offset", reason.alias("reason"),
-                         *[F.col("__row")[c].alias(c) for c in spec.columns])
+                         *[typed_field(F.col("__row"), f).alias(f.name) for f in spec.schema.fields])
 
 
 def rejects(decoded: DataFrame) -> DataFrame:

@@ -41,6 +41,8 @@ def _classify(value, spec):
                 dt.datetime.fromisoformat(v)
             except (TypeError, ValueError):
                 return "type"
+        elif t == "string" and isinstance(v, bool):
+            continue
         elif t == "string" and isinstance(v, (dict, list)):
             continue
     blank = lambda x: x is None or x == ""
@@ -109,3 +111,18 @@ def test_slices_are_exclusive_and_never_fail_on_text(spark):
     got = {r._id: r.s for r in df.select("_id", slice_number("_id", 100, 10).alias("s")).collect()}
     assert got == {"100": None, "101": 1, "199": 1, "200": None, "15": None, "": None, "abc": None, None: None,
                    "1100": None, "1099": 10}
+
+
+def test_numbers_are_not_timestamps_and_bad_fields_are_typed(spark):
+    from cdplake.schemas import TAG_SPEC
+    from cdplake.sources.topics import decode
+    # made-up messages for the test: good, numeric timestamp, text number, nested value
+    vals = [b'{"_profile_id":"1","_trait_id":"t","_date_created":"2024-01-01T00:00:00.000001Z"}',
+            b'{"_profile_id":"1","_trait_id":"t","_date_created":1704067200}',
+            b'{"_profile_id":"1","_trait_id":"t","_value_num":"7"}',
+            b'{"_profile_id":"1","_trait_id":"t","_value_num":{"a":1}}']
+    msgs = spark.createDataFrame([("cdp.tag", 0, i, None, None, v) for i, v in enumerate(vals)],
+                                 "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    got = {r.msg_offset: (r.reason, r._date_created) for r in decode(msgs, TAG_SPEC).collect()}
+    assert got[0] == (None, dt.datetime(2024, 1, 1, 0, 0, 0, 1))
+    assert [got[i][0] for i in (1, 2, 3)] == ["type", "type", "type"]
