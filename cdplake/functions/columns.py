@@ -99,5 +99,8 @@ def encode_row(columns) -> Column:
 
 
 def integer_id(c: str | Column) -> Column:
-    """A text id read as a whole number; text that is not an integer gives null, never an error."""
-    return F.col(c).try_cast("long") if isinstance(c, str) else c.try_cast("long")
+    """A text id read as a whole number; text that is not an integer (signs other than
+    a leading minus, spaces, decimals, exponents, overflow) gives null, never an error."""
+    c = col(c)
+    text = c.cast("string")
+    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("long"))

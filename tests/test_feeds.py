@@ -107,10 +107,10 @@ def test_profile_feed_messages_decode_to_edited_rows(spark, sf001, tmp_path):
 def test_slices_are_exclusive_and_never_fail_on_text(spark):
     from cdplake.operators.filters import slice_number
     df = spark.createDataFrame([("100",), ("101",), ("199",), ("200",), ("15",), ("",), ("abc",), (None,), ("1100",),
-                                ("1099",)], "_id string")
+                                ("1099",), (" 150",), ("150.0",), ("+150",), ("0150",)], "_id string")
     got = {r._id: r.s for r in df.select("_id", slice_number("_id", 100, 10).alias("s")).collect()}
     assert got == {"100": None, "101": 1, "199": 1, "200": None, "15": None, "": None, "abc": None, None: None,
-                   "1100": None, "1099": 10}
+                   "1100": None, "1099": 10, " 150": None, "150.0": None, "+150": None, "0150": 1}
 
 
 def test_numbers_are_not_timestamps_and_bad_fields_are_typed(spark):
