@@ -68,7 +68,9 @@ def test_compaction_keeps_snapshot_and_untouched_folders(spark, sf001, tmp_path)
     before = _multiset(table.snapshot())
     files_before = list_files(spark, table.base_path)
     touched = {r[0] for r in read_input(spark, sf001, "event_changes").select("partition").distinct().collect()}
-    # an interrupted compaction leaves the snapshot unchanged
+    # an interrupted compaction leaves the snapshot unchanged, whichever step it stopped after
+    table.compact(stop_after="stage")
+    assert _multiset(table.snapshot()) == before
     table.compact(stop_after="overwrite")
     assert _multiset(table.snapshot()) == before
     table.compact()
