@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from cdplake.functions.columns import all_blank, blank
 from cdplake.operators.merge import ORDER_COLUMNS, upsert, with_order
+from cdplake.operators.skew import key_in
 from cdplake.schemas import TableSpec
 
 
@@ -188,6 +189,27 @@ class KeyedTable:
         return merged.select(cols)
 
     # ------------------------------------------------------------------ compaction
+    def _stage_merge(self, changes: DataFrame) -> DataFrame | None:
+        """Merge ``changes`` into the stored rows of the partitions they touch and
+        stage the result; None when there is nothing to merge."""
+        pb = list(self.spec.partition_by)
+        base = self.read_base(True)
+        if pb:
+            touched = [tuple(r) for r in changes.select(*pb).distinct().collect()]
+            if not touched:
+                return None
+            base = base.where(key_in(pb, touched))
+        merged = upsert(base, changes.select(self.stored_schema.fieldNames()), self.spec.identity,
+                        self.spec.order_by)
+        return stage(self._prepare(merged), f"{self.root}/staging/{uuid.uuid4().hex}", self.stored_schema)
+
+    def _overwrite(self, staged: DataFrame) -> None:
+        """Replace the stored rows of the staged partitions (all rows when unpartitioned)."""
+        writer = self._writer(staged)
+        if self.spec.partition_by:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.base_path)
+
     def compact(self, stop_after: str | None = None) -> list[tuple[str, str]]:
         """Fold the pending batches into the base, rewriting only touched partitions.
 
@@ -199,24 +221,11 @@ class KeyedTable:
         batches = self.pending_batches()
         if not batches:
             return []
-        changes = self.read_changes(batches)
-        base = self.read_base(True)
-        pb = list(self.spec.partition_by)
-        if pb:
-            touched = [tuple(r) for r in changes.select(*pb).distinct().collect()]
-            if len(pb) == 1:
-                cond = F.col(pb[0]).isin([t[0] for t in touched])
-            else:
-                cond = F.struct(*pb).isin([F.struct(*[F.lit(v) for v in t]) for t in touched])
-            base = base.where(cond)
-        merged = upsert(base, changes, self.spec.identity, self.spec.order_by)
-        staged = stage(self._prepare(merged), f"{self.root}/staging/{uuid.uuid4().hex}", self.stored_schema)
+        staged = self._stage_merge(self.read_changes(batches))
         if stop_after == "stage":
             return batches
-        writer = self._writer(staged)
-        if pb:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.base_path)
+        if staged is not None:
+            self._overwrite(staged)
         if stop_after == "overwrite":
             return batches
         for w, b in batches:
@@ -228,23 +237,14 @@ class KeyedTable:
         """Upsert ``changes`` straight into the base, rewriting only touched partitions.
 
         The merged rows are staged first because Spark cannot overwrite a
-        dataset it is reading in the same job.
+        dataset it is reading in the same job.  A change with an entirely blank
+        key (or blank partition) fails the job.
         """
         if "_commit" not in changes.columns:
             changes = with_order(changes, commit if commit is not None else 1)
-        changes = key_guard(changes, self.spec, "change")
-        pb = list(self.spec.partition_by)
-        base = self.read_base(True)
-        if pb:
-            touched = [r[0] for r in changes.select(*pb).distinct().collect()] if len(pb) == 1 else None
-            base = base.where(F.col(pb[0]).isin(touched))
-        merged = upsert(base, changes.select(self.stored_schema.fieldNames()), self.spec.identity,
-                        self.spec.order_by)
-        staged = stage(self._prepare(merged), f"{self.root}/staging/{uuid.uuid4().hex}", self.stored_schema)
-        writer = self._writer(staged)
-        if pb:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.base_path)
+        staged = self._stage_merge(key_guard(changes, self.spec, "change"))
+        if staged is not None:
+            self._overwrite(staged)
 
     # ------------------------------------------------------------------ catalog
     def register(self, database: str = "cdp") -> str:

@@ -88,3 +88,14 @@ def test_lineage_keys_and_paths(spark, sf001, tmp_path):
     pr = LD.profile_lineage(spark, sf001, commit_time="c1", out_dir=str(tmp_path / "p"))
     assert pr.where((F.col("_record_key") != F.col("_id")) | (F.col("_partition_path") != "")).count() == 0
     assert pr.columns[:5] == ["_commit_time", "_record_key", "_partition_path", "_file_name", "_id"]
+
+
+def test_upsert_with_a_blank_key_fails_and_keeps_the_table(spark, sf001, tmp_path):
+    table = KeyedTable(spark, EVENT_SPEC, str(tmp_path / "ev"))
+    table.bulk_insert(read_input(spark, sf001, "event_base"))
+    before = list_files(spark, table.base_path)
+    bad = read_input(spark, sf001, "event_base").limit(3).withColumn("_external_id", F.lit(None).cast("long")) \
+        .withColumn("_event_type", F.lit(""))
+    with pytest.raises(Exception):
+        table.merge_into_base(bad)
+    assert list_files(spark, table.base_path) == before
