@@ -21,9 +21,10 @@ from cdplake.operators.skew import balanced_join, hot_keys, key_in
 
 ORDER_COLUMNS = ("_commit", "_seq")
 
-# Largest number of touched identities that is broadcast to split a table
+# Largest number of touched identities that is broadcast to split a table (a
+# million key tuples is some tens of MB per executor)
 # without shuffling it; above it the split is a sort-merge join.
-BROADCAST_KEYS = 2_000_000
+BROADCAST_KEYS = 1_000_000
 
 
 def with_order(df: DataFrame, commit: Column | int | str = 0, seq: Column | int | str = 0) -> DataFrame:

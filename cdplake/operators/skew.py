@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Keys with fewer rows than this are never treated as hot.
 MIN_HOT_ROWS = 100_000
 # Most rows of the matching side that are broadcast for the hot keys.
-MAX_HOT_MATCHES = 1_000_000
+MAX_HOT_MATCHES = 200_000
 
 
 def hot_keys(df: DataFrame, keys, min_rows: int | None = None, partitions: int | None = None) -> list[tuple]:
