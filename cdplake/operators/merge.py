@@ -21,9 +21,9 @@ from cdplake.operators.skew import balanced_join, hot_keys, key_in
 
 ORDER_COLUMNS = ("_commit", "_seq")
 
-# Largest number of touched identities that is broadcast to split a table (a
-# million key tuples is some tens of MB per executor)
-# without shuffling it; above it the split is a sort-merge join.
+# Largest number of touched identities that is broadcast to split a table
+# without shuffling it (a million key tuples is some tens of MB per executor);
+# above it the split is a sort-merge join.
 BROADCAST_KEYS = 1_000_000
 
 
