@@ -11,6 +11,7 @@ conditional puts) and only then renames its staged batch into ``changes/``.
 
 from __future__ import annotations
 
+import os
 import uuid
 from dataclasses import dataclass
 
@@ -64,9 +65,23 @@ class OptimisticWriter:
             fs_path(self.table.spark, f"{target}/_SUCCESS")[1]) else staged
 
     def _claim(self, version: int, batch_path: str) -> bool:
-        fs, p = fs_path(self.table.spark, f"{self.log_path}/{version}")
+        """Create the commit file of ``version`` unless it exists; True when this writer created it."""
+        path = f"{self.log_path}/{version}"
+        local = path.startswith("file:") or "://" not in path
+        if local:
+            # a local file system's create-if-absent is not atomic; O_EXCL is
+            local_path = path[len("file:"):] if path.startswith("file:") else path
+            os.makedirs(os.path.dirname(local_path), exist_ok=True)
+            try:
+                fd = os.open(local_path, os.O_CREAT | os.O_EXCL | os.O_WRONLY)
+            except FileExistsError:
+                return False
+            with os.fdopen(fd, "wb") as out:
+                out.write(batch_path.encode("utf-8"))
+            return True
+        fs, p = fs_path(self.table.spark, path)
         try:
-            out = fs.create(p, False)
+            out = fs.create(p, False)  # exclusive create: atomic on HDFS
         except Exception:
             return False
         out.write(bytearray(batch_path.encode("utf-8")))
