@@ -12,6 +12,7 @@ conditional puts) and only then renames its staged batch into ``changes/``.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -55,11 +56,17 @@ class OptimisticWriter:
     def _batch_of(self, version: int) -> str:
         """The batch a commit names: its final folder once renamed, else where it was staged."""
         fs, p = fs_path(self.table.spark, f"{self.log_path}/{version}")
-        stream = fs.open(p)
-        try:
-            text = bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
+        text = ""
+        for _ in range(100):
+            # the claiming writer fills the file right after creating it
+            stream = fs.open(p)
+            try:
+                text = bytes(stream.readAllBytes()).decode("utf-8")
+            finally:
+                stream.close()
+            if "\n" in text:
+                break
+            time.sleep(0.05)
         target, staged = text.split("\n")
         return target if fs_path(self.table.spark, f"{target}/_SUCCESS")[0].exists(
             fs_path(self.table.spark, f"{target}/_SUCCESS")[1]) else staged
