@@ -66,9 +66,13 @@ def reject_reason(value: Column, parsed: Column, spec: TableSpec) -> Column:
     bad_key = all_blank([parsed[k] for k in spec.keys])
     for c in spec.required:
         bad_key = bad_key | blank(parsed[c])
+    # The parser flags both broken text and ill-typed fields; only flagged
+    # messages are tokenised again to tell "not one JSON object" from "wrong type".
+    flagged = parsed[CORRUPT].isNotNull()
+    syntax = parsed.isNull() | (flagged & F.json_object_keys(text).isNull())
     return (F.when(value.isNull() | (F.length(value) == 0), F.lit("null"))
             .when(~F.call_function("is_valid_utf8", text), F.lit("encoding"))
-            .when(F.json_object_keys(text).isNull(), F.lit("syntax"))
+            .when(syntax, F.lit("syntax"))
             .when(bad_field_type(parsed, spec), F.lit("type"))
             .when(bad_key, F.lit("key")))
 

@@ -126,3 +126,14 @@ def test_numbers_are_not_timestamps_and_bad_fields_are_typed(spark):
     got = {r.msg_offset: (r.reason, r._date_created) for r in decode(msgs, TAG_SPEC).collect()}
     assert got[0] == (None, dt.datetime(2024, 1, 1, 0, 0, 0, 1))
     assert [got[i][0] for i in (1, 2, 3)] == ["type", "type", "type"]
+
+
+def test_syntax_reasons_for_non_objects(spark):
+    from cdplake.schemas import TAG_SPEC
+    from cdplake.sources.topics import decode
+    # made-up broken messages for the test
+    vals = [b"  ", b"5", b'"text"', b'{"_profile_id":', b"[]", b"null", b"{}", b"\xc3\x28"]
+    msgs = spark.createDataFrame([("cdp.tag", 0, i, None, None, v) for i, v in enumerate(vals)],
+                                 "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    got = [r.reason for r in decode(msgs, TAG_SPEC).orderBy("msg_offset").collect()]
+    assert got == ["syntax"] * 6 + ["key", "encoding"]
