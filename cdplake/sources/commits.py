@@ -98,10 +98,18 @@ class OptimisticWriter:
     def _overlap(self, mine: DataFrame, version: int) -> int:
         spark = self.table.spark
         ident = list(self.table.spec.identity)
-        theirs = spark.read.schema(self.table.stored_schema).parquet(self._batch_of(version)) \
-            .select(*[F.col(k).alias(f"__o{i}") for i, k in enumerate(ident)]).distinct()
-        cond = null_safe_match(mine, theirs, [(k, f"__o{i}") for i, k in enumerate(ident)])
-        return mine.select(*ident).distinct().join(theirs, cond, "left_semi").count()
+        for attempt in range(5):
+            # the other writer may move its batch from staging to its final folder meanwhile
+            try:
+                theirs = spark.read.schema(self.table.stored_schema).parquet(self._batch_of(version)) \
+                    .select(*[F.col(k).alias(f"__o{i}") for i, k in enumerate(ident)]).distinct()
+                cond = null_safe_match(mine, theirs, [(k, f"__o{i}") for i, k in enumerate(ident)])
+                return mine.select(*ident).distinct().join(theirs, cond, "left_semi").count()
+            except Exception:
+                if attempt == 4:
+                    raise
+                time.sleep(0.2)
+        return 0
 
     def commit(self, changes: DataFrame, commit: int, on_staged=None) -> int:
         """Stage and commit ``changes`` (ordering columns set to ``commit``); returns the version."""
