@@ -17,7 +17,8 @@ row = st.tuples(st.sampled_from(["1", "2", "3", None, ""]), st.sampled_from(["a"
                 st.sampled_from(["x", "y", None]),
                 st.one_of(st.none(), st.integers(0, 4).map(lambda h: T0 + dt.timedelta(hours=h))))
 batch = st.lists(row, max_size=6)
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=12, deadline=None, derandomize=True,
+                    suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 def frame(spark, rows, commit):
