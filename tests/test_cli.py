@@ -32,3 +32,12 @@ def test_input_views_answer_sql(spark, sf001):
     from cdplake.sources.inputs import register_inputs
     register_inputs(spark, sf001, ["tag_base"])
     assert spark.sql("SELECT count(*) FROM tag_base WHERE _trait_id = '1e10'").first()[0] > 0
+
+
+def test_command_line_runs_a_job_and_writes_its_result(spark, sf001, tmp_path):
+    from cdplake.__main__ import main
+    out = str(tmp_path / "tags")
+    main(["tag_report", sf001, "trait_id=0042", "--output", out])
+    got = spark.read.parquet(out)
+    assert got.columns == ["value_text", "value_num", "trait_id", "tag_rows", "value_sum"]
+    assert {r.trait_id for r in got.collect()} == {"0042"}
