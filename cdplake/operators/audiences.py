@@ -20,7 +20,8 @@ def trait_holders(tags: DataFrame, trait_id: str) -> DataFrame:
 
 def customers_with_trait(customers: DataFrame, tags: DataFrame, trait_id: str) -> DataFrame:
     """Stored profile rows (repeats kept) that hold ``trait_id``."""
-    return customers.join(trait_holders(tags, trait_id), "_id", "left_semi")
+    holders = trait_holders(tags, trait_id).select(F.col("_id").alias("__holder"))
+    return balanced_join(customers, holders, ["_id"], ["__holder"], "left_semi")
 
 
 def audience(customers: DataFrame, tags: DataFrame, trait_ids) -> DataFrame:

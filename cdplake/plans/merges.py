@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cdplake.functions.columns import local_month, profile_view
 from cdplake.operators.merge import (latest_per_key, overlapping_keys, retain_versions, split_by_keys,
                                      stale_rows, upsert, with_order)
+from cdplake.operators.skew import balanced_join
 from cdplake.schemas import EVENT_SPEC, IDENTITY_SPEC, PROFILE_SPEC, TAG_SPEC, TableSpec
 from cdplake.session import run_dir
 from cdplake.sources.inputs import read_input
@@ -161,8 +162,8 @@ def bulk_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_profile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile ids the change batches would insert, with first commit and change-row count."""
     changes = read_input(spark, data_dir, "profile_changes").select("_id", "commit_id")
-    stored = read_input(spark, data_dir, "profile_base").select("_id")
-    return (changes.join(stored, "_id", "left_anti").groupBy("_id")
+    stored = read_input(spark, data_dir, "profile_base").select(F.col("_id").alias("__sid"))
+    return (balanced_join(changes, stored, ["_id"], ["__sid"], "left_anti").groupBy("_id")
             .agg(F.min("commit_id").alias("first_commit"), F.count(F.lit(1)).alias("change_rows")))
 
 
