@@ -132,12 +132,6 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------- publishing
-def encode_messages(rows: DataFrame, columns, key: Column | None = None) -> DataFrame:
-    """Rows as change messages: ``key`` (text, optional) and ``value`` (JSON text)."""
-    k = key.cast("string") if key is not None else F.lit(None).cast("string")
-    return rows.select(k.alias("key"), encode_row(columns).alias("value"))
-
-
 def publish(spark: SparkSession, messages: DataFrame, topic_dir: str, topic: str,
             partitions: int = DEFAULT_PARTITIONS, max_per_file: int | None = None) -> None:
     """Append ``messages`` (``key``, ``value`` text) to a directory topic.
@@ -179,8 +173,3 @@ def mirror_log(messages: DataFrame, topic_dir: str, max_per_file: int) -> None:
     (messages.select(MESSAGE.fieldNames()).repartitionByRange("topic", "partition", "offset")
      .write.mode("append").option("maxRecordsPerFile", max_per_file).parquet(topic_dir))
 
-
-def read_topic_log(spark: SparkSession, topic_dir: str, topic: str | None = None) -> DataFrame:
-    df = spark.read.schema(MESSAGE).parquet(topic_dir)
-    return topic_messages(df, topic) if topic else df
-

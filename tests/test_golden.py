@@ -101,3 +101,9 @@ def test_local_day_does_not_depend_on_the_session_zone(spark):
             assert [r[0] for r in df.select(local_day("t")).collect()] == ["2024-01-01", "2024-01-02"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_key_range_bounds_are_exclusive(spark):
+    from cdplake.operators.filters import key_range
+    df = spark.createDataFrame([("100",), ("101",), ("199",), ("200",), ("15",), ("",), ("x",)], "_id string")
+    assert sorted(r._id for r in key_range(df, "_id", 100, 200).collect()) == ["101", "199"]
