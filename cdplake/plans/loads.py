@@ -8,7 +8,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdplake.functions.columns import partition_path, profile_view, record_key
+from cdplake.functions.columns import profile_view
+from cdplake.operators.lineage import with_lineage
 from cdplake.operators.audiences import busiest_traits
 from cdplake.schemas import EVENT_SPEC, IDENTITY_SPEC, PROFILE_SPEC, TAG_SPEC, TableSpec
 from cdplake.session import run_dir
@@ -96,14 +97,6 @@ def _now_commit() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")[:17]
 
 
-def with_lineage(df: DataFrame, spec: TableSpec, commit_time: str) -> DataFrame:
-    """Record lineage of rows read from a loaded table: commit time, record key,
-    partition path and the data file that holds the row."""
-    return df.select(F.lit(commit_time).alias("_commit_time"), record_key(spec.keys).alias("_record_key"),
-                     partition_path(spec.partition_by).alias("_partition_path"),
-                     F.col("_metadata.file_name").alias("_file_name"), *spec.columns)
-
-
 def _loaded_with_lineage(spark, data_dir, name, spec, commit_time, out_dir, job):
     table = _load(spark, data_dir, name, spec, out_dir, job)
     stored = spark.read.schema(table.stored_schema).parquet(table.base_path)
