@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cdplake.functions import draws as D
 from cdplake.functions.columns import integer_id, profile_view
-from cdplake.operators.filters import bump_version, drop_lineage, set_columns
+from cdplake.operators.filters import bump_version, drop_lineage, row_count, set_columns
 from cdplake.operators.merge import latest_per_key, with_order
 from cdplake.operators.sample import hash_rank, lowest_n, sample_exact
 from cdplake.plans.merges import apply_changes
@@ -73,7 +73,7 @@ def _upsert_generated(spark, data_dir, ids: DataFrame, seed: int, out_dir, job)
     stored ``_id`` text to keep), count the batch and upsert it as commit 1."""
     stored = read_input(spark, data_dir, "profile_base")
     batch = G.generate_from(ids, stored.schema, seed, keep=("_id",) if "_id" in ids.columns else ())
-    count = batch.count()
+    count = row_count(batch)
     log.warning("%s: %d generated change rows to upsert", job, count)
     table = apply_changes(spark, with_order(stored, 0), with_order(batch, 1), PROFILE_SPEC,
                           out_dir or run_dir(spark, job))
