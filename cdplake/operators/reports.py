@@ -1,7 +1,8 @@
 """The daily event report, the tag-value distribution and the shared result table.
 
-Both reports are one join plus one aggregate; the aggregates run partially
-before their shuffle, and the event report's single exact distinct count is
+The event report reduces events per profile, type and day before its join and
+then aggregates; the tag report is a semi-join plus one aggregate.  Aggregates
+run partially before their shuffle, and the single exact distinct count is
 planned by Spark's distinct-aggregate rewrite (expand, partial, final), so a hot
 profile or channel never has to fit in one task.
 """
@@ -37,21 +38,31 @@ def enrich_events(events: DataFrame, customers: DataFrame, columns: dict | None
 
 
 def daily_event_report(events: DataFrame, customers: DataFrame, tz: str = REPORT_TZ,
-                       start=None, end=None, hot: list[tuple] | None = None) -> DataFrame:
+                       start=None, end=None) -> DataFrame:
     """Per profile channel, event type and local day of the event: order dates
     counted, event ids summed and distinct profile names counted.
 
     ``start``/``end`` optionally keep only events whose ``_order_date`` lies in the
     closed range; grouping still uses the day of ``_date_created``.
+
+    Events are first reduced per (profile, type, day) with a partial aggregate, so
+    the join sees at most one row per profile, type and day: a profile owning a
+    tenth of all events adds only its days to the join.  Each reduced row then
+    pairs with every stored row of its profile (or none), exactly as the events
+    would, so counts and sums multiply by the number of pairs.
     """
     ev = events.select("_external_id", "_profile_id", "_event_type", "_date_created", "_order_date")
     if start is not None or end is not None:
         ev = time_range(ev, "_order_date", start, end)
-    pairs = enrich_events(ev, customers, {"_name": "profile_name", "_import_method": "channel"}, hot)
-    return (pairs.groupBy(F.col("channel"), F.col("_event_type").alias("event_type"),
-                          local_day("_date_created", tz).alias("day"))
-            .agg(F.count("_order_date").alias("order_dates"),
-                 F.sum("_external_id").cast("long").alias("id_sum"),
+    per_profile = (ev.groupBy("_profile_id", F.col("_event_type").alias("event_type"),
+                              local_day("_date_created", tz).alias("day"))
+                   .agg(F.count("_order_date").alias("od"), F.sum("_external_id").alias("ids")))
+    prof = customers.select(F.col("_id").alias("__pid"), F.col("_name").alias("profile_name"),
+                            F.col("_import_method").alias("channel"))
+    pairs = per_profile.join(prof, per_profile["_profile_id"] == prof["__pid"], "left")
+    return (pairs.groupBy("channel", "event_type", "day")
+            .agg(F.sum("od").cast("long").alias("order_dates"),
+                 F.sum("ids").cast("long").alias("id_sum"),
                  F.count_distinct("profile_name").alias("distinct_names")))
 
 
