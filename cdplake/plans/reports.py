@@ -174,10 +174,15 @@ def audience_events(spark: SparkSession, data_dir: str, trait_ids=None,
     """Events of an audience's profiles, counted per type and local day."""
     events, customers, tags = _inputs(spark, data_dir, "event_base", "profile_base", "tag_base")
     members = audience(customers, tags, trait_ids or busiest_traits(tags, 2))
-    ev = in_audience(events, members, "_profile_id")
-    return (ev.groupBy(F.col("_event_type").alias("event_type"), local_day("_date_created", tz).alias("day"))
-            .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("_profile_id").alias("profiles"),
-                 F.count("_order_date").alias("order_dates")))
+    # reduce events per (profile, type, day) before restricting them, so the
+    # semi-join sees a few rows per profile however many events it owns
+    per_profile = (events.groupBy("_profile_id", F.col("_event_type").alias("event_type"),
+                                  local_day("_date_created", tz).alias("day"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.count("_order_date").alias("od")))
+    ev = in_audience(per_profile, members, "_profile_id")
+    return (ev.groupBy("event_type", "day")
+            .agg(F.sum("n").cast("long").alias("events"), F.count_distinct("_profile_id").alias("profiles"),
+                 F.sum("od").cast("long").alias("order_dates")))
 
 
 def _snapshot(spark, data_dir, spec, base_name, changes_name):
