@@ -13,6 +13,7 @@ def spark():
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.driver.memory", "8g")
+         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="cdplake-warehouse-"))
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getConf().get("spark.checkpoint.dir", None):
