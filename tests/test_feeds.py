@@ -137,3 +137,21 @@ def test_syntax_reasons_for_non_objects(spark):
                                  "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
     got = [r.reason for r in decode(msgs, TAG_SPEC).orderBy("msg_offset").collect()]
     assert got == ["syntax"] * 6 + ["key", "encoding"]
+
+
+def test_published_offsets_rise_within_partitions_across_publishes(spark, tmp_path):
+    from cdplake.sources.topics import publish
+    topic_dir = str(tmp_path / "topic")
+    first = spark.createDataFrame([(str(i % 7), f'{{"n":{i}}}') for i in range(50)], "key string, value string")
+    second = spark.createDataFrame([(str(i % 7), f'{{"n":{i}}}') for i in range(50, 80)], "key string, value string")
+    publish(spark, first, topic_dir, "t", partitions=3)
+    publish(spark, second, topic_dir, "t", partitions=3)
+    rows = spark.read.parquet(topic_dir).collect()
+    assert len(rows) == 80 and len({(r.partition, r.offset) for r in rows}) == 80
+    # every key stays in one partition, and the second publish comes after the first
+    assert all(len({r.partition for r in rows if r.key == k}) == 1 for k in {r.key for r in rows})
+    import json
+    n = lambda r: json.loads(r.value.decode())["n"]
+    for p in {r.partition for r in rows}:
+        part = [r for r in rows if r.partition == p]
+        assert max(r.offset for r in part if n(r) < 50) < min(r.offset for r in part if n(r) >= 50)
