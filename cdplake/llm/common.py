@@ -30,6 +30,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
 
 
+def document_key() -> Column:
+    """What tells documents apart: id and text, so that a null or repeated id does no harm."""
+    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared checkpoint folder and go on from there."""
     scratch_root(df.sparkSession)
