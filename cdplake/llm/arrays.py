@@ -53,3 +53,21 @@ def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_values[data] * powers(_STEP, n)[:n], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * powers(_BACK, n + 1)[starts] + (ends - starts).astype(np.uint64))
+
+
+_codes = np.arange(256)
+_lower = np.where((_codes >= 65) & (_codes <= 90), _codes + 32, _codes).astype(np.uint8)
+# bytes that belong to words: letters, digits and all beyond ASCII; or anything but white space
+ALPHANUMERIC = (_codes >= 128) | np.isin(_codes, [*range(48, 58), *range(65, 91), *range(97, 123)])
+VISIBLE = ~np.isin(_codes, [32, *range(9, 14)])
+
+
+def word_hashes(data: np.ndarray, ends: np.ndarray, inside: np.ndarray = ALPHANUMERIC) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a block's words, A-Z in lower case, and for each text the number of words before it (one entry more at the end)."""
+    within = np.append(inside[data], False)
+    edge = np.zeros(len(data) + 1, bool)
+    edge[ends] = True
+    before = np.append(False, within[:-1])
+    starts = np.flatnonzero(within & (~before | edge))
+    stops = np.flatnonzero(before & (~within | edge))
+    return slice_hashes(_lower[data], starts, stops), np.searchsorted(starts, ends)
