@@ -42,7 +42,7 @@ def chance(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return (1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))).astype(np.float32)
 
 
-def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-5, steps: int = 800) -> np.ndarray:
+def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-5, steps: int = 500) -> np.ndarray:
     """Weights of a logistic regression, by accelerated gradient descent."""
     rate = np.clip(y.mean() if len(y) else 0.0, 1e-4, 1 - 1e-4)
     w = np.zeros(x.shape[1] + 1, np.float32)
@@ -80,8 +80,8 @@ def word_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sets, pa.list_(pa.int32()))], ["doc_id", "words"])
 
 
-def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CHAIN, most_rows: int = 15_000,
-          features: int = 300, folds: int = 3) -> Chain:
+def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CHAIN, most_rows: int = 10_000,
+          features: int = 250, folds: int = 3) -> Chain:
     """Fit the chain on at most ``most_rows`` labelled documents, picked by a hash of their ids.
 
     For each category the ``features`` word hashes that differ most between its two
