@@ -12,13 +12,12 @@ JOBS = {
                "upsert_events", "upsert_tags", "add_event_type", "profile_snapshot", "compact_event_changes",
                "retain_profile_versions", "overlapping_event_writes", "bulk_duplicate_keys", "new_profile_keys",
                "stale_profile_changes", "pending_profile_changes", "change_batch_sizes", "event_partition_check",
-               "concurrent_event_writers", "event_snapshot", "tag_snapshot"],
+               "event_snapshot", "tag_snapshot"],
     "feeds": ["profile_id_slices", "profile_feed", "event_feed", "tag_feed", "identity_feed",
               "keyed_profile_messages", "json_round_trip", "decode_event_messages", "quarantine_bad_messages",
               "upsert_identities"],
     "streams": ["ingest_profiles", "ingest_events", "ingest_identities", "ingest_tags", "ingest_restart",
-                "stream_batch_metrics", "stream_equals_batch", "feed_then_ingest_profiles", "ingest_all_topics",
-                "ingest_with_lost_offsets"],
+                "stream_batch_metrics", "stream_equals_batch", "feed_then_ingest_profiles", "ingest_all_topics"],
     "generation": ["generate_profiles", "generate_events", "generate_identities", "generate_tags",
                    "refresh_profiles", "sparse_profile_update", "add_profiles", "patch_profile_sample",
                    "sample_profiles"],

@@ -95,7 +95,7 @@ def encode_row(columns) -> Column:
     """One JSON object per row: every non-null column by its name, timestamps
     with microseconds and a zone offset, numbers as JSON numbers."""
     return F.to_json(F.struct(*[col(c) for c in columns]),
-                     {"timestampFormat": JSON_TIMESTAMP_WRITE, "ignoreNullFields": "true"})
+                     {"timestampFormat": JSON_TIMESTAMP_WRITE, "ignoreNullFields": "true", "timeZone": "UTC"})
 
 
 def integer_id(c: str | Column) -> Column:
@@ -103,4 +103,4 @@ def integer_id(c: str | Column) -> Column:
     a leading minus, spaces, decimals, exponents, overflow) gives null, never an error."""
     c = col(c)
     text = c.cast("string")
-    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("long"))

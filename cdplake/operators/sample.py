@@ -30,7 +30,7 @@ def lowest_n(df: DataFrame, key: str, n: int, tiebreak=None) -> DataFrame:
     need = n
     while True:
         width = max(1, -(-(high - low + 1) // BUCKETS))
-        bucket = F.floor((F.col(key) - F.lit(low)) / F.lit(width)).cast("long")
+        bucket = F.expr(f"(`{key}` - {low}L) div {width}L")
         counts = sorted(tuple(r) for r in df.where(F.col(key).between(low, high))
                         .groupBy(bucket.alias("b")).count().collect())
         before = 0
@@ -83,9 +83,12 @@ def take_from_group(group: DataFrame, n: int, order_cols) -> DataFrame:
 def sample_exact(df: DataFrame, n: int, seed: int, columns=None) -> DataFrame:
     """Exactly ``min(n, rows)`` rows at random, without replacement, repeatable for
     ``seed`` whatever the partitioning: each row's rank is a seeded hash of its
-    content, so the choice never depends on row order."""
+    content and copy number, so the choice never depends on row order and every
+    copy of a repeated row has its own chance."""
     cols = columns or df.columns
-    keyed = df.withColumn("__rank", content_rank(seed, cols))
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    each = copies.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__copy"))
+    keyed = each.withColumn("__rank", content_rank(seed, [*cols, "__copy"])).drop("__copy")
     return lowest_n(keyed, "__rank", n, cols).drop("__rank")
 
 

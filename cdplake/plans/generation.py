@@ -90,13 +90,11 @@ def refresh_profiles(spark: SparkSession, data_dir: str, share: float = 0.3, see
     return out
 
 
-def sparse_profile_update(spark: SparkSession, data_dir: str, stride: int | None = None, seed: int = DEFAULT_SEED,
+def sparse_profile_update(spark: SparkSession, data_dir: str, stride: int = 30, seed: int = DEFAULT_SEED,
                           out_dir: str | None = None) -> DataFrame:
-    """Upsert generated rows for every stored id that is a multiple of ``stride``
-    (default: a stride giving about a hundred ids across the stored range)."""
+    """Upsert generated rows for every stored id that is a multiple of ``stride``."""
     ids = read_input(spark, data_dir, "profile_base").select("_id", integer_id("_id").alias("id")) \
         .where(F.col("id").isNotNull())
-    stride = stride or max(1, int(ids.agg(F.max("id")).first()[0] or 0) // 100)
     chosen = ids.where(F.col("id") % F.lit(stride) == 0).distinct()
     out, _ = _upsert_generated(spark, data_dir, chosen, seed, out_dir, "sparse_profile_update")
     return out

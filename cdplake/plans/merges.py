@@ -54,10 +54,11 @@ def latest_tag_changes(spark: SparkSession, data_dir: str, commit: int = DEFAULT
 # --------------------------------------------------------------------- upserts written to tables
 def apply_changes(spark: SparkSession, base: DataFrame, changes: DataFrame, spec: TableSpec,
                   root: str) -> KeyedTable:
-    """Load ``base`` as the stored table at ``root`` and upsert ``changes`` into it,
-    rewriting only the partitions the changes touch."""
+    """Upsert ``changes`` into the table at ``root``, rewriting only the partitions
+    they touch.  A new table is first loaded with ``base``; running again changes nothing."""
     table = KeyedTable(spark, spec, root)
-    table.bulk_insert(base)
+    if table.is_new:
+        table.bulk_insert(base)
     table.merge_into_base(changes)
     return table
 
@@ -127,7 +128,8 @@ def stage_change_batches(table: KeyedTable, changes: DataFrame) -> list[tuple[st
 def compact_event_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold pending event change commits into the stored table, rewriting only touched month folders."""
     table = KeyedTable(spark, EVENT_SPEC, out_dir or run_dir(spark, "compact_event_changes"))
-    table.bulk_insert(read_input(spark, data_dir, "event_base"))
+    if table.is_new:
+        table.bulk_insert(read_input(spark, data_dir, "event_base"))
     stage_change_batches(table, read_input(spark, data_dir, "event_changes"))
     table.compact()
     return table.read_base()
@@ -278,29 +280,6 @@ WHERE r.c > 0 AND EXISTS (
 """
 
 
-def concurrent_event_writers(spark: SparkSession, data_dir: str, commit: int = CONCURRENT_COMMIT,
-                             writers=CONCURRENT_WRITERS, out_dir: str | None = None) -> DataFrame:
-    """Two writers commit their event batches to one table at the same time under
-    optimistic concurrency.  When the batches share identities, one commits and
-    the other fails its check and retries on top of the first.
-
-    Returns every attempt: writer, attempt number, the version it read, the
-    outcome, the version it committed and how many identities clashed.  The
-    table then holds both batches (read it with ``KeyedTable.snapshot``).
-    """
-    from cdplake.sources.commits import OptimisticWriter, run_concurrently
-    root = out_dir or run_dir(spark, "concurrent_event_writers")
-    table = KeyedTable(spark, EVENT_SPEC, root)
-    table.bulk_insert(read_input(spark, data_dir, "event_base"))
-    changes = read_input(spark, data_dir, "event_changes").where(F.col("commit_id") == F.lit(commit))
-    jobs = [(OptimisticWriter(table, w), changes.where(F.col("writer") == F.lit(w)).select(EVENT_SPEC.columns))
-            for w in writers]
-    attempts = run_concurrently(jobs, commit)
-    schema = "writer string, attempt int, read_version long, outcome string, commit_version long, conflicting_keys long"
-    return spark.createDataFrame([(a.writer, a.attempt, a.read_version, a.outcome, a.commit_version,
-                                   a.conflicting_keys) for a in attempts], schema)
-
-
 def event_snapshot(spark: SparkSession, data_dir: str, commit: int | None = None) -> DataFrame:
     """Event table as of ``commit`` (default: the latest) from stored rows and pending
     changes, by identity and month folder, without rewriting anything."""

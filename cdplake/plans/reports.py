@@ -115,10 +115,11 @@ def event_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _save_result(spark: SparkSession, slots: DataFrame, task_id: str, run_time, out_dir: str | None,
                  name: str) -> DataFrame:
-    stamped = R.stamp(slots, task_id, run_time)
-    # one sample row is shown before saving, as the scheduled job logs it
-    log.warning("%s: sample row %s", name, R.preview(stamped, ["t1", "t2", "d1", "d2", "d3"]).collect())
-    return save_result(spark, stamped, out_dir or run_dir(spark, name), task_id)
+    # the run time is fixed here, so that every row and the logged sample share it
+    stamped = R.stamp(slots, task_id, run_time or spark.sql("SELECT current_timestamp()").first()[0])
+    saved = save_result(spark, stamped, out_dir or run_dir(spark, name), task_id)
+    log.warning("%s: sample row %s", name, R.preview(saved, ["t1", "t2", "d1", "d2", "d3"]).collect())
+    return saved
 
 
 def event_report_result(spark: SparkSession, data_dir: str, task_id: str | None = None, run_time=None,

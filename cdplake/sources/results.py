@@ -5,6 +5,7 @@ slots, under the folder of its task id (a copy-on-write table partitioned by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cdplake.schemas import RESULT_SPEC
 
@@ -20,5 +21,5 @@ def save_result(spark: SparkSession, stamped: DataFrame, root: str, task_id: str
 def read_task(spark: SparkSession, root: str, task_id: str) -> DataFrame:
     """Rows of one task's folder, read with the declared schema."""
     base = f"{root.rstrip('/')}/base"
-    return (spark.read.schema(RESULT_SPEC.schema).option("basePath", base).parquet(f"{base}/task_id={task_id}")
+    return (spark.read.schema(RESULT_SPEC.schema).parquet(base).where(F.col("task_id") == F.lit(task_id))
             .select(RESULT_SPEC.columns))

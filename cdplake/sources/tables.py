@@ -15,6 +15,11 @@ stages the merged rows of the touched partitions, overwrites only those
 partitions and then marks the applied batches as retired; until the mark is
 written the batches are still read, which changes nothing because applying a
 change twice equals applying it once.
+
+A small marker under ``switches/`` makes the staged rows current before the
+overwrite starts.  Readers take the touched partitions from the stage until a
+second marker says that the base has them, so an overwrite that breaks off loses
+nothing; the next merge finishes it.
 """
 
 from __future__ import annotations
@@ -116,6 +121,11 @@ class KeyedTable:
     def retired_path(self) -> str:
         return f"{self.root}/retired"
 
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing was ever loaded or merged into the table."""
+        return not exists(self.spark, self.base_path)
+
     @property
     def stored_schema(self) -> T.StructType:
         return self.spec.change_schema(*[(c, T.LongType()) for c in ORDER_COLUMNS])
@@ -151,23 +161,28 @@ class KeyedTable:
     # ------------------------------------------------------------------ reads
     def read_base(self, with_order_columns: bool = False) -> DataFrame:
         """Stored rows only (a read-optimized view that ignores pending changes)."""
-        schema = self.stored_schema
-        if not exists(self.spark, self.base_path):
+        schema, pb = self.stored_schema, list(self.spec.partition_by)
+        current = [self._staged(name) for name in self._unfinished()]
+        if self.is_new or (current and not pb):
             df = self.spark.createDataFrame([], schema)
         else:
             df = self.spark.read.schema(schema).parquet(self.base_path)
+        for staged in current:
+            if pb:
+                df = df.where(~key_in(pb, [tuple(r) for r in staged.select(*pb).distinct().collect()]))
+            df = df.select(schema.fieldNames()).unionByName(staged.select(schema.fieldNames()))
         cols = schema.fieldNames() if with_order_columns else self.spec.columns
         return df.select(cols)
 
+    def _written(self, writer: str, batch: str) -> int:
+        """When a batch was completed (milliseconds); a batch written again has a new time."""
+        fs, p = fs_path(self.spark, f"{self.changes_path}/{writer}/{batch}/_SUCCESS")
+        return fs.getFileStatus(p).getModificationTime()
+
     def pending_batches(self) -> list[tuple[str, str]]:
-        retired = {(w, b) for w in list_dirs(self.spark, self.retired_path)
-                   for b in list_dirs(self.spark, f"{self.retired_path}/{w}")}
-        out = []
-        for w in list_dirs(self.spark, self.changes_path):
-            for b in list_dirs(self.spark, f"{self.changes_path}/{w}"):
-                if (w, b) not in retired and exists(self.spark, f"{self.changes_path}/{w}/{b}/_SUCCESS"):
-                    out.append((w, b))
-        return out
+        """Batches not yet in the base; one that was rewritten since counts again."""
+        return [(w, b) for w, b in self.all_batches()
+                if not exists(self.spark, f"{self.retired_path}/{w}/{b}/{self._written(w, b)}")]
 
     def all_batches(self) -> list[tuple[str, str]]:
         """Every written change batch, pending or already compacted."""
@@ -189,9 +204,11 @@ class KeyedTable:
         return merged.select(cols)
 
     # ------------------------------------------------------------------ compaction
-    def _stage_merge(self, changes: DataFrame) -> DataFrame | None:
+    def _stage_merge(self, changes: DataFrame) -> str | None:
         """Merge ``changes`` into the stored rows of the partitions they touch and
-        stage the result; None when there is nothing to merge."""
+        stage the result; returns the stage's name, or None when there is nothing to merge."""
+        for name in self._unfinished():
+            self._copy_to_base(name)
         pb = list(self.spec.partition_by)
         base = self.read_base(True)
         if pb:
@@ -201,14 +218,30 @@ class KeyedTable:
             base = base.where(key_in(pb, touched))
         merged = upsert(base, changes.select(self.stored_schema.fieldNames()), self.spec.identity,
                         self.spec.order_by)
-        return stage(self._prepare(merged), f"{self.root}/staging/{uuid.uuid4().hex}", self.stored_schema)
+        name = uuid.uuid4().hex
+        stage(self._prepare(merged), f"{self.root}/staging/{name}", self.stored_schema)
+        return name
+
+    def _staged(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema).parquet(f"{self.root}/staging/{name}")
 
-    def _overwrite(self, staged: DataFrame) -> None:
+    def _unfinished(self) -> list[str]:
+        """Stages that are current but not yet (wholly) in the base."""
+        fs, p = fs_path(self.spark, f"{self.root}/switches")
+        marks = {s.getPath().getName() for s in fs.listStatus(p)} if fs.exists(p) else set()
+        return sorted(m.removesuffix(".ready") for m in marks if m.endswith(".ready") and m.replace(".ready", ".done") not in marks)
+
+    def _overwrite(self, name: str) -> None:
         """Replace the stored rows of the staged partitions (all rows when unpartitioned)."""
-        writer = self._writer(staged)
+        _touch(self.spark, f"{self.root}/switches/{name}.ready")
+        self._copy_to_base(name)
+
+    def _copy_to_base(self, name: str) -> None:
+        writer = self._writer(self._staged(name))
         if self.spec.partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.base_path)
+        _touch(self.spark, f"{self.root}/switches/{name}.done")
 
     def compact(self, stop_after: str | None = None) -> list[tuple[str, str]]:
         """Fold the pending batches into the base, rewriting only touched partitions.
@@ -221,6 +254,7 @@ class KeyedTable:
         batches = self.pending_batches()
         if not batches:
             return []
+        written = {(w, b): self._written(w, b) for w, b in batches}
         staged = self._stage_merge(self.read_changes(batches))
         if stop_after == "stage":
             return batches
@@ -228,8 +262,8 @@ class KeyedTable:
             self._overwrite(staged)
         if stop_after == "overwrite":
             return batches
-        for w, b in batches:
-            _touch(self.spark, f"{self.retired_path}/{w}/{b}/_RETIRED")
+        for (w, b), at in written.items():
+            _touch(self.spark, f"{self.retired_path}/{w}/{b}/{at}")
         return batches
 
     # ------------------------------------------------------------------ upsert in one step

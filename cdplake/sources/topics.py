@@ -40,13 +40,33 @@ def parse_row(text: Column, spec: TableSpec) -> Column:
     fields = [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampType) else f.dataType, True)
               for f in spec.schema.fields]
     schema = T.StructType(fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
+
+
+# a whole instant: date, time to the second or finer, and a zone
+INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:?\d\d)\z"
 
 
 def typed_field(parsed: Column, field: T.StructField) -> Column:
     """One decoded column with its declared type."""
     v = parsed[field.name]
-    return v.try_cast("timestamp") if isinstance(field.dataType, T.TimestampType) else v
+    return F.when(v.rlike(INSTANT), v.try_cast("timestamp")) if isinstance(field.dataType, T.TimestampType) else v
+
+
+def one_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else."""
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False)) & (
+        F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))), F.lit(0)) == 1)
+
+
+def nested_text(text: Column, parsed: Column, spec: TableSpec) -> Column:
+    """Whether a text field holds an object or an array instead of text."""
+    names = [f.name for f in spec.schema.fields if isinstance(f.dataType, T.StringType)]
+    like = F.lit(False)
+    for name in names:
+        like = like | F.coalesce(parsed[name].rlike(r"^[{\[]"), F.lit(False))
+    # only such values need a look at the types as written
+    return F.when(like, F.schema_of_variant(F.try_parse_json(text)).rlike(rf"(OBJECT<|, )`?({'|'.join(names)})`?: (OBJECT|ARRAY)<")).otherwise(False)
 
 
 def bad_field_type(parsed: Column, spec: TableSpec) -> Column:
@@ -66,14 +86,12 @@ def reject_reason(value: Column, parsed: Column, spec: TableSpec) -> Column:
     bad_key = all_blank([parsed[k] for k in spec.keys])
     for c in spec.required:
         bad_key = bad_key | blank(parsed[c])
-    # The parser flags both broken text and ill-typed fields; only flagged
-    # messages are tokenised again to tell "not one JSON object" from "wrong type".
-    flagged = parsed[CORRUPT].isNotNull()
-    syntax = parsed.isNull() | (flagged & F.json_object_keys(text).isNull())
+    # the row parser stops after the first object, so the whole text is looked at too
+    syntax = parsed.isNull() | ~one_object(text)
     return (F.when(value.isNull() | (F.length(value) == 0), F.lit("null"))
             .when(~F.call_function("is_valid_utf8", text), F.lit("encoding"))
             .when(syntax, F.lit("syntax"))
-            .when(bad_field_type(parsed, spec), F.lit("type"))
+            .when(bad_field_type(parsed, spec) | nested_text(text, parsed, spec), F.lit("type"))
             .when(bad_key, F.lit("key")))
 
 

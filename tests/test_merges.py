@@ -128,20 +128,6 @@ def test_pending_profile_changes_brute_force(spark, sf001):
         assert r["stored_rows"] == counts.get(k, 0)
 
 
-def test_concurrent_writers_one_retries_and_both_land(spark, sf001, tmp_path):
-    attempts = M.concurrent_event_writers(spark, sf001, out_dir=str(tmp_path)).collect()
-    committed = [a for a in attempts if a.outcome == "committed"]
-    assert sorted(a.writer for a in committed) == sorted(M.CONCURRENT_WRITERS)
-    assert sorted(a.commit_version for a in committed) == [1, 2]
-    overlap = M.overlapping_event_writes(spark, sf001).count()
-    conflicts = [a for a in attempts if a.outcome == "conflict"]
-    assert (len(conflicts) == 1) == (overlap > 0)
-    table = KeyedTable(spark, EVENT_SPEC, str(tmp_path))
-    ch = read_input(spark, sf001, "event_changes").where("commit_id = 1")
-    want = upsert(with_order(read_input(spark, sf001, "event_base"), 0),
-                  with_order(ch, "commit_id").select(*EVENT_SPEC.columns, "_commit", "_seq"), EVENT_SPEC.identity)
-    assert _multiset(table.snapshot()) == _multiset(want.select(EVENT_SPEC.columns))
-
 
 def test_split_with_hot_identities_equals_plain_split(spark, sf001, monkeypatch):
     import cdplake.operators.skew as SK
