@@ -35,44 +35,59 @@ def _max_id(df: DataFrame, column: str) -> int:
     return int(df.agg(F.max(integer_id(column))).first()[0] or 0)
 
 
+def usual_values(df: DataFrame, column: str, n: int) -> list[str]:
+    """The ``n`` most frequent texts of a stored column, for generated rows to pick from."""
+    rows = df.where(F.trim(column) != "").groupBy(column).count().orderBy(F.desc("count"), column).limit(n).collect()
+    return [r[0] for r in rows] or [column.strip("_")]
+
+
 def generate_profiles(spark: SparkSession, data_dir: str, start: int = 0, end: int | None = None, step: int = 1,
-                      seed: int = DEFAULT_SEED, domain: str = D.EMAIL_DOMAIN) -> DataFrame:
+                      seed: int = DEFAULT_SEED, domain: str = D.EMAIL_DOMAIN, channels: list[str] | None = None) -> DataFrame:
     """Profiles for ids ``start, start+step, ...`` below ``end`` (default: one past
     the largest stored id), in the stored profile schema."""
     stored = read_input(spark, data_dir, "profile_base")
     end = _max_id(stored, "_id") + 1 if end is None else end
-    return profile_view(G.generate_profiles(spark, start, end, step, seed, domain, stored.schema))
+    return profile_view(G.generate_profiles(spark, start, end, step, seed, domain, stored.schema,
+                                            channels=channels or usual_values(stored, "_import_method", 10)))
 
 
 def generate_events(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = DEFAULT_SEED,
-                    event_type: str = "") -> DataFrame:
-    """``n`` events (default: as many as are stored) with a random or fixed type."""
+                    event_type: str = "", channels: list[str] | None = None, event_types: list[str] | None = None,
+                    thresholds: tuple[int, int] = G.PROFILE_THRESHOLDS) -> DataFrame:
+    """``n`` events (default: as many as are stored) with a random or fixed type.
+
+    Ids above the two ``thresholds`` share a profile by threes and by tens.
+    Channels and types are by default the most frequent stored ones."""
     stored = read_input(spark, data_dir, "event_base")
     n = stored.count() if n is None else n
-    return G.generate_events(spark, n, seed, event_type, stored.schema)
+    return G.generate_events(spark, n, seed, event_type, stored.schema, thresholds=thresholds,
+                             channels=channels or usual_values(stored, "_import_method", 10),
+                             event_types=event_types or usual_values(stored, "_event_type", 5))
 
 
 def generate_identities(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = DEFAULT_SEED,
-                        identity_type: str = "") -> DataFrame:
+                        identity_type: str = "", channels: list[str] | None = None) -> DataFrame:
     """``n`` identifiers (default: as many as are stored) with a random channel or a fixed type."""
     stored = read_input(spark, data_dir, "identity_base")
     n = stored.count() if n is None else n
-    return G.generate_identities(spark, n, seed, identity_type, stored.schema)
+    return G.generate_identities(spark, n, seed, identity_type, stored.schema,
+                                 channels=channels or usual_values(stored, "_type", 10))
 
 
 def generate_tags(spark: SparkSession, data_dir: str, n: int | None = None, trait_id: str = DEFAULT_TRAIT,
-                  seed: int = DEFAULT_SEED) -> DataFrame:
+                  seed: int = DEFAULT_SEED, brands: list[str] | None = None) -> DataFrame:
     """One trait's values for ``n`` profiles (default: as many as there are stored profiles)."""
     stored = read_input(spark, data_dir, "tag_base")
     n = read_input(spark, data_dir, "profile_base").select("_id").distinct().count() if n is None else n
-    return G.generate_tags(spark, n, trait_id, seed, stored.schema)
+    return G.generate_tags(spark, n, trait_id, seed, stored.schema, brands=brands or usual_values(stored, "_value_text", 5))
 
 
 def _upsert_generated(spark, data_dir, ids: DataFrame, seed: int, out_dir, job) -> tuple[DataFrame, int]:
     """Generate one row per id in ``ids`` (column ``id``, numeric, and optionally the
     stored ``_id`` text to keep), count the batch and upsert it as commit 1."""
     stored = read_input(spark, data_dir, "profile_base")
-    batch = G.generate_from(ids, stored.schema, seed, keep=("_id",) if "_id" in ids.columns else ())
+    batch = G.generate_from(ids, stored.schema, seed, keep=("_id",) if "_id" in ids.columns else (),
+                            channels=usual_values(stored, "_import_method", 10))
     count = row_count(batch)
     log.warning("%s: %d generated change rows to upsert", job, count)
     table = apply_changes(spark, with_order(stored, 0), with_order(batch, 1), PROFILE_SPEC,

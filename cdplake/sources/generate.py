@@ -10,6 +10,7 @@ and one channel, which all of its columns share.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,16 +38,20 @@ def profile_for(i: Column, low: int = PROFILE_THRESHOLDS[0], high: int = PROFILE
 
 
 def column_rule(name: str, i: Column, seed: int, *, trait_id: str = "", event_type: str = "",
-                identity_type: str = "", domain: str = D.EMAIL_DOMAIN) -> Column:
-    """The generated value of column ``name`` for row index ``i``."""
+                identity_type: str = "", domain: str = D.EMAIL_DOMAIN, channels: Sequence[str] = ("channel",),
+                event_types: Sequence[str] = ("event",), brands: Sequence[str] = ("brand",),
+                thresholds: tuple[int, int] = PROFILE_THRESHOLDS) -> Column:
+    """The generated value of column ``name`` for row index ``i``.
+
+    Channels, event types and brand texts are picked from the given lists."""
     u = D.uuid_text(seed, "uuid", i)
-    h = D.pick(seed, "channel", i, D.CHANNELS)
+    h = D.pick(seed, "channel", i, channels)
     if name == "_id":
         return i.cast("string")
     if name == "_external_id":
         return i.cast("long")
     if name == "_profile_id":
-        return profile_for(i)
+        return profile_for(i, *thresholds)
     if name in UUID_COLUMNS:
         return u
     if name in TIME_COLUMNS:
@@ -56,7 +61,7 @@ def column_rule(name: str, i: Column, seed: int, *, trait_id: str = "", event_ty
     if name == "_type":
         return F.lit(identity_type) if identity_type else h
     if name == "_event_type":
-        return F.lit(event_type) if event_type else D.pick(seed, "event_type", i, D.EVENT_TYPES)
+        return F.lit(event_type) if event_type else D.pick(seed, "event_type", i, event_types)
     if name == "_gender":
         return F.lit("0")
     if name in NAME_COLUMNS:
@@ -70,7 +75,7 @@ def column_rule(name: str, i: Column, seed: int, *, trait_id: str = "", event_ty
     if name == "_value_num":
         return D.below(seed, "value_num", i, 10)
     if name == "_value_text":
-        return D.pick(seed, "value_text", i, D.BRANDS)
+        return D.pick(seed, "value_text", i, brands)
     m = CUSTOM.fullmatch(name)
     if m:
         # numN is a 32-bit column: an index beyond its range leaves it null
@@ -94,19 +99,20 @@ def generate(spark: SparkSession, schema: T.StructType, start: int, end: int, st
 
 
 def generate_profiles(spark: SparkSession, start: int, end: int, step: int = 1, seed: int = 0,
-                      domain: str = D.EMAIL_DOMAIN, schema: T.StructType = PROFILE) -> DataFrame:
-    return generate(spark, schema, start, end, step, seed, domain=domain)
+                      domain: str = D.EMAIL_DOMAIN, schema: T.StructType = PROFILE, **rules) -> DataFrame:
+    return generate(spark, schema, start, end, step, seed, domain=domain, **rules)
 
 
 def generate_events(spark: SparkSession, n: int, seed: int = 0, event_type: str = "",
-                    schema: T.StructType = EVENT) -> DataFrame:
-    return generate(spark, schema, 0, n, 1, seed, event_type=event_type)
+                    schema: T.StructType = EVENT, **rules) -> DataFrame:
+    return generate(spark, schema, 0, n, 1, seed, event_type=event_type, **rules)
 
 
 def generate_identities(spark: SparkSession, n: int, seed: int = 0, identity_type: str = "",
-                        schema: T.StructType = IDENTITY) -> DataFrame:
-    return generate(spark, schema, 0, n, 1, seed, identity_type=identity_type)
+                        schema: T.StructType = IDENTITY, **rules) -> DataFrame:
+    return generate(spark, schema, 0, n, 1, seed, identity_type=identity_type, **rules)
 
 
-def generate_tags(spark: SparkSession, n: int, trait_id: str, seed: int = 0, schema: T.StructType = TAG) -> DataFrame:
-    return generate(spark, schema, 0, n, 1, seed, trait_id=trait_id)
+def generate_tags(spark: SparkSession, n: int, trait_id: str, seed: int = 0, schema: T.StructType = TAG,
+                  **rules) -> DataFrame:
+    return generate(spark, schema, 0, n, 1, seed, trait_id=trait_id, **rules)

@@ -23,13 +23,13 @@ def test_generation_does_not_depend_on_partitioning(spark):
 
 
 def test_generated_rows_follow_the_rules(spark):
-    rows = G.generate(spark, PROFILE, 10, 40, 3, seed=5, domain="x.org").collect()
+    rows = G.generate(spark, PROFILE, 10, 40, 3, seed=5, domain="x.org", channels=["web", "shop"]).collect()
     assert [r._id for r in rows] == [str(i) for i in range(10, 40, 3)]
     for r in rows:
         u = r._last_updated_batch_id
         assert len(u) == 36 and u == u.lower() and u == r._img == r._last_updater_id
         assert r._name == u[:6] == r._creator_id and r._email == u[:6] + "@x.org"
-        assert r._import_method == r._create_from and r._import_method in D.CHANNELS
+        assert r._import_method == r._create_from and r._import_method in ("web", "shop")
         assert r._date_created == r._last_updated == r._birthday
         assert r._gender == "0" and r._mobile == f"unknown-{r._id}"
         assert r.attr7 == f"attr{r._id}" and r.str30 == f"str{r._id}" and r.num2 == int(r._id)
@@ -40,12 +40,12 @@ def test_event_generation_profiles_months_and_span(spark):
     rows = {r._external_id: r for r in G.generate_from(idx, EVENT, 1).collect()}
     assert rows[5]._profile_id == "5" and rows[100_000_001]._profile_id == "33333333"
     assert rows[300_000_010]._profile_id == "30000001"
-    ev = G.generate(spark, EVENT, 0, 2000, seed=9)
+    ev = G.generate(spark, EVENT, 0, 2000, seed=9, event_types=["view", "order"])
     bad = ev.where(F.date_format(F.convert_timezone(None, F.lit("UTC"), "_date_created"), "yyyy-MM") != F.col("partition"))
     assert bad.count() == 0
     lo, hi = ev.agg(F.min(F.unix_seconds("_date_created")), F.max(F.unix_seconds("_date_created"))).first()
     assert D.SPAN_START_SECONDS <= lo and hi < D.SPAN_START_SECONDS + D.SPAN_SECONDS
-    assert {r[0] for r in ev.select("_event_type").distinct().collect()} == set(D.EVENT_TYPES)
+    assert {r[0] for r in ev.select("_event_type").distinct().collect()} == {"view", "order"}
 
 
 def test_draws_match_plain_sql(spark, sf001):
