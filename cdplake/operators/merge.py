@@ -13,7 +13,7 @@ row per map task across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdplake.functions.columns import null_safe_match
@@ -21,10 +21,9 @@ from cdplake.operators.skew import balanced_join, hot_keys, key_in
 
 ORDER_COLUMNS = ("_commit", "_seq")
 
-# Largest number of touched identities that is broadcast to split a table
-# without shuffling it (a million key tuples is some tens of MB per executor);
-# above it the split is a sort-merge join.
-BROADCAST_KEYS = 1_000_000
+# Most bytes of touched identities that are broadcast to split a table without
+# shuffling it; above it the split is a sort-merge join.
+BROADCAST_BYTES = 100 << 20
 
 
 def with_order(df: DataFrame, commit: Column | int | str = 0, seq: Column | int | str = 0) -> DataFrame:
@@ -52,19 +51,20 @@ def latest_per_key(df: DataFrame, identity, order_by: str = "_date_created") ->
     return df.groupBy(*identity).agg(best.alias("__best")).select("__best.row.*")
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits(keys: DataFrame, max_bytes: int) -> bool:
+    """True when ``keys`` takes at most ``max_bytes`` in a hash table: its values as text and 64 bytes a row."""
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in keys.columns), F.lit(64))
+    return (keys.agg(F.sum(size)).first()[0] or 0) <= max_bytes
 
 
-def split_by_keys(base: DataFrame, keys: DataFrame, identity, broadcast_keys: int | None = BROADCAST_KEYS,
+def split_by_keys(base: DataFrame, keys: DataFrame, identity, broadcast_bytes: int | None = BROADCAST_BYTES,
                   bound: DataFrame | None = None):
     """Split ``base`` into the rows whose identity is in ``keys`` and the rest.
 
     ``keys`` holds one row per identity.  When it is proven small it is
     broadcast, so the (large) base is split map-side without a shuffle; the
-    proof counts ``bound`` (a frame with at least as many rows as ``keys``,
-    cheaper to count, such as the raw changes) or else ``keys`` itself.
+    proof measures ``bound`` (a frame with at least as many rows as ``keys``,
+    cheaper to read, such as the raw changes) or else ``keys`` itself.
     """
     renamed = keys.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(identity)])
     knames = [f"__k{i}" for i in range(len(identity))]
@@ -73,7 +73,7 @@ def split_by_keys(base: DataFrame, keys: DataFrame, identity, broadcast_keys: in
         cond = null_safe_match(rows, ks, list(zip(identity, knames)))
         return rows.join(ks, cond, "left_semi"), rows.join(ks, cond, "left_anti")
 
-    if broadcast_keys and fits(bound if bound is not None else renamed, broadcast_keys):
+    if broadcast_bytes and fits(bound if bound is not None else renamed, broadcast_bytes):
         return split(base, F.broadcast(renamed))
     # Sort-merge split.  An identity stored many times over (copies can hold a
     # third of the table) would load one task, so such hot identities are split
@@ -88,7 +88,7 @@ def split_by_keys(base: DataFrame, keys: DataFrame, identity, broadcast_keys: in
 
 
 def upsert(base: DataFrame, changes: DataFrame, identity, order_by: str = "_date_created",
-           broadcast_keys: int | None = BROADCAST_KEYS) -> DataFrame:
+           broadcast_bytes: int | None = BROADCAST_BYTES) -> DataFrame:
     """Apply ``changes`` to ``base``.
 
     Identities no change touches keep all their stored rows, repeats included.
@@ -97,7 +97,7 @@ def upsert(base: DataFrame, changes: DataFrame, identity, order_by: str = "_date
     need the ordering columns.
     """
     keys = changes.select(*identity).distinct()
-    touched, untouched = split_by_keys(base, keys, identity, broadcast_keys, bound=changes.select(*identity))
+    touched, untouched = split_by_keys(base, keys, identity, broadcast_bytes, bound=changes.select(*identity))
     # one reduction over the touched stored rows and all changes; its partial
     # step collapses repeated changes of an identity before the shuffle
     winners = latest_per_key(touched.unionByName(changes), identity, order_by)
@@ -127,36 +127,25 @@ def retain_versions(history: DataFrame, identity, commits: int = 2, order_by: st
 
     The snapshot as of commit c keeps, per identity, all rows of commit 0 when no
     change up to c touches it, otherwise the single winner among its rows up to c.
-    A row of commit k therefore survives at some c in the window exactly when it
-    is the running winner at c.  Per identity only the winners at the window's
-    commits are needed: the winner at the window start (over all rows up to it)
-    and each later row that beats every row before it.
+    One aggregate finds the winners at every commit of the window, so ``commits``
+    is meant to be small.  A winner is kept at the window's first commit, or at
+    the later commit that brought it.
     """
-    m = history.agg(F.max("_commit")).first()[0] or 0
-    lo = max(m - commits + 1, 0)
-    ranked = history.withColumn("__rank", _rank(order_by, history.columns))
-    upto = ranked.where(F.col("_commit") <= lo)
-    # winner as of the window start, or every stored row when nothing touched the identity yet
-    changed_upto = upto.where(F.col("_commit") > 0).select(*identity).distinct()
-    stored_only = split_by_keys(upto.where(F.col("_commit") == 0), changed_upto, identity)[1]
-    touched_upto = split_by_keys(upto, changed_upto, identity)[0]
-    start = latest_per_key(touched_upto.drop("__rank"), identity, order_by)
-    start_rows = stored_only.drop("__rank").unionByName(start)
-    # later rows that beat everything of their identity with a lower commit
-    later = ranked.where(F.col("_commit") > lo)
-    per_commit = ranked.groupBy(*identity, "_commit").agg(F.max("__rank").alias("__cmax"))
-    w = Window.partitionBy(*identity).orderBy("_commit").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_commit.withColumn("__before", F.max("__cmax").over(w)).drop("__cmax")
-    prior = prior.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(identity)],
-                         F.col("_commit").alias("__c"), "__before")
-    later = balanced_join(later, prior, list(identity) + ["_commit"],
-                          [f"__k{i}" for i in range(len(identity))] + ["__c"], "inner", null_safe=True)
-    # the commit's own winner only, and only if it beats all earlier rows
-    later_best = latest_per_key(
-        later.where(F.col("__before").isNull() | (F.col("__rank") > F.col("__before")))
-             .drop("__rank", "__before", "__c", *[f"__k{i}" for i in range(len(identity))]),
-        list(identity) + ["_commit"], order_by)
-    return start_rows.unionByName(later_best)
+    last = history.agg(F.max("_commit")).first()[0] or 0
+    first = max(last - commits + 1, 0)
+    changed = history.where(F.col("_commit") > 0).select(*identity, "_commit")
+    early, ever = changed.where(F.col("_commit") <= first).select(*identity), changed.select(*identity)
+    untouched = split_by_keys(history.where(F.col("_commit") == 0), early.distinct(), identity, bound=early)[1]
+    touched = split_by_keys(history, ever.distinct(), identity, bound=ever)[0]
+    row = F.struct(_rank(order_by, history.columns).alias("r"), F.struct(*history.columns).alias("row"))
+    window = range(first, last + 1)
+    winners = touched.groupBy(*identity).agg(
+        F.min(F.when(F.col("_commit") > 0, F.col("_commit"))).alias("__since"),
+        *[F.max(F.when(F.col("_commit") <= c, row)).alias(f"__at{c}") for c in window])
+    kept = [F.when(F.col("__since") <= first, F.col(f"__at{first}.row"))]
+    kept += [F.when(F.col(f"__at{c}.row._commit") == c, F.col(f"__at{c}.row")) for c in window[1:]]
+    rows = winners.select(F.explode(F.array(*kept)).alias("__row")).where(F.col("__row").isNotNull())
+    return untouched.unionByName(rows.select("__row.*"))
 
 
 def overlapping_keys(a: DataFrame, b: DataFrame, identity) -> DataFrame:

@@ -38,9 +38,9 @@ def enrich_events(events: DataFrame, customers: DataFrame, columns: dict | None
 
 
 def daily_event_report(events: DataFrame, customers: DataFrame, tz: str = REPORT_TZ,
-                       start=None, end=None) -> DataFrame:
+                       start=None, end=None, measure: str = "_external_id") -> DataFrame:
     """Per profile channel, event type and local day of the event: order dates
-    counted, event ids summed and distinct profile names counted.
+    counted, ``measure`` (the event id) summed as ``id_sum`` and distinct profile names counted.
 
     ``start``/``end`` optionally keep only events whose ``_order_date`` lies in the
     closed range; grouping still uses the day of ``_date_created``.
@@ -51,18 +51,18 @@ def daily_event_report(events: DataFrame, customers: DataFrame, tz: str = REPORT
     pairs with every stored row of its profile (or none), exactly as the events
     would, so counts and sums multiply by the number of pairs.
     """
-    ev = events.select("_external_id", "_profile_id", "_event_type", "_date_created", "_order_date")
+    ev = events.select("_profile_id", "_event_type", "_date_created", "_order_date", F.col(measure).alias("measure"))
     if start is not None or end is not None:
         ev = time_range(ev, "_order_date", start, end)
     per_profile = (ev.groupBy("_profile_id", F.col("_event_type").alias("event_type"),
                               local_day("_date_created", tz).alias("day"))
-                   .agg(F.count("_order_date").alias("od"), F.sum("_external_id").alias("ids")))
+                   .agg(F.count("_order_date").alias("od"), F.sum("measure").alias("ids")))
     prof = customers.select(F.col("_id").alias("__pid"), F.col("_name").alias("profile_name"),
                             F.col("_import_method").alias("channel"))
     pairs = per_profile.join(prof, per_profile["_profile_id"] == prof["__pid"], "left")
     return (pairs.groupBy("channel", "event_type", "day")
             .agg(F.sum("od").cast("long").alias("order_dates"),
-                 F.sum("ids").cast("long").alias("id_sum"),
+                 F.sum("ids").alias("id_sum"),
                  F.count_distinct("profile_name").alias("distinct_names")))
 
 

@@ -47,37 +47,36 @@ def lowest_n(df: DataFrame, key: str, n: int, tiebreak=None) -> DataFrame:
     if c <= BOUNDARY_ROWS:
         edge = boundary.orderBy(*order).limit(need)
     else:
-        # one key value holds more rows than the boundary may (a large group of
-        # copies): take ``need`` of them by per-partition quotas instead of
-        # funnelling them through one task
-        edge = take_from_group(boundary, need, [c for c in (tiebreak or df.columns)])
+        # one key value holds more rows than one task should sort
+        edge = lowest_in_group(boundary, need, tiebreak or df.columns)
     return df.where(F.col(key) < F.lit(low)).unionByName(edge)
 
 
-def take_from_group(group: DataFrame, n: int, order_cols) -> DataFrame:
-    """``n`` rows of ``group`` (rows sharing one rank key), chosen by per-partition quotas.
+def lowest_in_group(group: DataFrame, n: int, order_cols) -> DataFrame:
+    """The first ``n`` rows of ``group`` by ``order_cols``, without one task that holds them all.
 
-    The group is staged first so its partitions are the same in the counting job
-    and in the taking job; each partition then keeps its first rows (ordered by
-    ``order_cols``) up to its quota.  No task holds more than one partition.
+    Copies of a row are counted, not moved.  The distinct rows are cut into ranges
+    of the order and staged with their range's number; all ranges before the n-th
+    row are taken whole, and only the range that holds it is counted through.
     """
     from cdplake.session import run_dir
     from cdplake.sources.tables import stage
 
     spark = group.sparkSession
-    staged = stage(group, run_dir(spark, "sample-boundary"), group.schema)
-    parts = staged.withColumn("__sp", F.spark_partition_id())
-    counts = sorted(tuple(r) for r in parts.groupBy("__sp").count().collect())
-    quotas, left = [], n
-    for sp, cnt in counts:
-        take = min(cnt, left)
-        if take:
-            quotas.append((sp, take))
-        left -= take
-    q = F.broadcast(spark.createDataFrame(quotas, "__sp int, __q long"))
-    w = Window.partitionBy("__sp").orderBy(*[F.col(c) for c in order_cols])
-    return (parts.join(q, "__sp").withColumn("__rn", F.row_number().over(w))
-            .where(F.col("__rn") <= F.col("__q")).drop("__sp", "__q", "__rn"))
+    distinct = group.groupBy(*group.columns).agg(F.count(F.lit(1)).alias("__n"))
+    ranged = distinct.repartitionByRange(*order_cols).withColumn("__range", F.spark_partition_id())
+    staged = stage(ranged, run_dir(spark, "sample-boundary"))
+    before = 0
+    for number, rows in sorted(tuple(r) for r in staged.groupBy("__range").agg(F.sum("__n")).collect()):
+        if before + rows >= n:
+            break
+        before += rows
+    others = [c for c in group.columns if c not in order_cols]
+    earlier = F.sum("__n").over(Window.orderBy(*order_cols, *others).rowsBetween(Window.unboundedPreceding, -1))
+    last = (staged.where(F.col("__range") == number)
+            .withColumn("__n", F.least(F.col("__n"), F.lit(n - before) - F.coalesce(earlier, F.lit(0)))))
+    taken = staged.where(F.col("__range") < number).unionByName(last).where(F.col("__n") > 0)
+    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n")))).select(group.columns)
 
 
 def sample_exact(df: DataFrame, n: int, seed: int, columns=None) -> DataFrame:

@@ -3,10 +3,9 @@
 A hash-partitioned join sends every row of a key to one task, so a key holding
 a third of the rows makes one task do a third of the work.  ``hot_keys`` finds
 the keys that hold more rows than an average shuffle partition, with a partial
-aggregate over the key column alone.  ``balanced_join`` then joins the rows of
-those keys map-side against a broadcast of their (size-checked) matches, and
-only the remaining rows go through the shuffle join.  Results equal the plain
-join; adaptive execution's skew handling stays on as a second line.
+aggregate over the key column alone.  ``balanced_join`` spreads the rows of
+those keys over many tasks and gives each task a copy of their matches; the
+remaining rows go through a plain join.  Results equal the plain join.
 """
 
 from __future__ import annotations
@@ -16,25 +15,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys with fewer rows than this are never treated as hot.
-MIN_HOT_ROWS = 100_000
-# Most rows of the matching side that are broadcast for the hot keys.
-MAX_HOT_MATCHES = 200_000
+
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_keys(df: DataFrame, keys, min_rows: int | None = None, partitions: int | None = None) -> list[tuple]:
-    """Key values that may overload a join task: the (at most ``partitions``) keys
-    with the most rows, among those holding more than ``min_rows``.
+    """Key values holding more than ``min_rows`` rows, by default more than an
+    average one of ``partitions`` shuffle partitions, most rows first.
 
-    No more than ``partitions`` keys can each hold more than an average shuffle
-    partition, so the top ``partitions`` keys include every truly hot key; a
-    merely large key in the list costs nothing but a map-side join.  One partial
-    aggregate over the key columns finds them, and only that short list reaches
-    the driver.
+    Fewer than ``partitions`` keys can exceed that average, so the list that
+    reaches the driver is short whatever the size of ``df``.
     """
-    spark = df.sparkSession
-    min_rows = MIN_HOT_ROWS if min_rows is None else min_rows
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions or shuffle_partitions(df)
+    min_rows = df.count() / partitions if min_rows is None else min_rows
     counts = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])) \
         .groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     top = counts.where(F.col("__n") > F.lit(min_rows)).orderBy(F.col("__n").desc()).limit(partitions)
@@ -53,21 +47,21 @@ def balanced_join(left: DataFrame, right: DataFrame, left_keys, right_keys, how:
                   min_rows: int | None = None, hot: list[tuple] | None = None,
                   null_safe: bool = False) -> DataFrame:
     """``left.join(right, left_keys == right_keys, how)`` for how in inner, left,
-    left_semi and left_anti, with hot left keys joined against a broadcast.
+    left_semi and left_anti, with the rows of hot left keys spread over all tasks.
     With ``null_safe`` a null key part matches null."""
     hot = hot_keys(left, left_keys, min_rows) if hot is None else hot
 
-    def eq(a, b):
-        return a.eqNullSafe(b) if null_safe else a == b
+    def joined(l, r, *more):
+        same = [l[a].eqNullSafe(r[b]) if null_safe else l[a] == r[b] for a, b in zip(left_keys, right_keys)]
+        return l.join(r, reduce(lambda x, y: x & y, [*same, *more]), how)
 
-    cond = lambda l, r: reduce(lambda x, y: x & y, [eq(l[a], r[b]) for a, b in zip(left_keys, right_keys)])
     if not hot:
-        return left.join(right, cond(left, right), how)
-    right_hot = right.where(key_in(right_keys, hot))
-    if right_hot.limit(MAX_HOT_MATCHES + 1).count() > MAX_HOT_MATCHES:
-        return left.join(right, cond(left, right), how)
+        return joined(left, right)
     is_hot = key_in(left_keys, hot)
-    left_hot, left_cold = left.where(is_hot), left.where(F.coalesce(~is_hot, F.lit(True)))
-    cold = left_cold.join(right, cond(left_cold, right), how)
-    warm = left_hot.join(F.broadcast(right_hot), cond(left_hot, right_hot), how)
+    cold = joined(left.where(F.coalesce(~is_hot, F.lit(True))), right)
+    # A row's share follows from its input partition, so that a task run again sends it to the same place.
+    shares = shuffle_partitions(left)
+    spread = left.where(is_hot).withColumn("__share", F.spark_partition_id() % shares)
+    copies = right.where(key_in(right_keys, hot)).withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    warm = joined(spread, copies, spread["__share"] == copies["__copy"]).drop("__share", "__copy")
     return cold.unionByName(warm)

@@ -155,10 +155,11 @@ def overlapping_event_writes(spark: SparkSession, data_dir: str, commit: int = C
 def bulk_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile ids stored more than once, with their row, distinct-row and version counts."""
     base = read_input(spark, data_dir, "profile_base")
-    return (base.groupBy("_id")
+    repeated = base.groupBy("_id").count().where(F.col("count") >= 2).select("_id")
+    # only the rows of repeated ids are compared as a whole
+    return (split_by_keys(base, repeated, ["_id"])[0].groupBy("_id")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*base.columns)).alias("distinct_rows"),
-                 F.count_distinct("_date_created").alias("distinct_versions"), F.max("_date_created").alias("newest"))
-            .where(F.col("rows") >= 2))
+                 F.count_distinct("_date_created").alias("distinct_versions"), F.max("_date_created").alias("newest")))
 
 
 def new_profile_keys(spark: SparkSession, data_dir: str) -> DataFrame:

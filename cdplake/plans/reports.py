@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cdplake.functions.columns import local_day, profile_view
 from cdplake.operators import reports as R
-from cdplake.operators.audiences import audience, busiest_traits, customers_with_trait, in_audience
+from cdplake.operators.audiences import audience, busiest_traits, customers_with_trait
 from cdplake.operators.merge import upsert, with_order
 from cdplake.schemas import EVENT_SPEC, PROFILE_SPEC, TAG_SPEC
 from cdplake.session import run_dir
@@ -95,10 +95,11 @@ def _inputs(spark, data_dir, *names):
     return [read_input(spark, data_dir, n) for n in names]
 
 
-def event_report(spark: SparkSession, data_dir: str, tz: str = R.REPORT_TZ) -> DataFrame:
-    """Daily event report over the stored events and profiles."""
+def event_report(spark: SparkSession, data_dir: str, tz: str = R.REPORT_TZ,
+                 measure: str = "_external_id") -> DataFrame:
+    """Daily event report over the stored events and profiles, with the sum of the events' ``measure``."""
     events, customers = _inputs(spark, data_dir, "event_base", "profile_base")
-    return R.daily_event_report(events, customers, tz).select(EVENT_REPORT_COLUMNS)
+    return R.daily_event_report(events, customers, tz, measure=measure).select(EVENT_REPORT_COLUMNS)
 
 
 def event_report_order_window(spark: SparkSession, data_dir: str, start=DEFAULT_ORDER_WINDOW[0],
@@ -123,10 +124,10 @@ def _save_result(spark: SparkSession, slots: DataFrame, task_id: str, run_time,
 
 
 def event_report_result(spark: SparkSession, data_dir: str, task_id: str | None = None, run_time=None,
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, measure: str = "_external_id") -> DataFrame:
     """Run the event report and append it to the result table under ``task_id``."""
     task_id = task_id or uuid.uuid4().hex[:4]
-    slots = R.event_report_slots(event_report(spark, data_dir))
+    slots = R.event_report_slots(event_report(spark, data_dir, measure=measure))
     return _save_result(spark, slots, task_id, run_time, out_dir, "event_report_result")
 
 
@@ -180,29 +181,31 @@ def audience_events(spark: SparkSession, data_dir: str, trait_ids=None,
     per_profile = (events.groupBy("_profile_id", F.col("_event_type").alias("event_type"),
                                   local_day("_date_created", tz).alias("day"))
                    .agg(F.count(F.lit(1)).alias("n"), F.count("_order_date").alias("od")))
-    ev = in_audience(per_profile, members, "_profile_id")
+    ev = per_profile.join(members, per_profile["_profile_id"] == members["_id"], "left_semi")
     return (ev.groupBy("event_type", "day")
             .agg(F.sum("n").cast("long").alias("events"), F.count_distinct("_profile_id").alias("profiles"),
                  F.sum("od").cast("long").alias("order_dates")))
 
 
-def _snapshot(spark, data_dir, spec, base_name, changes_name):
-    base = with_order(read_input(spark, data_dir, base_name), 0)
+def _snapshot(spark, data_dir, spec, base_name, changes_name, *columns):
+    """``columns`` of a table's current rows; beside them, only what decides the newest version is read."""
+    needed = dict.fromkeys([*spec.identity, spec.order_by, *columns])
+    base = with_order(read_input(spark, data_dir, base_name).select(*needed), 0)
     changes = with_order(read_input(spark, data_dir, changes_name), "commit_id")
-    return upsert(base, changes.select(base.columns), spec.identity, spec.order_by).select(spec.columns)
+    return upsert(base, changes.select(base.columns), spec.identity, spec.order_by).select(*needed)
 
 
 def event_report_on_snapshot(spark: SparkSession, data_dir: str, tz: str = R.REPORT_TZ) -> DataFrame:
     """Daily event report over the current snapshots of events and profiles."""
-    events = _snapshot(spark, data_dir, EVENT_SPEC, "event_base", "event_changes")
-    customers = _snapshot(spark, data_dir, PROFILE_SPEC, "profile_base", "profile_changes")
+    events = _snapshot(spark, data_dir, EVENT_SPEC, "event_base", "event_changes", "_profile_id", "_order_date")
+    customers = _snapshot(spark, data_dir, PROFILE_SPEC, "profile_base", "profile_changes", "_name", "_import_method")
     return R.daily_event_report(events, customers, tz).select(EVENT_REPORT_COLUMNS)
 
 
 def tag_report_on_snapshot(spark: SparkSession, data_dir: str, trait_id: str | None = None,
                            audience_traits=None) -> DataFrame:
     """Tag distribution over the tag snapshot that includes pending changes."""
-    tags = _snapshot(spark, data_dir, TAG_SPEC, "tag_base", "tag_changes")
+    tags = _snapshot(spark, data_dir, TAG_SPEC, "tag_base", "tag_changes", "_value_text", "_value_num")
     customers = read_input(spark, data_dir, "profile_base")
     trait_id = trait_id or busiest_traits(read_input(spark, data_dir, "tag_base"), 1)[0]
     return R.tag_distribution(tags, customers, trait_id, audience_traits)

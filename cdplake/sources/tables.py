@@ -75,6 +75,11 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    fs, p = fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def key_guard(df: DataFrame, spec: TableSpec, what: str = "row") -> DataFrame:
     """Make the job fail on a row whose key is entirely blank or whose required
     partition value is blank.  The check runs inside the write itself, so a bad
@@ -107,6 +112,7 @@ class KeyedTable:
         self.spark = spark
         self.spec = spec
         self.root = root.rstrip("/")
+        self._added: set[tuple[str, str]] = set()  # batches that this object wrote, which it may remove
 
     # ------------------------------------------------------------------ paths
     @property
@@ -155,7 +161,10 @@ class KeyedTable:
         """Write one change batch; writing the same writer and batch again replaces it."""
         path = f"{self.changes_path}/writer={writer}/batch={batch_id}"
         out = self._prepare(df, commit if commit is not None else batch_id, seq)
+        is_new = not exists(self.spark, path)
         out.write.mode("overwrite").parquet(path)
+        if is_new:
+            self._added.add((f"writer={writer}", f"batch={batch_id}"))
         return path
 
     # ------------------------------------------------------------------ reads
@@ -184,6 +193,14 @@ class KeyedTable:
         return [(w, b) for w, b in self.all_batches()
                 if not exists(self.spark, f"{self.retired_path}/{w}/{b}/{self._written(w, b)}")]
 
+    def pending_share(self) -> float:
+        """Bytes of the pending batches as a share of the stored rows' bytes."""
+        def size(path):
+            fs, p = fs_path(self.spark, path)
+            return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+        pending = sum(size(f"{self.changes_path}/{w}/{b}") for w, b in self.pending_batches())
+        return pending / max(size(self.base_path), 1)
+
     def all_batches(self) -> list[tuple[str, str]]:
         """Every written change batch, pending or already compacted."""
         return [(w, b) for w in list_dirs(self.spark, self.changes_path)
@@ -232,9 +249,12 @@ class KeyedTable:
         return sorted(m.removesuffix(".ready") for m in marks if m.endswith(".ready") and m.replace(".ready", ".done") not in marks)
 
     def _overwrite(self, name: str) -> None:
-        """Replace the stored rows of the staged partitions (all rows when unpartitioned)."""
+        """Replace the stored rows of the staged partitions (all rows when unpartitioned),
+        then remove the stage, which this run made."""
         _touch(self.spark, f"{self.root}/switches/{name}.ready")
         self._copy_to_base(name)
+        for used in (f"staging/{name}", f"switches/{name}.ready", f"switches/{name}.done"):
+            _remove(self.spark, f"{self.root}/{used}")
 
     def _copy_to_base(self, name: str) -> None:
         writer = self._writer(self._staged(name))
@@ -248,7 +268,7 @@ class KeyedTable:
 
         Steps: fix the list of batches, stage the merged rows of the touched
         partitions, overwrite those partitions from the stage, then retire the
-        batches.  ``stop_after`` ("stage" or "overwrite") stops part way, to show
+        batches and remove those that this object wrote.  ``stop_after`` ("stage" or "overwrite") stops part way, to show
         that an interrupted compaction leaves the snapshot unchanged.
         """
         batches = self.pending_batches()
@@ -264,6 +284,8 @@ class KeyedTable:
             return batches
         for (w, b), at in written.items():
             _touch(self.spark, f"{self.retired_path}/{w}/{b}/{at}")
+            if (w, b) in self._added:
+                _remove(self.spark, f"{self.changes_path}/{w}/{b}")
         return batches
 
     # ------------------------------------------------------------------ upsert in one step

@@ -2,7 +2,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from cdplake.operators import reports as R
 from cdplake.plans import exports as EX
+from cdplake.plans import merges as MG
 from cdplake.plans import reports as RP
 from cdplake.schemas import CELL
 from cdplake.sources.inputs import read_input
@@ -75,11 +77,17 @@ def test_preview_is_first_row_nulls_first(spark, sf001):
 
 
 def test_snapshot_reports_equal_plain_reports_over_snapshots(spark, sf001):
-    from cdplake.plans import merges as M
-    from cdplake.operators import reports as R
-    tags = M.upsert(M.with_order(read_input(spark, sf001, "tag_base"), 0),
-                    M.with_order(read_input(spark, sf001, "tag_changes"), "commit_id")
+    tags = MG.upsert(MG.with_order(read_input(spark, sf001, "tag_base"), 0),
+                    MG.with_order(read_input(spark, sf001, "tag_changes"), "commit_id")
                     .select(*read_input(spark, sf001, "tag_base").columns, "_commit", "_seq"), ["_profile_id", "_trait_id"])
     want = R.tag_distribution(tags.drop("_commit", "_seq"), read_input(spark, sf001, "profile_base"), "a3f1")
     assert Counter(RP.tag_report_on_snapshot(spark, sf001).collect()) == Counter(want.collect())
-    assert RP.event_report_on_snapshot(spark, sf001).count() > 0
+    want = R.daily_event_report(MG.event_snapshot(spark, sf001), MG.profile_snapshot(spark, sf001))
+    assert Counter(RP.event_report_on_snapshot(spark, sf001).collect()) == Counter(want.collect())
+
+
+def test_event_report_sums_another_measure(spark, sf001):
+    events = read_input(spark, sf001, "event_base").withColumn("one", F.lit(1))
+    people = read_input(spark, sf001, "profile_base")
+    got = R.daily_event_report(events, people, measure="one").agg(F.sum("id_sum")).first()[0]
+    assert got == events.join(people, events["_profile_id"] == people["_id"], "left").count()

@@ -128,3 +128,13 @@ def test_sample_with_a_huge_group_of_copies(spark, monkeypatch):
         assert not (got - Counter(r.v for r in df.collect()))
         again = Counter(r.v for r in sample_exact(df.repartition(3), n, seed=3).collect())
         assert got == again
+
+
+def test_ties_keep_their_order_in_a_huge_group(spark, monkeypatch):
+    import cdplake.operators.sample as S
+    monkeypatch.setattr(S, "BOUNDARY_ROWS", 10)
+    # one key value; a third of its rows are copies
+    df = spark.range(0, 900).select(F.lit(1).alias("k"), F.when(F.col("id") % 3 == 0, 500).otherwise(F.col("id")).cast("string").alias("v"))
+    want = sorted(r.v for r in df.collect())
+    for n in (1, 333, 600, 899):
+        assert sorted(r.v for r in S.lowest_n(df, "k", n, ["v"]).collect()) == want[:n]

@@ -55,6 +55,17 @@ def test_rewritten_batch_counts_again_after_compaction(spark, sf0001, tmp_path):
         assert [r["_value"] for r in table.read_base().collect()] == [value]
 
 
+def test_small_batches_stay_pending_and_leave_nothing_behind(spark, sf0001, tmp_path):
+    table = KeyedTable(spark, EVENT_SPEC, str(tmp_path))
+    table.bulk_insert(read_input(spark, sf0001, "event_base"))
+    table.add_changes(read_input(spark, sf0001, "event_base").limit(1), "w", 0, commit=1)
+    assert 0 < table.pending_share() < 1
+    whole = rows(table.snapshot())
+    table.compact()
+    assert rows(table.read_base()) == whole and table.pending_share() == 0
+    assert list_dirs(spark, f"{tmp_path}/staging") == [] and table.all_batches() == []
+
+
 def test_upsert_job_run_twice_changes_nothing(spark, sf0001, tmp_path):
     once = rows(M.upsert_tags(spark, sf0001, out_dir=str(tmp_path)))
     assert rows(M.upsert_tags(spark, sf0001, out_dir=str(tmp_path))) == once

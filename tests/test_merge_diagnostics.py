@@ -23,7 +23,8 @@ def test_diagnostic_matches_sql(spark, data_root, job, sql, folder):
 def test_hot_paths_give_the_same_results(spark, sf001, monkeypatch):
     """With every key treated as potentially hot, the balanced joins must not change results."""
     import cdplake.operators.skew as SK
-    monkeypatch.setattr(SK, "MIN_HOT_ROWS", 1)
+    find = SK.hot_keys
+    monkeypatch.setattr(SK, "hot_keys", lambda df, keys, min_rows=None: find(df, keys, min_rows=1))
     spark.conf.set("spark.sql.shuffle.partitions", "64")
     try:
         assert_same(M.stale_profile_changes(spark, sf001), duck(M.STALE_PROFILE_CHANGES_SQL, sf001))

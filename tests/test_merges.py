@@ -129,10 +129,9 @@ def test_pending_profile_changes_brute_force(spark, sf001):
 
 
 
-def test_split_with_hot_identities_equals_plain_split(spark, sf001, monkeypatch):
+def test_split_with_hot_identities_equals_plain_split(spark, sf001):
     import cdplake.operators.skew as SK
     from cdplake.operators.merge import split_by_keys
-    monkeypatch.setattr(SK, "MIN_HOT_ROWS", 1)
     base = read_input(spark, sf001, "event_base").select("_external_id", "_profile_id", "_event_type")
     # copies of one identity: a third of the rows share it
     hot = base.where("_profile_id = '38'").select(F.lit(1).cast("long").alias("_external_id"), "_profile_id",
@@ -141,8 +140,8 @@ def test_split_with_hot_identities_equals_plain_split(spark, sf001, monkeypatch)
     keys = base.select("_external_id", "_event_type").distinct().where("_external_id % 2 = 1")
     ident = ["_external_id", "_event_type"]
     assert SK.hot_keys(base, ident)[0] == (1, "x")
-    t1, u1 = split_by_keys(base, keys, ident, broadcast_keys=None)
-    t2, u2 = split_by_keys(base, keys, ident, broadcast_keys=10 ** 9)
+    t1, u1 = split_by_keys(base, keys, ident, broadcast_bytes=None)
+    t2, u2 = split_by_keys(base, keys, ident, broadcast_bytes=10 ** 9)
     assert Counter(t1.collect()) == Counter(t2.collect()) and Counter(u1.collect()) == Counter(u2.collect())
     assert t1.count() + u1.count() == base.count()
 

@@ -60,7 +60,7 @@ def test_large_key_sets_are_not_broadcast(spark, sf001):
     ch = with_order(read_input(spark, sf001, "event_changes"), "commit_id").select(*base.columns)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan(upsert(base, ch, EVENT_SPEC.identity, broadcast_keys=10))
+        text = plan(upsert(base, ch, EVENT_SPEC.identity, broadcast_bytes=10))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in text
