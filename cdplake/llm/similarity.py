@@ -193,6 +193,45 @@ def alike(common: Column, n: Column, m: Column) -> Column:
     return 100 * common >= PERCENT * (n + m - common)
 
 
+def parities(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node, n, bits``: whether an even or odd number of a set's shingles fall on each of two to four times as many bits."""
+    for batch in batches:
+        bits = []
+        for s in batch.column("shingles"):
+            size = 1 << max(6, (2 * len(s) - 1).bit_length())
+            bits.append(np.packbits(np.bincount(s.values.to_numpy() & (size - 1), minlength=size) & 1).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("n"), pa.array(bits, pa.binary())], ["node", "n", "bits"])
+
+
+def distances(own: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """In how many bits each of one side differs from each of the other side, all of equal length."""
+    out = np.zeros((len(own), len(other)), np.int64)
+    for at in range(0, len(own[0]), 2048):
+        a, b = (1 - 2 * np.unpackbits(np.stack([x[at:at + 2048] for x in side]), axis=1).astype(np.float32) for side in (own, other))
+        out += ((a.shape[1] - a @ b.T) / 2).astype(np.int64)
+    return out
+
+
+def plausible(rows: pd.DataFrame) -> pd.DataFrame:
+    """The sets of one block that may link to one of the other side.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    The longer parities are folded to the length of the shorter ones.
+    """
+    rows = rows.assign(size=rows["bits"].str.len())
+    own, other = rows[rows["missed"]], rows[~rows["missed"]]
+    keep = []
+    for size, a in own.groupby("size"):
+        for wide, b in other[other["size"].isin([size // 2, size, 2 * size])].groupby("size"):
+            folded = [[x if len(x) == min(size, wide) else x[:len(x) // 2] ^ x[len(x) // 2:] for x in (np.frombuffer(y, np.uint8) for y in side["bits"])] for side in (a, b)]
+            n, m = a["n"].to_numpy(np.int64)[:, None], b["n"].to_numpy(np.int64)[None, :]
+            apart = distances(*folded)
+            near = (100 * (n + m - apart) >= PERCENT * (n + m + apart)) & (100 * np.minimum(n, m) >= PERCENT * np.maximum(n, m))
+            near &= a["root"].to_numpy()[:, None] != b["root"].to_numpy()[None, :]
+            keep += [a.index[near.any(axis=1)], b.index[near.any(axis=0)]]
+    return rows.loc[np.unique(np.concatenate([np.zeros(0, np.int64), *keep])), ["hub", "i", "j", "node", "root", "missed"]]
+
+
 def compare(rows: pd.DataFrame) -> pd.DataFrame:
     """Links between the sets of one block that missed their hub (``missed``) and the others, enough to connect all that link."""
     own, other = rows[rows["missed"]], rows[~rows["missed"]]
@@ -255,7 +294,9 @@ def link_sets(sets: DataFrame) -> DataFrame:
     known = group.join(sizes, "hub")
     own = known.where("missed").withColumn("i", part("rows")).withColumn("j", all_of("columns"))
     other = known.withColumn("missed", F.lit(False)).withColumn("j", part("columns")).withColumn("i", all_of("rows"))
-    cells = own.unionByName(other).select("hub", "i", "j", "node", "root", "missed").join(sets, "node")
+    cells = own.unionByName(other).select("hub", "i", "j", "node", "root", "missed")
+    cells = (cells.join(sets.mapInArrow(parities, "node long, n int, bits binary"), "node").groupBy("hub", "i", "j")
+             .applyInPandas(plausible, "hub long, i int, j int, node long, root long, missed boolean").join(sets, "node"))
     more = cells.groupBy("hub", "i", "j").applyInPandas(compare, "a long, b long")
     return components(first.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
