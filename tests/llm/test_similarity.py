@@ -3,10 +3,13 @@
 import random
 import re
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from rows import documents, prose
 
 from cdplake.llm.components import components
-from cdplake.llm.similarity import near_duplicates
+from cdplake.llm.similarity import near_duplicates, parities, plausible
 
 
 def groups(texts):
@@ -55,3 +58,22 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (300, 200)]
     got = {tuple(r) for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {(i, 0) for i in range(51)} | {(100 + i, 100) for i in range(30)} | {(200, 200), (300, 200)}
+
+
+def test_parities_lose_no_link():
+    r = np.random.default_rng(1)
+    sets = []
+    for _ in range(150):
+        base = np.unique(r.integers(-2**62, 2**62, int(r.integers(4, 400))))
+        cut, more = r.integers(0, len(base) // 4 + 1), r.integers(0, len(base) // 5 + 1)
+        sets += [base, np.unique(np.append(base[cut:], r.integers(-2**62, 2**62, int(more))))]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array([len(s) for s in sets], pa.int32()), pa.array(sets, pa.list_(pa.int64()))], ["node", "n", "shingles"])
+    rows = next(parities([batch])).to_pandas().assign(hub=0, i=0, j=0, root=range(300))
+    out = plausible(pd.concat([rows[rows["node"] % 2 == 0].assign(missed=True), rows.assign(missed=False)], ignore_index=True))
+    got, need = set(zip(out["node"], out["missed"])), set()
+    for a in range(0, 300, 2):
+        for b in range(300):
+            common = len(np.intersect1d(sets[a], sets[b]))
+            if a != b and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+                need |= {(a, True), (b, False)}
+    assert need and need <= got and len(got) < 400
