@@ -1,8 +1,8 @@
 """Find licence notices in documents through an index of rare licence words.
 
-A file's rarest licence words are looked up in the templates' word positions.
-Words that point to the same start of the same template support each other, and
-a notice counts once the template's key phrase stands where it should.
+Every notice that counts has its template's key phrase in place, so the phrase's
+rarest word leads to each of them, however common the notice is.  From there the
+template is compared word by word.
 """
 
 from __future__ import annotations
@@ -58,22 +58,28 @@ def phrase_starts(w: Column, text: Column, phrase: str) -> Column:
         F.array().cast("array<int>"))
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, str]] | None = None, rare_words: int = 8,
-                  least_weight: float = 2.0, least_share: float = 0.6) -> DataFrame:
+def key_start(notice: str, key: str) -> int:
+    """Where a template's key phrase starts, in words."""
+    own, parts = notice.split(), key.split()
+    return next(i for i in range(len(own)) if own[i:i + len(parts)] == parts)
+
+
+def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, str]] | None = None, least_share: float = 0.6) -> DataFrame:
     """Licence phrases and notices of every document.
 
     Returns one row per row of ``docs``, repeated rows and null ids included:
     ``doc_id``, ``n_words``, ``places`` (label and start of each phrase of
     ``PHRASES``, in words) and ``notices`` (template, start and share of the
-    template's words that stand in place).  A file is looked up by its
-    ``rare_words`` rarest licence words, those of a weight of ``least_weight`` or
-    more; ties go to the word that sorts first.  Null and empty texts have no
-    words.  Other columns are ignored.
+    template's words that stand in place).  All notices are found that hold their
+    key phrase and at least ``least_share`` of the template's words.  Null and empty
+    texts have no words.  Other columns are ignored.
     """
     templates = TEMPLATES if templates is None else templates
-    weights = word_weights(docs, [w for notice, _ in templates.values() for w in notice.split()])
-    rare = sorted((w for w in weights if weights[w] >= least_weight), key=lambda w: (-weights[w], w))
-    postings = [(w, label, at) for label, (notice, _) in sorted(templates.items()) for at, w in enumerate(notice.split()) if w in rare]
+    weights = word_weights(docs, [w for _, key in templates.values() for w in key.split()])
+    postings = []
+    for label, (notice, key) in sorted(templates.items()):
+        word = min(key.split(), key=lambda w: (-weights[w], w))
+        postings.append((word, label, key_start(notice, key) + key.split().index(word)))
     text = ascii_lower(F.coalesce(F.col("text"), F.lit("")))
     base = docs.select("doc_id", text.alias("t"), words(F.col("text")).alias("w"))
 
@@ -86,9 +92,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, str]] | None
         return base.select("doc_id", F.size("w").cast("long").alias("n_words"), places.alias("places"), none.alias("notices"))
 
     index = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(label).alias("template"), F.lit(at).alias("at")) for w, label, at in postings])
-    # array_intersect keeps the order of its first argument: the rarest words first
-    own = F.slice(F.array_intersect(F.array(*[F.lit(w) for w in rare]), F.col("w")), 1, rare_words)
-    base = base.withColumn("rare", own)
+    base = base.withColumn("rare", F.array_intersect(F.array(*[F.lit(w) for w in sorted({w for w, _, _ in postings})]), F.col("w")))
     where = F.filter(F.sequence(F.lit(0), F.size("w") - 1), lambda at: F.array_contains("rare", F.get("w", at)))
     starts = F.array_distinct(F.flatten(F.transform(where, lambda at: F.transform(
         F.filter(index, lambda e: e["word"] == F.get("w", at)),
@@ -99,7 +103,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, str]] | None
         cases = F.lit(0.0)
         for label, (notice, key) in templates.items():
             own, parts = notice.split(), key.split()
-            first = next(i for i in range(len(own)) if own[i:i + len(parts)] == parts)
+            first = key_start(notice, key)
             same = [F.coalesce((F.get("w", start["at"] + i) == w).cast("int"), F.lit(0)) for i, w in enumerate(own)]
             whole = sum(same[first + 1:first + len(parts)], same[first]) == len(parts)
             cases = F.when(start["template"] == label, F.when(whole, sum(same[1:], same[0]) / F.lit(float(len(own)))).otherwise(0.0)).otherwise(cases)
