@@ -1,8 +1,8 @@
 """Remove runs of lines that an earlier document already has.
 
-Winnowing picks the least line hash of every stretch of lines as a fingerprint,
-so any repeated run of that length shares one.  Each fingerprint is joined to
-its first place in the corpus only; from there the match is extended both ways.
+From every line on, the fewest lines that make a run long enough are hashed as a
+whole, and likewise back from every line.  These stretches cover each repeated run
+in full, so it is enough to know the first place of every stretch.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from cdplake.llm.common import document_key, settle, table
 def line_table(docs: DataFrame) -> DataFrame:
     """Every line that holds words: its document, place, hash and length in words.
 
-    ``at`` counts all lines of the text, ``k`` only these; ``start`` is the number
-    of words before the line.
+    ``at`` counts all lines of the text; ``next`` is the place of the next line that
+    holds words, ``start`` and ``end`` the number of words before and after the line.
     """
     line = F.col("line")
     lines = docs.select(document_key().alias("doc"), F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.trim(line) != "")
@@ -25,7 +25,28 @@ def line_table(docs: DataFrame) -> DataFrame:
                          (F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("n"))
     own = Window.partitionBy("doc").orderBy("at")
     return (lines.repartition("doc").dropDuplicates(["doc", "at"])
-            .withColumn("k", F.row_number().over(own)).withColumn("start", F.sum("n").over(own) - F.col("n")))
+            .withColumn("next", F.coalesce(F.lead("at").over(own), F.col("at") + 1))
+            .withColumn("end", F.sum("n").over(own)).withColumn("start", F.col("end") - F.col("n")))
+
+
+def stretches(lines: DataFrame, least_words: int) -> DataFrame:
+    """The shortest stretches of at least ``least_words`` words from each line on and back from it.
+
+    ``hash`` is that of all their lines, ``first`` and ``last`` are their ends, and
+    ``next`` is the place of the line that follows.
+    """
+    on = Window.partitionBy("doc").orderBy("start").rangeBetween(0, least_words - 1)
+    back = Window.partitionBy("doc").orderBy("end").rangeBetween(1 - least_words, 0)
+
+    def stretch(own: Window) -> Column:
+        return F.struct(F.xxhash64(F.collect_list("hash").over(own)).alias("hash"), F.min("at").over(own).alias("first"),
+                        F.max("at").over(own).alias("last"), F.max("next").over(own).alias("next"), F.sum("n").over(own).alias("words"))
+
+    both = lines.select("doc", "n", stretch(on).alias("on"), stretch(back).alias("back"))
+    # a stretch back that needs its last line is also one from its first line on
+    wanted = F.array_compact(F.array(F.when(F.col("on.words") >= least_words, F.col("on")),
+                                     F.when(F.col("back.words") - F.col("n") >= least_words, F.col("back"))))
+    return both.select("doc", F.explode(wanted).alias("stretch")).select("doc", "stretch.hash", "stretch.first", "stretch.last", "stretch.next")
 
 
 def repeated_runs(docs: DataFrame, least_words: int = 25) -> DataFrame:
@@ -34,23 +55,17 @@ def repeated_runs(docs: DataFrame, least_words: int = 25) -> DataFrame:
     Earlier means a smaller id, or further up in the same document.  Runs of
     fewer than ``least_words`` words (counted by spaces) are left alone.
     """
-    lines = settle(line_table(docs))
-    stretch = Window.partitionBy("doc").orderBy("start").rangeBetween(0, least_words - 1)
-    prints = (lines.select("doc", F.min(F.struct("hash", (-F.col("k")).alias("k"))).over(stretch).alias("least"))
-              .select("doc", F.col("least.hash").alias("hash"), (-F.col("least.k")).alias("k")).distinct())
-    first = (prints.groupBy("hash").agg(F.min(F.struct("doc", "k")).alias("first"), F.count(F.lit(1)).alias("copies"))
-             .where("copies > 1").select("hash", "first"))
-    matches = (prints.join(first, "hash").where(F.struct("doc", "k") > F.col("first"))
-               .select("doc", F.col("first.doc").alias("source"), (F.col("k") - F.col("first.k")).alias("shift")).distinct())
-    source = lines.select(F.col("doc").alias("source"), F.col("k").alias("source_k"), "hash")
-    same = (matches.join(lines, "doc").withColumn("source_k", F.col("k") - F.col("shift"))
-            .join(source, ["source", "source_k", "hash"]))
-    along = Window.partitionBy("doc", "source", "shift").orderBy("k")
-    return (same.withColumn("run", F.col("k") - F.row_number().over(along))
-            .groupBy("doc", "source", "shift", "run")
-            .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.sum("n").alias("words"))
-            .where(F.col("words") >= least_words)
-            .groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
+    found = settle(stretches(line_table(docs), least_words))
+    place = F.struct("doc", "first")
+    source = (found.groupBy("hash").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("copies"))
+              .where("copies > 1").select("hash", "source"))
+    later = found.join(source, "hash").where(place > F.col("source")).select("doc", "first", "last", "next")
+    before = Window.partitionBy("doc").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("doc").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)
+    apart = F.coalesce(F.col("first") > F.col("reached"), F.lit(True)).cast("int")
+    return (later.withColumn("reached", F.max("next").over(before)).withColumn("apart", apart).withColumn("run", F.sum("apart").over(upto))
+            .groupBy("doc", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
 
 
 def drop_repeated_lines(docs: DataFrame, least_words: int = 25) -> DataFrame:
