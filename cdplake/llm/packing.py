@@ -21,19 +21,20 @@ from pyspark.sql import DataFrame, SparkSession
 from cdplake.llm.common import table
 
 END_ID = 1  # closes every document
+SPECIAL = {"<|endoftext|>": 50256}  # markers that are one id wherever a text holds them
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 # how the vocabulary splits a text before it merges bytes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def encoder(ranks_file: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids; special tokens written in a text are ordinary text."""
+    """A function from a text to its ids, those of special tokens included."""
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
 class Packer:

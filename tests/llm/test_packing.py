@@ -13,9 +13,8 @@ from cdplake.llm.packing import pack
 
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark):
     folder = os.environ["TOKENIZER_DIR"]
-    texts = [None, "", "  two  spaces\n\n x\t\ty ", "<|endoftext|> it's", *[prose(i, 20 + i * 37 % 900) for i in range(60)], prose(99, 9000)]
+    texts = [None, "", "  two  spaces\n\n x\t\ty ", "<|endoftext|> it's", "a<|endoftext|>b  <|endoftext|>\n<|endoftext|", *[prose(i, 20 + i * 37 % 900) for i in range(60)], prose(99, 9000)]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     docs = documents(spark, texts)
     rows = pack(docs.coalesce(2), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
