@@ -2,7 +2,7 @@
 
 Patterns name the candidates.  How many owners and repositories hold the same
 value then decides: an example from a manual turns up everywhere, a working
-credential stays with one owner.
+credential stays with one owner, in few places.
 """
 
 from __future__ import annotations
@@ -52,13 +52,14 @@ def ownership(candidates: DataFrame) -> DataFrame:
             .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = 1) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = 1,
+                 most_repositories: int = 10) -> DataFrame:
     """Credential spans of every document.
 
     Returns one row per row of ``docs``, repeated rows included: ``doc_id`` and
     ``spans`` (kind, start, end), sorted by start and kind.  Besides the kinds of
     ``KINDS``, a span of kind ``live`` marks a value that at most ``most_owners``
-    owners hold.  ``mixed`` values alone are too weak a sign and appear only as
+    owners hold, in at most ``most_repositories`` repositories.  ``mixed`` values alone are too weak a sign and appear only as
     ``live``.  A null text has no spans; a null owner or repository counts as one
     more owner or repository.
     """
@@ -70,7 +71,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         F.concat(*[matches(text, kind) for kind in KINDS]).alias("spans")))
     each = found.select("row", "owner", "repository", F.explode("spans").alias("span")).select(
         "row", "owner", "repository", "span.*")
-    specific = ownership(each).where(F.col("owners") <= most_owners).select("value")
+    specific = ownership(each).where((F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)).select("value")
     live = (each.join(specific, "value").groupBy("row")
             .agg(F.collect_set(F.struct(F.lit("live").alias("kind"), "start", "end")).alias("live")))
     base = F.transform(F.filter("spans", lambda s: s["kind"].isin(BASE)), lambda s: F.struct(s["kind"], s["start"], s["end"]))
