@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdplake.llm.arrays import VISIBLE, blocks, mix, powers, word_hashes
-from cdplake.llm.common import settle, table
+from cdplake.llm.common import document_key, settle, table
 from cdplake.llm.components import components
 
 WORDS = 5
@@ -68,7 +68,7 @@ def sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, node = describe(shingle_sets(data, ends))
         least = [1 + least_common(int(k)) // 12 for k in n]
         yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array(n.astype(np.int32)), pa.array(node.view(np.int64)), pa.array((node & HALF).astype(np.int64)),
-                                          pa.array(place(rows, node)), pa.array(least, pa.int32())], ["doc_id", "n", "node", "tag", "place", "least"])
+                                          pa.array(place(rows, node)), pa.array(least, pa.int32())], ["doc_id", "n", "node", "tag", "place", "least"]).append_column("text", rows.column("hash"))
 
 
 def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -301,6 +301,31 @@ def link_sets(sets: DataFrame) -> DataFrame:
     return components(first.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
 
+def text_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` (its hash), ``n`` (shingles) and ``root`` (the same for all of a group) for every row of ``docs``."""
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    sets = settle(texts.mapInArrow(sketches, "doc_id long, n int, node long, tag long, place long, least int, text long"))
+    linked = link_sets(candidates(docs, sets))
+    return sets.join(linked, "node", "left").select("doc_id", "text", "n", F.coalesce("root", "node").alias("root"))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, see ``near_duplicates``.
+
+    The row of least id stays; one without an id only if none of the group has one.
+    Documents without words are in no group and all stay.
+    """
+    own = F.struct(F.col("doc_id").alias("id"), "text")
+    rows = text_groups(docs).where("n > 0").groupBy("root", own.alias("_doc")).agg(F.count(F.lit(1)).alias("copies"))
+    least = rows.groupBy("root").agg(F.min(F.struct(F.col("_doc.id").isNull().alias("missing"), "_doc"))["_doc"].alias("kept"))
+    rows = settle(rows.join(least, "root").select("_doc", "copies", (F.col("_doc") == F.col("kept")).alias("stays")).where("copies > 1 or not stays"))
+    keyed, copied = docs.withColumn("_doc", document_key()), rows.where("stays")
+    out = keyed.join(rows, "_doc", "left_anti")
+    if not copied.isEmpty():  # rows that repeat both id and text
+        out = out.unionByName(keyed.join(copied, "_doc", "left_semi").dropDuplicates(["_doc"]))
+    return out.select(docs.columns)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -310,9 +335,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component, rows that repeat an id included; a null id never names a component, so
     a document with a null id that links to none with an id has a null component.
     """
-    sets = settle(docs.select("doc_id", "text").mapInArrow(sketches, "doc_id long, n int, node long, tag long, place long, least int"))
-    linked = link_sets(candidates(docs, sets))
-    rows = sets.join(linked, "node", "left").select("doc_id", "n", F.coalesce("root", "node").alias("root"))
+    rows = text_groups(docs)
     least = rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     return rows.join(least, "root", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))

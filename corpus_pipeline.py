@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdplake.llm import decontaminate, lines, packing, similarity, toxicity
-from cdplake.llm.common import table
+from cdplake.llm.common import document_key, table
 from cdplake.session import run_dir
 
 
@@ -32,15 +32,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of least id of each group of near-duplicates, and documents without an id."""
-    others = similarity.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates."""
+    return similarity.drop_near_duplicates(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item, and keep those without an id."""
-    found = decontaminate.contamination(docs, table(spark, sf_dir, "benchmark")).where(F.size("hits") > 0).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a passage of a benchmark item."""
+    keyed = docs.withColumn("_doc", document_key())
+    found = decontaminate.contamination(keyed.select(F.col("_doc").alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
+    return keyed.join(found.where(F.size("hits") > 0).select(F.col("doc_id").alias("_doc")), "_doc", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,6 +31,21 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     assert left["benchmark decontamination"] == left["near duplicates"] - {82} == left["packing"]
 
 
+def test_null_and_repeated_ids_are_treated_like_others(spark, tmp_path):
+    item, a, b, c, d = prose(500, 30), prose(1, 150), prose(2, 150), prose(3, 150), prose(4, 150)
+    near = " ".join("other" if i == 70 else w for i, w in enumerate(a.split(" ")))
+    rows = [(None, a), (None, a), (None, near), (3, b), (None, b), (4, c), (4, c), (None, None), (None, None), (None, ""),
+            (5, d), (5, prose(5, 40) + " " + item), (None, prose(6, 40) + " " + item)]
+    docs = spark.createDataFrame([(i, t, "en", "s", None) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    write(spark, tmp_path, docs, [(1, item)], [])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    left = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()]
+    assert sum(x in ((None, a), (None, near)) for x in left) == 1
+    assert sorted(map(str, left)) == sorted(map(str, [x for x in left if x[1] in (a, near)] + [(3, b), (4, c), *rows[7:]]))
+    left = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path)).collect()]
+    assert sorted(map(str, left)) == sorted(map(str, rows[:11]))
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     write(spark, tmp_path, documents(spark, ["x"]).limit(0), [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
