@@ -1,14 +1,18 @@
 """Score documents by how well a small network predicts each word from both sides.
 
-Words are hashed and grouped into classes by their frequency in the corpus.  The
-network sees two words on each side of a masked one and predicts its class; the
-corpus counts then give the word within the class.  The summed log-probabilities
-are the document's pseudo-likelihood.
+The most frequent words have a class each, and the others share some.  The network
+sees two words on each side of a masked one and predicts its class; the corpus
+counts then give the word within the class.  The summed log-probabilities are the
+document's pseudo-likelihood.
+
+Every word has its own count.  Tasks hold those of frequent words; the others stay
+in a distributed table and are joined to the documents that hold them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,47 +20,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdplake.llm.arrays import blocks, word_hashes
-from cdplake.llm.common import table
+from cdplake.llm.common import settle, table
 
-BITS = 16  # words are told apart by this many bits of their hash
+HELD = 1 << 16  # words whose counts each task holds, at most
 OWN, SHARED = 96, 32  # classes of one frequent word each, and classes that the other words share
 CLASSES = OWN + SHARED
 SIDE = (-2, -1, 1, 2)  # where the words that the network sees stand
 EMBED, HIDDEN = 16, 32
 SHAPES = {"embed": (CLASSES + 1, EMBED), "inner": (len(SIDE) * EMBED, HIDDEN), "shift": (1, HIDDEN), "outer": (HIDDEN, CLASSES), "base": (1, CLASSES)}
 STEP = 8192  # words that go through the network at once
-MASKED = 7  # in training, one word in so many is masked
 
 
-def count_words(docs: DataFrame) -> np.ndarray:
-    """How often each word hash occurs in all documents."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BITS, np.int64)
-        for _, data, ends in blocks(batches):
-            total += np.bincount((word_hashes(data, ends)[0] >> np.uint64(64 - BITS)).astype(np.int64), minlength=1 << BITS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["word", "n"])
-
-    out = np.zeros(1 << BITS, np.int64)
-    for r in docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
-        out[r["word"]] = r["n"]
-    return out
+class Vocabulary(NamedTuple):
+    """Words by hash, in order, with class and log-probability within it, and how often each class occurs."""
 
+    words: np.ndarray
+    kinds: np.ndarray
+    within: np.ndarray
+    totals: np.ndarray
 
-def classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each word hash, and the log-probability of the word within its class."""
-    kind = OWN + np.arange(len(counts)) % SHARED
-    kind[np.argsort(-counts, kind="stable")[:OWN]] = np.arange(OWN)
-    smooth = counts + 0.5
-    return kind, np.log(smooth / np.bincount(kind, smooth, minlength=CLASSES)[kind])
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Class of each word, its log-probability within it (0 if not held here), and whether it is held here."""
+        kinds, within = OWN + (hashes & np.uint64(SHARED - 1)).astype(np.int64), np.zeros(len(hashes))
+        if not len(self.words):
+            return kinds, within, np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        held = self.words[at] == hashes
+        return np.where(held, self.kinds[at], kinds), np.where(held, self.within[at], within), held
 
 
-def start_network(kind: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word, n``: how often each word occurs in all documents."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, ends in blocks(batches):
+            seen, n = np.unique(word_hashes(data, ends)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    return settle(docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def frequent_words(counts: DataFrame, most: int) -> Vocabulary:
+    """The most frequent words, at most ``most``; words of about the same frequency are taken together or not at all."""
+    level = F.floor(8 * F.log2("n"))
+    least, room = None, most
+    for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):  # some hundred levels
+        room -= r["count"]
+        if room < 0:
+            break
+        least = r["level"]
+    rows = counts.where(F.lit(False) if least is None else level >= least).toPandas()
+    words, n = rows["word"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
+    order = np.argsort(words)
+    words, n = words[order], n[order]
+    kinds = OWN + (words & np.uint64(SHARED - 1)).astype(np.int64)
+    totals = np.zeros(CLASSES, np.int64)
+    for r in counts.groupBy(F.pmod("word", F.lit(SHARED)).alias("kind")).agg(F.sum("n").alias("n")).collect():
+        totals[OWN + r["kind"]] = r["n"]
+    own = np.argsort(-n, kind="stable")[:OWN]
+    np.subtract.at(totals, kinds[own], n[own])
+    kinds[own], totals[:len(own)] = np.arange(len(own)), n[own]
+    return Vocabulary(words, kinds, np.log(n / totals[kinds]), totals)
+
+
+def start_network(totals: np.ndarray) -> dict[str, np.ndarray]:
     """Small random weights, and the classes' frequencies as a first guess."""
     r = np.random.default_rng(5)
     net = {k: (r.standard_normal(s) / np.sqrt(s[0] if k != "embed" else 4)).astype(np.float32) for k, s in SHAPES.items()}
     net["shift"][:] = 0
-    net["base"][0] = np.log(np.bincount(kind, counts + 0.5, minlength=CLASSES))
+    net["base"][0] = np.log(totals + 0.5)
     net["base"] -= net["base"].max()
     return net
 
@@ -96,17 +127,17 @@ def learn(net: dict[str, np.ndarray], squares: dict[str, np.ndarray], seen: np.n
         net[k] -= (rate * slope / np.sqrt(squares[k] + 1e-8)).astype(np.float32)
 
 
-def train(docs: DataFrame, kind: np.ndarray, net: dict[str, np.ndarray], batch: int = 512) -> dict[str, np.ndarray]:
-    """Train a copy of the network on each task's documents and average the copies, weighted by their words."""
+def train(docs: DataFrame, vocabulary: Vocabulary, net: dict[str, np.ndarray], batch: int = 512) -> dict[str, np.ndarray]:
+    """Train a copy of the network on each task's documents, every word masked once, and average the copies, weighted by their words."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, squares, n = {k: v.copy() for k, v in net.items()}, {k: np.zeros(s) for k, s in SHAPES.items()}, 0
         for _, data, ends in blocks(batches):
             hashes, words = word_hashes(data, ends)
-            kinds = kind[(hashes >> np.uint64(64 - BITS)).astype(np.int64)]
-            masked = np.random.default_rng(len(kinds)).permutation(np.arange(len(kinds) % MASKED, len(kinds), MASKED))
-            seen = contexts(kinds, words)[masked]
-            for at in range(0, len(masked), batch):
-                learn(own, squares, seen[at:at + batch], kinds[masked[at:at + batch]])
+            kinds = vocabulary.find(hashes)[0]
+            seen, order = contexts(kinds, words), np.random.default_rng(len(kinds)).permutation(len(kinds))
+            for at in range(0, len(order), batch):
+                masked = order[at:at + batch]
+                learn(own, squares, seen[masked], kinds[masked])
             n += len(kinds)
         flat = np.concatenate([own[k].ravel() for k in SHAPES]).astype(float)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))], ["at", "x", "n"])
@@ -122,31 +153,48 @@ def train(docs: DataFrame, kind: np.ndarray, net: dict[str, np.ndarray], batch:
     return out
 
 
-def pseudo_likelihood(docs: DataFrame) -> DataFrame:
+def by_text(hashes: np.ndarray, at: np.ndarray, words: np.ndarray) -> pa.Array:
+    """For each text of a block, the distinct words among the places ``at`` and how often each stands there."""
+    text, word = np.searchsorted(words, at, "right") - 1, hashes[at]
+    order = np.lexsort((word, text))
+    text, word = text[order], word[order]
+    first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (word[1:] != word[:-1]))[:len(at)])
+    pairs = pa.StructArray.from_arrays([pa.array(word[first].view(np.int64)), pa.array(np.diff(np.append(first, len(at))))], ["word", "times"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[first], np.arange(len(words))).astype(np.int32)), pairs)
+
+
+def pseudo_likelihood(docs: DataFrame, held: int = HELD) -> DataFrame:
     """Train on all of ``docs`` and score each row: ``doc_id, n_words, log_prob, mean_log_prob``.
 
     ``log_prob`` sums over all words of the text, in natural logarithms.  A null or
-    empty text has no words, a ``log_prob`` of 0 and a null mean.
+    empty text has no words, a ``log_prob`` of 0 and a null mean.  Tasks hold the
+    counts of at most ``held`` words.
     """
     counts = count_words(docs)
-    kind, within = classes(counts)
-    net = train(docs, kind, start_network(kind, counts))
+    vocabulary = frequent_words(counts, held)
+    net = train(docs, vocabulary, start_network(vocabulary.totals))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in blocks(batches):
             hashes, words = word_hashes(data, ends)
-            hashes = (hashes >> np.uint64(64 - BITS)).astype(np.int64)
-            kinds, scores = kind[hashes], within[hashes]
+            kinds, scores, known = vocabulary.find(hashes)
             seen = contexts(kinds, words)
             for at in range(0, len(kinds), STEP):
                 part = kinds[at:at + STEP]
                 scores[at:at + STEP] += forward(net, seen[at:at + STEP])[2][np.arange(len(part)), part]
             sums = np.append(0, np.cumsum(scores))[words]
-            n, total = np.diff(words), np.diff(sums)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(n), pa.array(total), pa.array(total / np.maximum(n, 1), mask=n == 0)],
-                                             ["doc_id", "n_words", "log_prob", "mean_log_prob"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, log_prob double, mean_log_prob double")
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(words)), pa.array(np.diff(sums)), by_text(hashes, np.flatnonzero(~known), words)],
+                                             ["doc_id", "n_words", "score", "rare"])
+
+    found = settle(docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, score double, rare array<struct<word:long,times:long>>")
+                   .withColumn("row", F.monotonically_increasing_id()))
+    totals = F.array(*[F.lit(float(n)) for n in vocabulary.totals[OWN:]])
+    within = F.log(F.col("n") / F.get(totals, F.pmod("word", F.lit(SHARED)).cast("int")))
+    rare = (found.select("row", F.explode("rare").alias("rare")).select("row", "rare.*").join(counts, "word")
+            .groupBy("row").agg(F.sum(F.col("times") * within).alias("more")))
+    log_prob = F.col("score") + F.coalesce("more", F.lit(0.0))
+    return found.join(rare, "row", "left").select("doc_id", "n_words", log_prob.alias("log_prob"),
+                                                  F.when(F.col("n_words") > 0, log_prob / F.col("n_words")).alias("mean_log_prob"))
 
 
 def likelihood_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,3 +53,19 @@ def test_words_in_order_score_above_shuffled_ones(spark):
     assert np.mean([got[i]["mean_log_prob"] for i in range(20)]) > np.mean([got[300 + i]["mean_log_prob"] for i in range(20)]) + 0.3
     assert got[320]["n_words"] == got[321]["n_words"] == 0 and got[320]["mean_log_prob"] is None and got[322]["n_words"] == 1
     assert pseudo_likelihood(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_rare_words_have_counts_of_their_own(spark):
+    names = [f"w{i}" for i in range(400_000)]
+    data = np.frombuffer(" ".join(names).encode(), np.uint8)
+    hashes = word_hashes(data, np.array([0, len(data)]))[0]
+    # a word that agrees with a frequent one in the upper 16 bits of its hash and in the lower 5
+    parts = (hashes >> np.uint64(48) << np.uint64(5)) | (hashes & np.uint64(31))
+    often = 200
+    alike = np.flatnonzero(np.isin(parts[often:], parts[:often])) + often
+    rare = int(alike[0])
+    frequent = int(np.flatnonzero(parts[:often] == parts[rare])[0])
+    texts = [" ".join(names[:often])] * 49 + [names[frequent], names[rare]] + [" ".join(["top%d" % i for i in range(100)] * 60)]
+    for held in (1 << 16, 0):
+        got = {r["doc_id"]: r["log_prob"] for r in pseudo_likelihood(documents(spark, texts), held).collect()}
+        assert len(got) == len(texts) and abs(got[49] - got[50] - np.log(50)) < 1e-6
