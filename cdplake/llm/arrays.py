@@ -71,3 +71,22 @@ def word_hashes(data: np.ndarray, ends: np.ndarray, inside: np.ndarray = ALPHANU
     starts = np.flatnonzero(within & (~before | edge))
     stops = np.flatnonzero(before & (~within | edge))
     return slice_hashes(_lower[data], starts, stops), np.searchsorted(starts, ends)
+
+
+def matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """Vectors as rows; a shorter one ends in zeros."""
+    offsets = vectors.offsets.to_numpy()
+    sizes = np.diff(offsets)
+    out = np.zeros((len(sizes), width))
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    out[row, np.arange(len(row)) - (offsets[:-1] - offsets[0])[row]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    return out
+
+
+def matrices(batches: Iterable[pa.RecordBatch], column: str, width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut batches into blocks of rows, each with its vectors as a matrix of a few megabytes."""
+    rows = max(1, BLOCK_BYTES // max(width, 1))
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            part = batch.slice(at, rows)
+            yield part, matrix(part.column(column), width)
