@@ -9,9 +9,10 @@ own output.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,33 +25,55 @@ from cdplake.llm.common import table
 from cdplake.session import run_dir
 
 SEGMENT_IDS = 1 << 16  # a segment ends with the document that reaches so many ids
-REMEMBERED = 1 << 18  # words whose ids a task keeps at hand
+REMEMBERED = 1 << 20  # pieces of text whose ids a worker keeps at hand
+PIECE = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+(?=[ \\n.,;:!?])|[^ \\n]+")
 # start: ids that the same part holds before this segment; ends: ids up to the end of each document; the last three: see words64
 SEGMENT = "part int, start long, n_ids long, doc_ids array<long>, ends array<long>, words binary, offsets array<long>, escapes binary"
 
 
+@lru_cache(maxsize=1)  # tasks of one worker share what it remembers
 def encoder(tokenizer_file: str) -> Callable[[list[str]], list[np.ndarray]]:
-    """A function from texts to their ids, for vocabularies whose tokens hold no white space.
+    """A function from texts to their ids.
 
-    Then what stands between two spaces is encoded alike wherever it occurs, so
-    each such word goes through the tokenizer once.
+    Where a vocabulary's tokens hold no white space, pieces between spaces are encoded
+    alike in every text, and so are Latin words before a punctuation mark.  Each
+    such piece then goes through the tokenizer once.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    known: dict[str, list[int]] = {}
+    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items() if t.special}
+
+    def plain(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    if not special or plain("A b").tolist() != [*plain("a"), *plain("b")]:
+        return lambda texts: [plain(text) for text in texts]
+    mark, mark_id = next(iter(special.items()))
+    known: dict[str, bytes] = {}
+
+    def learn(pieces: list[str]) -> None:
+        """Encode new pieces, thousands in one text with a special token between them."""
+        ids = plain(mark.join(pieces))
+        ends, raw = np.append(np.flatnonzero(ids == mark_id), len(ids)) * 4, ids.tobytes()
+        known.update(zip(pieces, [raw[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist(), strict=True)], strict=True))
 
     def encode(texts: list[str]) -> list[np.ndarray]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(known))
+        split = []
+        for text in texts:
+            lower = text.lower() if text.isascii() else text
+            split.append(PIECE.findall(text if any(s in lower for s in special) else lower))
+        new = set().union(*split).difference(known)
         if len(known) + len(new) > REMEMBERED:
             known.clear()
-            new = list(set(chain.from_iterable(split)))
-        for at in range(0, len(new), 1000):
-            some = new[at:at + 1000]
-            known.update(zip(some, (e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)), strict=True))
-        return [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.uint32) for words in split]
+            new = set().union(*split)
+        odd = [piece for piece in new if any(s in piece for s in special)]
+        known.update((piece, plain(piece).tobytes()) for piece in odd)
+        rest = list(new.difference(odd))
+        for at in range(0, len(rest), 10_000):
+            learn(rest[at:at + 10_000])
+        return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), "<u4") for pieces in split]
 
     return encode
 
@@ -78,8 +101,8 @@ def segments(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
 
         for batch in batches:
-            for at in range(0, len(batch), 100):
-                some = batch.slice(at, 100)
+            for at in range(0, len(batch), 200):
+                some = batch.slice(at, 200)
                 for doc, own in zip(some.column("doc_id").to_pylist(), encode([t or "" for t in some.column("text").to_pylist()]), strict=True):
                     docs.append(doc)
                     ids.append(np.append(own, np.uint32(end_id)))
@@ -126,7 +149,7 @@ def decoded(spark: SparkSession, folder: str, field: str, digest: Callable[[list
             for row in (r for at in range(len(batch)) for r in batch.slice(at, 1).to_pylist()):
                 words, escapes = (np.frombuffer(row[c], "<u8") for c in ("words", "escapes"))
                 ids = words64.unpack(words, np.array(row["offsets"]), escapes, 0, row["n_ids"])
-                start = np.append(0, row["ends"][:-1]) + before[row["part"]] + row["start"]
+                start = np.array([0, *row["ends"][:-1]]) + before[row["part"]] + row["start"]
                 yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(start), digest(np.split(ids, row["ends"][:-1]))], ["doc_id", "start", field.split()[0]])
 
     return stored.mapInArrow(run, f"doc_id long, start long, {field}")

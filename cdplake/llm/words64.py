@@ -19,12 +19,16 @@ def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words, how many numbers stand before every ``BLOCK``-th of them, and the numbers beyond 60 bits."""
     n = len(numbers)
     padded = np.append(numbers.astype(np.uint64), np.zeros(COUNTS[0], np.uint64))
-    at = np.arange(n)
     selector = np.full(n, ESCAPE)
     for s in range(ESCAPE - 1, -1, -1):
-        wide = np.where(padded[:n] >> np.uint64(WIDTHS[s]) > 0, at, n + COUNTS[0])
-        reach = np.minimum.accumulate(wide[::-1])[::-1] - at  # numbers from here on that fit this width
-        selector[reach >= COUNTS[s]] = s
+        # between two wide numbers, a word may start wherever enough narrow ones follow
+        wide = np.concatenate([[-1], np.flatnonzero(padded[:n] >= np.uint64(1 << int(WIDTHS[s]))), [n + COUNTS[0]]])
+        room = np.flatnonzero(np.diff(wide) > COUNTS[s])
+        if len(room):
+            change = np.zeros(n + 1, np.int8)
+            change[np.minimum(wide[room] + 1, n)] = 1
+            change[np.minimum(wide[room + 1] - COUNTS[s] + 1, n)] -= 1
+            selector[np.cumsum(change[:n], dtype=np.int8) > 0] = s
     steps, starts, here = COUNTS[selector].tolist(), [], 0
     while here < n:
         starts.append(here)

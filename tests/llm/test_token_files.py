@@ -35,14 +35,21 @@ ODD = ["", " ", "It's  HE'LL x　y\n\nz\t1234,5!?", "a<|endoftext|>b <|startoft
 def test_words_are_encoded_as_in_the_whole_text():
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(FILE)
-    for text, ids in zip(ODD, encoder(FILE)(ODD), strict=True):
-        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids, text
+    for text in [*ODD, *ODD[:3], "End <|ENDOFTEXT|> Word.Next (word), 'word' naïve, naïve word\u0301. a-b", "<|endoftext|><|startoftext|>", prose(1, 900).title()]:
+        assert encoder(FILE)([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
+def test_vocabularies_with_spaces_in_tokens_encode_whole_texts():
+    from tokenizers import Tokenizer
+    other = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    for text in ODD:
+        assert encoder(other)([text])[0].tolist() == Tokenizer.from_file(other).encode(text, add_special_tokens=False).ids
 
 
 def test_files_hold_all_documents_in_order(spark, tmp_path):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(FILE)
-    texts = [*ODD, None, prose(1, 30_000), *[prose(i, 400) for i in range(300)]]
+    texts = [*ODD, None, prose(1, 30_000), *[prose(i, 400) for i in range(300)], prose(2, 40_000), prose(3, 40_000)]
     docs = documents(spark, texts).repartition(7)
     write_tokens(docs, FILE, f"{tmp_path}/tokens")
     got = {r["doc_id"]: r for r in read_tokens(spark, f"{tmp_path}/tokens").collect()}
