@@ -60,15 +60,19 @@ def encoder(tokenizer_file: str) -> Callable[[list[str]], list[np.ndarray]]:
         known.update(zip(pieces, [raw[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist(), strict=True)], strict=True))
 
     def encode(texts: list[str]) -> list[np.ndarray]:
-        split = []
+        split, odd = [], set()
         for text in texts:
             lower = text.lower() if text.isascii() else text
-            split.append(PIECE.findall(text if any(s in lower for s in special) else lower))
+            if any(s in lower for s in special):
+                split.append(PIECE.findall(text))
+                odd.update(split[-1])
+            else:
+                split.append(PIECE.findall(lower))
         new = set().union(*split).difference(known)
         if len(known) + len(new) > REMEMBERED:
             known.clear()
             new = set().union(*split)
-        odd = [piece for piece in new if any(s in piece for s in special)]
+        odd &= new
         known.update((piece, plain(piece).tobytes()) for piece in odd)
         rest = list(new.difference(odd))
         for at in range(0, len(rest), 10_000):

@@ -21,14 +21,10 @@ def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     padded = np.append(numbers.astype(np.uint64), np.zeros(COUNTS[0], np.uint64))
     selector = np.full(n, ESCAPE)
     for s in range(ESCAPE - 1, -1, -1):
-        # between two wide numbers, a word may start wherever enough narrow ones follow
-        wide = np.concatenate([[-1], np.flatnonzero(padded[:n] >= np.uint64(1 << int(WIDTHS[s]))), [n + COUNTS[0]]])
-        room = np.flatnonzero(np.diff(wide) > COUNTS[s])
-        if len(room):
-            change = np.zeros(n + 1, np.int8)
-            change[np.minimum(wide[room] + 1, n)] = 1
-            change[np.minimum(wide[room + 1] - COUNTS[s] + 1, n)] -= 1
-            selector[np.cumsum(change[:n], dtype=np.int8) > 0] = s
+        # a word may start where as many narrow numbers as it holds follow each other
+        narrow, more = np.flatnonzero(padded < np.uint64(1 << int(WIDTHS[s]))), COUNTS[s] - 1
+        starts = narrow[:len(narrow) - more][narrow[more:] - narrow[:len(narrow) - more] == more]
+        selector[starts[:np.searchsorted(starts, n)]] = s
     steps, starts, here = COUNTS[selector].tolist(), [], 0
     while here < n:
         starts.append(here)
