@@ -28,7 +28,7 @@ def slice_number(column: str, width: int, slices: int) -> Column:
     One scan assigns every slice, instead of one filtered scan per slice.
     """
     k = integer_id(column)
-    i = F.floor(k / F.lit(width)).cast("long")
+    i = F.call_function("div", k, F.lit(width))  # whole numbers, as doubles would round long ids
     ok = k.isNotNull() & (k % F.lit(width) != 0) & (i >= 1) & (i <= slices)
     return F.when(ok, i.cast("int"))
 

@@ -84,13 +84,13 @@ def generate_tags(spark: SparkSession, data_dir: str, n: int | None = None, trai
 
 def _upsert_generated(spark, data_dir, ids: DataFrame, seed: int, out_dir, job) -> tuple[DataFrame, int]:
     """Generate one row per id in ``ids`` (column ``id``, numeric, and optionally the
-    stored ``_id`` text to keep), count the batch and upsert it as commit 1."""
+    stored ``_id`` text to keep), count the batch and upsert it as the table's next commit."""
     stored = read_input(spark, data_dir, "profile_base")
     batch = G.generate_from(ids, stored.schema, seed, keep=("_id",) if "_id" in ids.columns else (),
                             channels=usual_values(stored, "_import_method", 10))
     count = row_count(batch)
     log.warning("%s: %d generated change rows to upsert", job, count)
-    table = apply_changes(spark, with_order(stored, 0), with_order(batch, 1), PROFILE_SPEC,
+    table = apply_changes(spark, with_order(stored, 0), batch, PROFILE_SPEC,
                           out_dir or run_dir(spark, job))
     return profile_view(table.read_base()), count
 
@@ -142,7 +142,7 @@ def patch_profile_sample(spark: SparkSession, data_dir: str, n: int | None = Non
     chosen = lowest_n(ids.withColumn("__r", hash_rank(seed, "patch", F.col("_id"))), "__r", n, ["_id"]).select("_id")
     newest = latest_per_key(stored.join(chosen, "_id", "left_semi"), PROFILE_SPEC.identity)
     patch = drop_lineage(bump_version(set_columns(newest, {"_img": image})))
-    table = apply_changes(spark, with_order(stored, 0), with_order(patch, 1), PROFILE_SPEC,
+    table = apply_changes(spark, with_order(stored, 0), patch, PROFILE_SPEC,
                           out_dir or run_dir(spark, "patch_profile_sample"))
     return profile_view(table.read_base())
 

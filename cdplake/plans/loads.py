@@ -99,7 +99,7 @@ def _now_commit() -> str:
 
 def _loaded_with_lineage(spark, data_dir, name, spec, commit_time, out_dir, job):
     table = _load(spark, data_dir, name, spec, out_dir, job)
-    stored = spark.read.schema(table.stored_schema).parquet(table.base_path)
+    stored = spark.read.schema(table.base_schema).parquet(table.base_path)
     return with_lineage(stored, spec, commit_time or _now_commit())
 
 

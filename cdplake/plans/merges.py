@@ -117,12 +117,8 @@ def profile_snapshot(spark: SparkSession, data_dir: str, commit: int | None = No
 
 def stage_change_batches(table: KeyedTable, changes: DataFrame) -> list[tuple[str, int]]:
     """Write each (writer, commit) of a typed change set as its own pending batch."""
-    pairs = [(r[0], r[1]) for r in changes.select("writer", "commit_id").distinct().collect()]
-    for writer, commit in sorted(pairs, key=lambda p: (p[1], p[0] or "")):
-        part = changes.where(F.col("writer").eqNullSafe(F.lit(writer)) & (F.col("commit_id") == F.lit(commit)))
-        table.add_changes(with_order(part, "commit_id").select(table.stored_schema.fieldNames()),
-                          writer or "none", commit)
-    return pairs
+    named = changes.withColumns({"writer": F.coalesce("writer", F.lit("none")), "batch": F.col("commit_id")})
+    return table.add_batches(with_order(named, "commit_id"))
 
 
 def compact_event_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

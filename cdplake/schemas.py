@@ -60,6 +60,10 @@ MESSAGE = _fields([
     ("value", T.BinaryType()),
 ])
 
+# What is left of a long-running topic log, and how far a reader of it has come.
+RETAINED = T.StructType([T.StructField(f.name, L if f.name == "partition" else f.dataType, True) for f in MESSAGE.fields])
+POSITIONS = _fields([("topic", S), ("partition", L), ("next_offset", L), ("end_offset", L)])
+
 # A wide-column cell for a key-value store: every part is bytes.
 CELL = _fields([(n, T.BinaryType()) for n in ("row_key", "family", "qualifier", "value")])
 
@@ -117,6 +121,8 @@ INPUT_SCHEMAS = {
     "tag_changes": TAG_CHANGES,
     "identity_base": IDENTITY,
     "change_messages": MESSAGE,
+    "retained_messages": RETAINED,
+    "stream_positions": POSITIONS,
 }
 
 # Topics of the change log and the entity each one carries.

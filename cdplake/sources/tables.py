@@ -2,8 +2,9 @@
 
 A table is two datasets under one root:
 
-* ``base/``: the stored rows, laid out in ``column=value`` folders when the
-  table is partitioned;
+* ``base/``: the stored rows in ``column=value`` folders: those of the table's
+  partition columns, or buckets of the first key where it has none, so that a
+  small change rewrites few folders of either kind;
 * ``changes/writer=<w>/batch=<n>/``: pending change batches.  A batch folder is
   named by its writer and batch id, so a replayed batch overwrites itself and
   two writers never share a folder.
@@ -11,29 +12,38 @@ A table is two datasets under one root:
 Both datasets store the ordering columns ``_commit`` and ``_seq`` next to the
 data, so the winner of an identity is the same whether changes are read as
 pending or after they were compacted into the base.  Compaction (``compact``)
-stages the merged rows of the touched partitions, overwrites only those
-partitions and then marks the applied batches as retired; until the mark is
+stages the merged rows of the touched folders, overwrites only those
+folders and then marks the applied batches as retired; until the mark is
 written the batches are still read, which changes nothing because applying a
 change twice equals applying it once.
 
-A small marker under ``switches/`` makes the staged rows current before the
-overwrite starts.  Readers take the touched partitions from the stage until a
-second marker says that the base has them, so an overwrite that breaks off loses
-nothing; the next merge finishes it.
+A small marker under ``loaded/`` names the folder of the stored rows once their
+first load has ended.  What a load that broke off left behind is never read; the
+next load goes to a folder of its own.  A marker under ``switches/`` makes staged
+rows current before the overwrite starts.  Readers take the touched folders from
+the stage until a second marker says that the base has them, so an overwrite that
+breaks off loses nothing; the next merge finishes it.
 """
 
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdplake.functions.columns import all_blank, blank
-from cdplake.operators.merge import ORDER_COLUMNS, upsert, with_order
-from cdplake.operators.skew import key_in
+from cdplake.operators.merge import ORDER_COLUMNS, split_by_keys, upsert, with_order
+from cdplake.operators.skew import balanced_join, key_in
 from cdplake.schemas import TableSpec
+from cdplake.session import run_dir, scratch_root
+
+# Folder column of tables without partition columns, and how many rows a bucket should hold.
+BUCKET = "_bucket"
+BUCKET_ROWS = 1_000_000
+LEAST_BUCKETS = 16
 
 
 def fs_path(spark: SparkSession, path: str):
@@ -50,6 +60,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def folders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """Paths of the folders ``depth`` levels below ``path``."""
+    if not depth:
+        return [""]
+    return [f"{name}/{rest}".rstrip("/") for name in list_dirs(spark, path) if "=" in name for rest in folders(spark, f"{path}/{name}", depth - 1)]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = fs_path(spark, path)
     return fs.exists(p)
@@ -113,11 +130,22 @@ class KeyedTable:
         self.spec = spec
         self.root = root.rstrip("/")
         self._added: set[tuple[str, str]] = set()  # batches that this object wrote, which it may remove
+        self._layout: tuple[str, int] | None = None
 
     # ------------------------------------------------------------------ paths
+    def _loaded(self) -> tuple[str, int] | None:
+        """Folder of the stored rows and number of buckets, or None before the first load has ended."""
+        if self._layout is None:
+            fs, p = fs_path(self.spark, f"{self.root}/loaded")
+            marks = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+            if marks:
+                folder, buckets = marks[0].rsplit(".", 1)
+                self._layout = folder, int(buckets)
+        return self._layout
+
     @property
     def base_path(self) -> str:
-        return f"{self.root}/base"
+        return f"{self.root}/{(self._loaded() or ['base'])[0]}"
 
     @property
     def changes_path(self) -> str:
@@ -129,33 +157,57 @@ class KeyedTable:
 
     @property
     def is_new(self) -> bool:
-        """Whether nothing was ever loaded or merged into the table."""
-        return not exists(self.spark, self.base_path)
+        """Whether no load into the table has ended yet."""
+        return self._loaded() is None
+
+    @property
+    def folders_by(self) -> list[str]:
+        """The columns whose values name the folders of the stored rows."""
+        return list(self.spec.partition_by) or [BUCKET]
 
     @property
     def stored_schema(self) -> T.StructType:
         return self.spec.change_schema(*[(c, T.LongType()) for c in ORDER_COLUMNS])
 
-    # ------------------------------------------------------------------ writes
-    def _writer(self, df: DataFrame):
-        w = df.write.format("parquet")
-        if self.spec.partition_by:
-            w = w.partitionBy(*self.spec.partition_by)
-        return w
+    @property
+    def base_schema(self) -> T.StructType:
+        """The stored rows' columns, with that of the buckets if there are any."""
+        extra = [] if self.spec.partition_by else [(BUCKET, T.IntegerType())]
+        return self.spec.change_schema(*[(c, T.LongType()) for c in ORDER_COLUMNS], *extra)
 
+    # ------------------------------------------------------------------ writes
     def _prepare(self, df: DataFrame, commit=0, seq=0) -> DataFrame:
         if "_commit" not in df.columns:
             df = with_order(df, commit, seq)
-        df = key_guard(df, self.spec)
+        return key_guard(df, self.spec).select(self.stored_schema.fieldNames())
+
+    def _placed(self, df: DataFrame, buckets: int) -> DataFrame:
+        """``df`` with the columns that name its rows' folders."""
         if self.spec.partition_by:
-            # cluster rows by folder so each folder gets few files; the rebalance
-            # hint lets adaptive execution split an oversized folder over tasks
-            df = df.hint("rebalance", *self.spec.partition_by)
-        return df.select(self.stored_schema.fieldNames())
+            return df
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(self.spec.keys[0]), F.lit(buckets)).cast("int"))
+
+    def _writer(self, df: DataFrame):
+        # cluster rows by folder so each folder gets few files; the rebalance
+        # hint lets adaptive execution split an oversized folder over tasks
+        return df.hint("rebalance", *self.folders_by).write.format("parquet").partitionBy(*self.folders_by)
 
     def bulk_insert(self, df: DataFrame, commit: int = 0) -> None:
-        """Append rows with no key lookup; duplicates stay until an upsert touches them."""
-        self._writer(self._prepare(df, commit)).mode("append").save(self.base_path)
+        """Append rows with no key lookup; duplicates stay until an upsert touches them.
+
+        The first load fixes the number of buckets by the number of rows."""
+        if self.is_new:
+            buckets = 0 if self.spec.partition_by else max(LEAST_BUCKETS, -(-df.count() // BUCKET_ROWS))
+            folder = "base" if not exists(self.spark, f"{self.root}/base") else f"base-{uuid.uuid4().hex}"
+            self._writer(self._placed(self._prepare(df, commit), buckets)).save(f"{self.root}/{folder}")
+            _touch(self.spark, f"{self.root}/loaded/{folder}.{buckets}")
+        else:
+            self._writer(self._placed(self._prepare(df, commit), self._loaded()[1])).mode("append").save(self.base_path)
+
+    def next_commit(self) -> int:
+        """One more than the greatest commit of the stored rows and pending changes."""
+        rows = self.read_base(True).select("_commit").unionByName(self.read_changes().select("_commit"))
+        return (rows.agg(F.max("_commit")).first()[0] or 0) + 1
 
     def add_changes(self, df: DataFrame, writer: str, batch_id: int, commit=None, seq=0) -> str:
         """Write one change batch; writing the same writer and batch again replaces it."""
@@ -167,21 +219,30 @@ class KeyedTable:
             self._added.add((f"writer={writer}", f"batch={batch_id}"))
         return path
 
+    def add_batches(self, df: DataFrame) -> list[tuple[str, int]]:
+        """Write the change batches of ``df`` in one job; its columns ``writer`` and ``batch`` tell which row belongs to which."""
+        pairs = sorted(tuple(r) for r in df.select("writer", "batch").distinct().collect())
+        new = [(f"writer={w}", f"batch={b}") for w, b in pairs if not exists(self.spark, f"{self.changes_path}/writer={w}/batch={b}")]
+        named = key_guard(df, self.spec).select(*self.stored_schema.fieldNames(), "writer", "batch")
+        (named.hint("rebalance", "writer", "batch").write.partitionBy("writer", "batch")
+         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.changes_path))
+        for w, b in pairs:
+            _touch(self.spark, f"{self.changes_path}/writer={w}/batch={b}/_SUCCESS")
+        self._added.update(new)
+        return pairs
+
     # ------------------------------------------------------------------ reads
+    def _stored(self) -> DataFrame:
+        """Stored rows with the columns that name their folders."""
+        schema = self.base_schema
+        df = self.spark.createDataFrame([], schema) if self.is_new else self.spark.read.schema(schema).parquet(self.base_path)
+        for name in self._unfinished():
+            df = df.where(~key_in(self.folders_by, self._touched(name))).select(schema.fieldNames()).unionByName(self._staged(name))
+        return df.select(schema.fieldNames())
+
     def read_base(self, with_order_columns: bool = False) -> DataFrame:
         """Stored rows only (a read-optimized view that ignores pending changes)."""
-        schema, pb = self.stored_schema, list(self.spec.partition_by)
-        current = [self._staged(name) for name in self._unfinished()]
-        if self.is_new or (current and not pb):
-            df = self.spark.createDataFrame([], schema)
-        else:
-            df = self.spark.read.schema(schema).parquet(self.base_path)
-        for staged in current:
-            if pb:
-                df = df.where(~key_in(pb, [tuple(r) for r in staged.select(*pb).distinct().collect()]))
-            df = df.select(schema.fieldNames()).unionByName(staged.select(schema.fieldNames()))
-        cols = schema.fieldNames() if with_order_columns else self.spec.columns
-        return df.select(cols)
+        return self._stored().select(self.stored_schema.fieldNames() if with_order_columns else self.spec.columns)
 
     def _written(self, writer: str, batch: str) -> int:
         """When a batch was completed (milliseconds); a batch written again has a new time."""
@@ -222,25 +283,37 @@ class KeyedTable:
 
     # ------------------------------------------------------------------ compaction
     def _stage_merge(self, changes: DataFrame) -> str | None:
-        """Merge ``changes`` into the stored rows of the partitions they touch and
+        """Merge ``changes`` into the stored rows of the folders they touch and
         stage the result; returns the stage's name, or None when there is nothing to merge."""
-        for name in self._unfinished():
-            self._copy_to_base(name)
-        pb = list(self.spec.partition_by)
-        base = self.read_base(True)
-        if pb:
-            touched = [tuple(r) for r in changes.select(*pb).distinct().collect()]
-            if not touched:
-                return None
-            base = base.where(key_in(pb, touched))
-        merged = upsert(base, changes.select(self.stored_schema.fieldNames()), self.spec.identity,
-                        self.spec.order_by)
+        self._finish()
+        if self.is_new:
+            self.bulk_insert(self.spark.createDataFrame([], self.stored_schema))
+        placed = self._placed(changes, self._loaded()[1])
+        touched = [tuple(r) for r in placed.select(*self.folders_by).distinct().collect()]
+        if not touched:
+            return None
+        base = self._stored().where(key_in(self.folders_by, touched)).select(self.stored_schema.fieldNames())
+        merged = upsert(base, changes.select(base.columns), self.spec.identity, self.spec.order_by)
+        return self._stage(merged, touched)
+
+    def _stage(self, rows: DataFrame, touched: list[tuple]) -> str:
+        """Write the new rows of the folders ``touched`` to a stage of their own."""
         name = uuid.uuid4().hex
-        stage(self._prepare(merged), f"{self.root}/staging/{name}", self.stored_schema)
+        self._placed(rows, self._loaded()[1]).write.parquet(f"{self.root}/staging/{name}/rows")
+        folders = T.StructType([self.base_schema[c] for c in self.folders_by])
+        self.spark.createDataFrame(touched, folders).coalesce(1).write.parquet(f"{self.root}/staging/{name}/folders")
         return name
 
     def _staged(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.stored_schema).parquet(f"{self.root}/staging/{name}")
+        return self.spark.read.schema(self.base_schema).parquet(f"{self.root}/staging/{name}/rows")
+
+    def _touched(self, name: str) -> list[tuple]:
+        return [tuple(r) for r in self.spark.read.parquet(f"{self.root}/staging/{name}/folders").select(*self.folders_by).collect()]
+
+    def _finish(self) -> None:
+        """Bring stages of merges that broke off into the base."""
+        for name in self._unfinished():
+            self._copy_to_base(name)
 
     def _unfinished(self) -> list[str]:
         """Stages that are current but not yet (wholly) in the base."""
@@ -249,18 +322,23 @@ class KeyedTable:
         return sorted(m.removesuffix(".ready") for m in marks if m.endswith(".ready") and m.replace(".ready", ".done") not in marks)
 
     def _overwrite(self, name: str) -> None:
-        """Replace the stored rows of the staged partitions (all rows when unpartitioned),
-        then remove the stage, which this run made."""
+        """Replace the stored rows of the staged folders, then remove the stage, which this run made."""
         _touch(self.spark, f"{self.root}/switches/{name}.ready")
         self._copy_to_base(name)
         for used in (f"staging/{name}", f"switches/{name}.ready", f"switches/{name}.done"):
             _remove(self.spark, f"{self.root}/{used}")
 
     def _copy_to_base(self, name: str) -> None:
-        writer = self._writer(self._staged(name))
-        if self.spec.partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.base_path)
+        staged = self._staged(name)
+        self._writer(staged).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.base_path)
+        # a folder that keeps no row is not part of that write
+        filled = {tuple(r) for r in staged.select(*self.folders_by).distinct().collect()}
+        empty = ["/".join(f"{c}={v}" for c, v in zip(self.folders_by, values)) for values in self._touched(name) if values not in filled]
+        if empty:
+            none = self.spark.createDataFrame([], self.base_schema).drop(*self.folders_by).coalesce(1)
+            for folder in folders(self.spark, self.base_path, len(self.folders_by)):
+                if unquote(folder) in empty:
+                    none.write.mode("overwrite").parquet(f"{self.base_path}/{folder}")
         _touch(self.spark, f"{self.root}/switches/{name}.done")
 
     def compact(self, stop_after: str | None = None) -> list[tuple[str, str]]:
@@ -290,30 +368,59 @@ class KeyedTable:
 
     # ------------------------------------------------------------------ upsert in one step
     def merge_into_base(self, changes: DataFrame, commit=None) -> None:
-        """Upsert ``changes`` straight into the base, rewriting only touched partitions.
+        """Upsert ``changes`` straight into the base, rewriting only the folders they touch.
 
-        The merged rows are staged first because Spark cannot overwrite a
-        dataset it is reading in the same job.  A change with an entirely blank
-        key (or blank partition) fails the job.
+        Changes without a commit of their own get ``commit``, by default the table's
+        next one, so that a later merge wins over an earlier one of equal version.
+        They are written once before the merge, which reads them several times.  A
+        change with an entirely blank key (or blank partition) fails the job.
         """
         if "_commit" not in changes.columns:
-            changes = with_order(changes, commit if commit is not None else 1)
-        staged = self._stage_merge(key_guard(changes, self.spec, "change"))
+            changes = with_order(changes, self.next_commit() if commit is None else commit)
+        guarded = key_guard(changes, self.spec, "change").select(self.stored_schema.fieldNames())
+        staged = self._stage_merge(stage(guarded, run_dir(self.spark, f"{self.spec.name}-changes"), self.stored_schema))
         if staged is not None:
             self._overwrite(staged)
 
+    def replace_folder(self, values: tuple, rows: DataFrame) -> None:
+        """Let ``rows`` be all stored rows of one folder, which may be new; no other folder is touched."""
+        self._finish()
+        self._overwrite(self._stage(self._prepare(rows, self.next_commit()), [values]))
+
+    # ------------------------------------------------------------------ removal
+    def remove(self, keys: DataFrame, column: str) -> list[tuple]:
+        """Remove the stored rows whose ``column`` is among ``keys`` (one column of distinct values).
+
+        Only folders that lose a row are rewritten.  Returns for each folder its
+        values, the number of rows removed and the number kept.  ``keys`` must not be
+        read from this table while its rows change.
+        """
+        self._finish()
+        key = keys.select(F.col(keys.columns[0]).alias("__key"), F.lit(True).alias("__gone"))
+        # rows are counted per folder and value first, so a value with many rows joins as one
+        held = self._stored().groupBy(*self.folders_by, column).agg(F.count(F.lit(1)).alias("__n"))
+        gone = F.coalesce(F.sum(F.when(F.col("__gone"), F.col("__n"))), F.lit(0))
+        counts = [tuple(r) for r in balanced_join(held, key, [column], ["__key"], "left", hot=[])
+                  .groupBy(*self.folders_by).agg(gone, F.sum("__n") - gone).collect()]
+        touched = [r[:-2] for r in counts if r[-2]]
+        if touched:
+            rows = self._stored().where(key_in(self.folders_by, touched)).select(self.stored_schema.fieldNames())
+            self._overwrite(self._stage(split_by_keys(rows, key.select(F.col("__key").alias(column)), [column])[1], touched))
+        return counts
+
     # ------------------------------------------------------------------ catalog
     def register(self, database: str = "cdp") -> str:
-        """Create a catalog table over the base folder and discover its partitions."""
-        spark = self.spark
-        from cdplake.session import scratch_root
+        """Create a catalog table over the base folder, if it has none yet, and discover its folders."""
+        spark, columns = self.spark, self.spec.schema.fields + ([] if self.spec.partition_by else [self.base_schema[BUCKET]])
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{scratch_root(spark)}/warehouse/{database}.db'")
         name = f"`{database}`.`{self.spec.name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spec.schema.fields)
-        parts = f" PARTITIONED BY ({', '.join(self.spec.partition_by)})" if self.spec.partition_by else ""
-        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{parts} LOCATION '{self.base_path}'")
-        if self.spec.partition_by:
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        if spark.catalog.tableExists(name):
+            about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+            fs, path = fs_path(spark, self.base_path)
+            if fs_path(spark, about.get("Location", "/"))[1].toUri().getPath() != fs.makeQualified(path).toUri().getPath():
+                spark.sql(f"DROP TABLE {name}")
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet PARTITIONED BY ({', '.join(self.folders_by)}) LOCATION '{self.base_path}'")
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(name)
         return f"{database}.{self.spec.name}"
-

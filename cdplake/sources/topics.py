@@ -22,6 +22,8 @@ CORRUPT = "__corrupt"
 REASONS = ("null", "encoding", "syntax", "type", "key")
 # Topic partitions a published feed is spread over by message key.
 DEFAULT_PARTITIONS = 6
+# Messages in one file of a published feed; a stream takes ten files at a time.
+MAX_PER_FILE = 10_000
 
 
 def message_text(value: str | Column = "value") -> Column:
@@ -151,8 +153,8 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------------------- publishing
 def publish(spark: SparkSession, messages: DataFrame, topic_dir: str, topic: str,
-            partitions: int = DEFAULT_PARTITIONS, max_per_file: int | None = None) -> None:
-    """Append ``messages`` (``key``, ``value`` text) to a directory topic.
+            partitions: int = DEFAULT_PARTITIONS, max_per_file: int = MAX_PER_FILE) -> None:
+    """Append ``messages`` (``key``, ``value`` text) to a directory topic, in files of at most ``max_per_file``.
 
     A message goes to topic partition ``hash(key) mod partitions`` (all versions
     of one key share a partition; unkeyed messages spread by value).  Offsets
@@ -172,10 +174,7 @@ def publish(spark: SparkSession, messages: DataFrame, topic_dir: str, topic: str
         F.current_timestamp().alias("timestamp"),
         F.encode(F.col("key"), "UTF-8").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"))
-    w = out.write.mode("append")
-    if max_per_file:
-        w = w.option("maxRecordsPerFile", max_per_file)
-    w.parquet(topic_dir)
+    out.write.mode("append").option("maxRecordsPerFile", max_per_file).parquet(topic_dir)
 
 
 def publish_kafka(messages: DataFrame, kafka_options: dict, topic: str) -> None:
@@ -189,5 +188,6 @@ def mirror_log(messages: DataFrame, topic_dir: str, max_per_file: int) -> None:
     partitions and offsets, in files of at most ``max_per_file`` records (so a
     stream that takes n files per trigger takes at most n * max_per_file)."""
     (messages.select(MESSAGE.fieldNames()).repartitionByRange("topic", "partition", "offset")
+     .sortWithinPartitions("topic", "partition", "offset")
      .write.mode("append").option("maxRecordsPerFile", max_per_file).parquet(topic_dir))
 

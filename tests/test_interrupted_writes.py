@@ -5,14 +5,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cdplake.operators.merge import with_order
+from cdplake.operators.merge import upsert, with_order
 from cdplake.operators.sample import sample_exact
 from cdplake.plans import merges as M
-from cdplake.schemas import EVENT_SPEC, IDENTITY_SPEC
+from cdplake.schemas import EVENT_SPEC, IDENTITY_SPEC, PROFILE_SPEC
 from cdplake.sources import topics as TP
 from cdplake.sources.inputs import read_input
 from cdplake.sources.results import save_result
-from cdplake.sources.tables import KeyedTable, fs_path, list_dirs
+from cdplake.sources.tables import KeyedTable, fs_path, list_dirs, list_files
 
 
 def rows(df):
@@ -28,12 +28,9 @@ def test_overwrite_that_breaks_off_loses_nothing(spark, sf0001, tmp_path, monkey
 
     def breaks_off(self, stage):
         # what Spark has done by then: old files are gone, new ones not yet in place
-        folders = [f"{self.base_path}/{d}" for d in list_dirs(spark, self.base_path)] if spec.partition_by else [self.base_path]
-        months = {f"{spec.partition_by[0]}={r[0]}" for r in self._staged(stage).select(*spec.partition_by).distinct().collect()} if spec.partition_by else set()
-        for folder in folders:
-            if not months or folder.rsplit("/", 1)[1] in months:
-                fs, path = fs_path(spark, folder)
-                fs.delete(path, True)
+        for values in self._touched(stage):
+            fs, path = fs_path(spark, "/".join([self.base_path, *(f"{c}={v}" for c, v in zip(self.folders_by, values))]))
+            assert fs.delete(path, True)
         raise OSError("disk full")
 
     with monkeypatch.context() as m:
@@ -46,6 +43,56 @@ def test_overwrite_that_breaks_off_loses_nothing(spark, sf0001, tmp_path, monkey
     assert rows(table.read_base()) == whole and table._unfinished() == []
 
 
+@pytest.mark.parametrize("spec, name", [(EVENT_SPEC, "event_base"), (IDENTITY_SPEC, "identity_base")])
+def test_first_load_that_breaks_off_is_done_again(spark, sf0001, tmp_path, monkeypatch, spec, name):
+    from cdplake.sources import tables
+    stored = read_input(spark, sf0001, name)
+    with monkeypatch.context() as m:
+        m.setattr(tables, "_touch", lambda *_: (_ for _ in ()).throw(OSError("killed")))
+        with pytest.raises(OSError):
+            KeyedTable(spark, spec, str(tmp_path)).bulk_insert(stored.limit(7))
+    assert KeyedTable(spark, spec, str(tmp_path)).read_base().count() == 0
+    change = with_order(stored.limit(3), 1)
+    table = M.apply_changes(spark, with_order(stored, 0), change, spec, str(tmp_path))
+    assert rows(table.read_base()) == rows(upsert(with_order(stored, 0), change, spec.identity).select(spec.columns))
+
+
+def test_later_merge_of_equal_version_wins(spark, sf0001, tmp_path):
+    one = read_input(spark, sf0001, "identity_base").where("_type is not null").limit(1)
+    table = KeyedTable(spark, IDENTITY_SPEC, str(tmp_path))
+    table.bulk_insert(one)
+    for value in ("b", "a", "c", "b"):
+        table.merge_into_base(one.withColumn("_value", F.lit(value)))
+        assert [r["_value"] for r in table.read_base().collect()] == [value]
+
+
+def test_small_change_leaves_other_buckets_alone(spark, sf001, tmp_path):
+    stored = read_input(spark, sf001, "profile_base")
+    table = KeyedTable(spark, PROFILE_SPEC, str(tmp_path))
+    table.bulk_insert(stored)
+    before = list_files(spark, table.base_path)
+    table.merge_into_base(stored.limit(2).withColumn("_img", F.lit("new")))
+    after = list_files(spark, table.base_path)
+    assert len({f.rsplit("/", 1)[0] for f in before}) >= 16
+    assert 1 <= len({f.rsplit("/", 1)[0] for f in set(before) - set(after)}) <= 2
+    assert all(after[f] == before[f] for f in set(before) & set(after))
+
+
+def test_removed_rows_leave_other_folders_alone(spark, sf0001, tmp_path):
+    stored = read_input(spark, sf0001, "event_base")
+    table = KeyedTable(spark, EVENT_SPEC, str(tmp_path))
+    table.bulk_insert(stored)
+    month = stored.agg(F.min("partition")).first()[0]
+    gone = stored.where(F.col("partition") == month).select("_external_id").distinct()
+    kept = [r for r in rows(stored.join(gone, "_external_id", "left_anti").select(stored.columns))]
+    before = list_files(spark, table.base_path)
+    counts = {c[0]: c[1:] for c in table.remove(gone, "_external_id")}
+    assert rows(table.read_base()) == kept and counts[month][1] == 0 < counts[month][0]
+    after = list_files(spark, table.base_path)
+    assert {f for f in before if counts[f.split("partition=")[1][:7]][0] == 0} == set(before) & set(after)
+    assert all(removed == 0 for _, removed, _ in table.remove(gone, "_external_id"))
+
+
 def test_rewritten_batch_counts_again_after_compaction(spark, sf0001, tmp_path):
     table = KeyedTable(spark, IDENTITY_SPEC, str(tmp_path))
     one = read_input(spark, sf0001, "identity_base").limit(1)
