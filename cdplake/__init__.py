@@ -17,10 +17,13 @@ JOBS = {
               "keyed_profile_messages", "json_round_trip", "decode_event_messages", "quarantine_bad_messages",
               "upsert_identities"],
     "streams": ["ingest_profiles", "ingest_events", "ingest_identities", "ingest_tags", "ingest_restart",
-                "stream_batch_metrics", "stream_equals_batch", "feed_then_ingest_profiles", "ingest_all_topics"],
+                "stream_batch_metrics", "stream_equals_batch", "feed_then_ingest_profiles", "ingest_all_topics",
+                "continue_event_ingestion"],
     "generation": ["generate_profiles", "generate_events", "generate_identities", "generate_tags",
                    "refresh_profiles", "sparse_profile_update", "add_profiles", "patch_profile_sample",
                    "sample_profiles"],
+    "profiles": ["profile_overview", "campaign_contacts", "purge_inactive_profiles"],
+    "sales": ["daily_sales_report", "build_order_trait", "event_sessions"],
     "exports": ["export_trait_cells", "export_tag_value_cells", "audience_cells_export"],
 }
 
