@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdplake.llm.common import settle, table
+from cdplake.session import run_dir
+from cdplake.sources.tables import stage
 
 HEAD = 2000  # longest vectors, which give each query its first bound, and from which the rotation is fitted
 QUERIES = 4000  # queries that one pass over the vectors answers
 BATCH = 2048
+ROUNDING = 1e-9  # more than doubles can be off, as a share of the product of two lengths
 
 
 def whole_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
@@ -38,9 +41,12 @@ def matrix(column: Iterable, width: int) -> np.ndarray:
     return out
 
 
-def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k highest scores, ties to the smaller id."""
-    return np.lexsort((ids, -scores))[:k]
+def products(v: np.ndarray, q: np.ndarray, largest: float) -> list[int]:
+    """Inner products as integers; ``largest`` bounds their magnitude."""
+    if largest < 2.0**52:
+        return (v @ q).astype(np.int64).tolist()
+    whole = [int(x) for x in q]  # beyond that, doubles would round
+    return [sum(int(x) * y for x, y in zip(row, whole, strict=True)) for row in v]
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, queries_per_pass: int = QUERIES) -> DataFrame:
@@ -48,49 +54,59 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, queries_pe
 
     Both inputs hold ``vec_id``, ``v`` and ``norm``.  A query is never its own
     answer; ties go to the smaller id, and with fewer vectors all are returned.
-    Scores are exact while they stay below 2**53.  A shorter vector counts as
-    filled up with zeros.  Rows that repeat an id count as one vector.
+    Scores are exact; one beyond 64 bits is given as the nearest number that fits.  A
+    shorter vector counts as filled up with zeros.  Rows that repeat an id count as one
+    vector.  Each pass writes its answers before the next begins, so the driver
+    holds ``queries_per_pass`` queries at a time.
     """
+    spark = vectors.sparkSession
     width = max(1, vectors.agg(F.max(F.size("v"))).first()[0] or 0)
     head = vectors.orderBy(F.desc("norm"), "vec_id").limit(HEAD).toPandas().drop_duplicates("vec_id")
     long, long_ids = matrix(head["v"], width), head["vec_id"].to_numpy()
     turn = np.linalg.svd(long, full_matrices=True)[2].T if len(long) else np.eye(width)
     first = max(1, width // 4)
-    passes = -(-queries.count() // queries_per_pass)
+    passes = max(1, -(-queries.count() // queries_per_pass))
     parts = []
-    for part in range(max(passes, 1)):
-        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(passes, 1))) == part).dropDuplicates(["vec_id"]).toPandas()
+    for part in range(passes):
+        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == part).dropDuplicates(["vec_id"]).toPandas()
         q, q_ids = matrix(asked["v"], width), asked["vec_id"].to_numpy()
         scores = q @ long.T
         scores[q_ids[:, None] == long_ids[None, :]] = -np.inf
         floor = np.sort(scores, axis=1)[:, -k] if len(long) > k else np.full(len(q), -np.inf)
-        shared = vectors.sparkSession.sparkContext.broadcast((q, q_ids, floor, turn))  # at most queries_per_pass vectors
+        floor -= ROUNDING * np.linalg.norm(q, axis=1) * np.linalg.norm(long, axis=1).max(initial=0.0)
+        shared = spark.sparkContext.broadcast((q, q_ids, floor, turn))  # at most queries_per_pass vectors
 
         def scan(batches: Iterable[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             q, q_ids, floor, turn = shared.value
-            floor, turned = floor.copy(), q @ turn
+            floor, turned, size = floor.copy(), q @ turn, np.linalg.norm(q, axis=1)
             rest = np.linalg.norm(turned[:, first:], axis=1)
             found: list[list[tuple]] = [[] for _ in q]
             for batch in batches:
                 for at in range(0, len(batch), BATCH):
-                    ids = batch["vec_id"].to_numpy()[at:at + BATCH]
-                    v = matrix(batch["v"].iloc[at:at + BATCH], width)
+                    some = batch.iloc[at:at + BATCH]
+                    norms = some["norm"].to_numpy()
+                    margin = np.outer(size, ROUNDING * norms)
+                    open_ = size * norms.max() * (1 + ROUNDING) >= floor  # a product never exceeds that of the lengths
+                    if not open_.any():
+                        continue  # nor do those of the vectors that follow, which are shorter
+                    ids, v = some["vec_id"].to_numpy(), matrix(some["v"], width)
                     t = v @ turn
-                    bound = turned[:, :first] @ t[:, :first].T + np.outer(rest, np.linalg.norm(t[:, first:], axis=1))
-                    near = bound * (1 + 1e-9) + 1e-3 >= floor[:, None]
-                    near &= q_ids[:, None] != ids[None, :]
+                    bound = turned[:, :first] @ t[:, :first].T + np.outer(rest, np.linalg.norm(t[:, first:], axis=1)) + margin
+                    near = (bound >= floor[:, None]) & open_[:, None] & (q_ids[:, None] != ids[None, :])
                     for i in np.flatnonzero(near.any(axis=1)):
-                        some = np.flatnonzero(near[i])
-                        scores = v[some] @ q[i]
-                        keep = scores >= floor[i]
-                        both = list({*found[i], *zip(scores[keep].tolist(), ids[some][keep].tolist(), strict=True)})
+                        own = np.flatnonzero(near[i])
+                        scores = products(v[own], q[i], size[i] * norms[own].max())
+                        both = {*found[i], *((s, vec) for s, vec in zip(scores, ids[own].tolist(), strict=True) if s >= floor[i])}
                         found[i] = sorted(both, key=lambda x: (-x[0], x[1]))[:k]
                         if len(found[i]) == k:
-                            floor[i] = max(floor[i], found[i][-1][0])
-            rows = [(q_ids[i], vec, int(score)) for i, own in enumerate(found) for score, vec in own]
+                            least = float(found[i][-1][0])
+                            floor[i] = max(floor[i], least - ROUNDING * abs(least))
+            rows = [(q_ids[i], vec, min(max(score, -(1 << 63)), (1 << 63) - 1)) for i, own in enumerate(found) for score, vec in own]
             yield pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
-        parts.append(vectors.select("vec_id", "v").mapInPandas(scan, "query_id long, vec_id long, score long"))
+        answers = vectors.select("vec_id", "v", "norm").mapInPandas(scan, "query_id long, vec_id long, score long")
+        parts.append(stage(answers, run_dir(spark, "products")))
+        shared.destroy()
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)

@@ -7,6 +7,8 @@ credential stays with one owner, in few places.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ KINDS = {
 }
 BASE = ["assign", "access", "hex"]
 ORDER = [*KINDS, "live"]
+TOGETHER = 256  # matches that are listed together
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def matches(text: Column, kind: str) -> Column:
@@ -30,19 +38,26 @@ def matches(text: Column, kind: str) -> Column:
     pattern, group, least = KINDS[kind]
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     spans = "array<struct<kind:string,start:int,end:int,value:bigint>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("spans"))
+    none = F.array().cast(spans)
 
     def add(state: Column, pair: Column) -> Column:
         at = state["at"] + F.char_length(pair["gap"])
         end = at + F.char_length(pair["match"])
         secret = F.regexp_extract(pair["match"], pattern, group) if group else pair["match"]
         span = F.struct(F.lit(kind).alias("kind"), at.alias("start"), end.alias("end"), F.xxhash64(secret).alias("value"))
-        kept = F.when(F.char_length(secret) >= least, F.array(span)).otherwise(F.array().cast(spans))
+        kept = F.when(F.char_length(secret) >= least, F.array(span)).otherwise(none)
         return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda state: state["spans"])).otherwise(
-        F.array().cast(spans))
+    # adding to a list copies it, so long lists are made of short ones
+    first = F.array(F.struct(F.lit(0).alias("at"), none.alias("spans")))
+
+    def listed(both: Column) -> Column:
+        pairs = F.zip_with(F.slice(both["gaps"], 1, F.size(both["found"])), both["found"], lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+        blocks = once(pairs, lambda all_: F.transform(F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(TOGETHER)), lambda at: F.slice(all_, at, TOGETHER)))
+        return F.flatten(F.transform(F.aggregate(blocks, first, lambda done, block: F.concat(done, F.array(
+            F.aggregate(block, F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("spans")), add)))), lambda block: block["spans"]))
+
+    return F.when(text.rlike(pattern), once(F.struct(found.alias("found"), gaps.alias("gaps")), listed)).otherwise(none)
 
 
 def ownership(candidates: DataFrame) -> DataFrame:

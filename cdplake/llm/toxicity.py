@@ -38,28 +38,52 @@ class Chain:
         return out
 
 
+def logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
 def chance(x: np.ndarray, w: np.ndarray) -> np.ndarray:
-    return (1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))).astype(np.float32)
+    return logistic(x @ w[:-1] + w[-1]).astype(np.float32)
+
+
+class Rows:
+    """Which features each row has, as (row, feature) pairs, and dense columns after them."""
+
+    def __init__(self, row: np.ndarray, feature: np.ndarray, features: int, dense: np.ndarray):
+        self.row, self.feature, self.features, self.dense = row, feature, features, dense
+
+    def times(self, w: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, w[self.feature], len(self.dense)) + self.dense @ w[self.features:]
+
+    def back(self, error: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(self.feature, error[self.row], self.features), error @ self.dense)
+
+    def where(self, kept: np.ndarray) -> Rows:
+        own = kept[self.row]
+        return Rows((np.cumsum(kept) - 1)[self.row[own]], self.feature[own], self.features, self.dense[kept])
+
+    def plus(self, column: np.ndarray) -> Rows:
+        return Rows(self.row, self.feature, self.features, np.column_stack([self.dense, column]))
 
 
-def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-5, steps: int = 500) -> np.ndarray:
+def fit(x: Rows, y: np.ndarray, penalty: float = 1e-5, steps: int = 800) -> np.ndarray:
     """Weights of a logistic regression, by accelerated gradient descent."""
     rate = np.clip(y.mean() if len(y) else 0.0, 1e-4, 1 - 1e-4)
-    w = np.zeros(x.shape[1] + 1, np.float32)
+    w = np.zeros(x.features + x.dense.shape[1] + 1)
     w[-1] = np.log(rate / (1 - rate))
     if not len(y):
-        return w
-    v, last = np.ones(x.shape[1], np.float32), w.copy()
+        return w.astype(np.float32)
+    v, last = np.ones(len(w) - 1), w.copy()
     for _ in range(8):  # the largest curvature bounds the step
-        v = x.T @ (x @ v)
+        v = x.back(x.times(v))
         v /= max(np.linalg.norm(v), 1e-9)
-    step = 4 / (np.linalg.norm(x @ v) ** 2 / len(y) + 2)
+    step = 4 / (np.linalg.norm(x.times(v)) ** 2 / len(y) + 2)
     for i in range(steps):
         ahead = w + i / (i + 3) * (w - last)
-        error = chance(x, ahead) - y
-        slope = np.append(x.T @ error / len(y) + penalty * ahead[:-1], error.mean())
-        last, w = w, (ahead - step * slope).astype(np.float32)
-    return w
+        error = logistic(x.times(ahead[:-1]) + ahead[-1]) - y
+        slope = np.append(x.back(error) / len(y) + penalty * ahead[:-1], error.mean())
+        last, w = w, ahead - step * slope
+    return w.astype(np.float32)
 
 
 def present(features: np.ndarray, hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -81,7 +105,7 @@ def word_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CHAIN, most_rows: int = 10_000,
-          features: int = 250, folds: int = 3) -> Chain:
+          features: int = 300, folds: int = 3) -> Chain:
     """Fit the chain on at most ``most_rows`` labelled documents, picked by a hash of their ids.
 
     For each category the ``features`` word hashes that differ most between its two
@@ -103,14 +127,16 @@ def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CHAI
         surprise = np.abs(own - expected) / np.sqrt(expected + 1)
         best = np.argsort(-surprise, kind="stable")[:features]
         chosen = np.union1d(chosen, best[surprise[best] > 0])
-    x = present(chosen, words, np.append(0, np.cumsum(sizes)))
+    known = np.isin(words, chosen)
+    x = Rows(owner[known], np.searchsorted(chosen, words[known]), len(chosen), np.zeros((n, 0)))
     fold, weights = np.arange(n) % folds, []
     for c in categories:
         weights.append(fit(x, y[c]))
-        unseen = np.zeros(n, np.float32)
+        unseen = np.zeros(n)
         for k in range(folds):
-            unseen[fold == k] = chance(x[fold == k], fit(x[fold != k], y[c][fold != k]))
-        x = np.column_stack([x, unseen])
+            w = fit(x.where(fold != k), y[c][fold != k]).astype(float)
+            unseen[fold == k] = logistic(x.where(fold == k).times(w[:-1]) + w[-1])
+        x = x.plus(unseen)
     return Chain(tuple(categories), chosen, weights)
 
 
@@ -118,9 +144,10 @@ def toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     """``docs`` with one column ``p_<category>`` for each category of the chain.
 
     Every row is scored on its whole text; a null or empty text has no words and
-    gets the chain's base rates.
+    gets the chain's base rates.  Columns of ``docs`` with the new names are replaced.
     """
     names = [f"p_{c}" for c in chain.categories]
+    docs = docs.drop(*names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in blocks(batches):
