@@ -72,17 +72,19 @@ def drop_repeated_passages(docs: DataFrame, least_chars: int = 150) -> DataFrame
     Earlier means a smaller id, or further up in the same document; the first copy
     stays.  Shorter repeats than ``least_chars`` stay too.  Rows that repeat both
     id and text count as one document and are cut alike; a null text stays null.
+    Columns of ``docs`` with the new names are replaced.
     """
     span = "array<struct<start:int,end:int>>"
-    runs = repeated_passages(docs, least_chars).select(F.col("doc").alias("_doc"), F.col("runs").cast(span).alias("_runs"))
-    keyed = docs.withColumn("_doc", document_key()).join(runs, "_doc", "left")
-    cut = F.coalesce("_runs", F.array().cast(span))
+    runs = repeated_passages(docs, least_chars).select("doc", F.col("runs").cast(span).alias("runs"))
+    keyed = docs.select(document_key().alias("doc"), F.struct(*docs.columns).alias("row")).join(runs, "doc", "left")
+    text, cut = F.col("row.text"), F.coalesce("runs", F.array().cast(span))
     starts = F.concat(F.array(F.lit(0)), F.transform(cut, lambda run: run["end"]))
-    stops = F.concat(F.transform(cut, lambda run: run["start"]), F.array(F.char_length("text")))
-    pieces = F.zip_with(starts, stops, lambda a, b: F.substring(F.col("text"), a + 1, b - a))
-    text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
+    stops = F.concat(F.transform(cut, lambda run: run["start"]), F.array(F.char_length(text)))
+    pieces = F.zip_with(starts, stops, lambda a, b: F.substring(text, a + 1, b - a))
+    left = F.when(F.col("runs").isNull(), text).otherwise(F.array_join(pieces, ""))
     gone = F.aggregate(cut, F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
-    return keyed.select(*[docs[c] if c != "text" else text.alias("text") for c in docs.columns], gone.alias("removed_chars"), cut.alias("removed"))
+    return keyed.select(F.struct(*[F.col("row")[c].alias(c) if c != "text" else left.alias("text") for c in docs.columns if c not in ("removed_chars", "removed")],
+                        gone.alias("removed_chars"), cut.alias("removed")).alias("out")).select("out.*")
 
 
 def passage_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:

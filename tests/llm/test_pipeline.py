@@ -31,6 +31,22 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     assert left["benchmark decontamination"] == left["near duplicates"] - {82} == left["packing"]
 
 
+def test_near_copy_leaves_no_scrap(spark, tmp_path):
+    original = [prose(900 + i, 40).replace("\n", " ") for i in range(16)]
+    line, words = [*original], [*original]
+    line[7] = "one edited line only"
+    for i in range(0, 16, 2):  # one word in every other line
+        words[i] = "other " + words[i].split(" ", 1)[1]
+    quoting = [prose(950 + i, 40).replace("\n", " ") for i in range(9)] + original[:6]
+    rows = ["\n".join(t) for t in (original, line, words, quoting)]
+    write(spark, tmp_path, documents(spark, rows), [], [])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    cut = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    cut.write.parquet(f"{tmp_path}/cut")
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/cut"), str(tmp_path))
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {0: rows[0], 3: "\n".join(quoting[:9])}
+
+
 def test_null_and_repeated_ids_are_treated_like_others(spark, tmp_path):
     item, a, b, c, d = prose(500, 30), prose(1, 150), prose(2, 150), prose(3, 150), prose(4, 150)
     near = " ".join("other" if i == 70 else w for i, w in enumerate(a.split(" ")))
