@@ -75,6 +75,18 @@ def joined_runs(later: DataFrame) -> DataFrame:
             .groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
 
 
+def likely_copies(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``doc, source`` where half of a document's lines repeat one earlier document of about its length."""
+    counts = repeated.where("doc <> source").groupBy("doc", "source").count()
+    main = counts.groupBy("doc").agg(F.max(F.struct("count", "source"))["source"].alias("source"))
+    shared = joined_runs(repeated.join(main, ["doc", "source"])).select(
+        "doc", F.aggregate("runs", F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1).alias("shared"))
+    sizes = docs.select(document_key().alias("doc"), F.size(F.split("text", "\n")).alias("lines")).distinct()
+    pairs = (main.join(shared, "doc").join(sizes, "doc")
+             .join(sizes.select(F.col("doc").alias("source"), F.col("lines").alias("source_lines")), "source"))
+    return pairs.where("2 * shared >= lines and 4 * least(lines, source_lines) >= 3 * greatest(lines, source_lines)").select("doc", "source")
+
+
 def drop_repeated_lines(docs: DataFrame, least_words: int = 25, repeated: DataFrame | None = None) -> DataFrame:
     """``docs`` without the lines that repeat an earlier run, plus ``removed_lines``.
 

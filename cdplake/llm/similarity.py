@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from cdplake.llm.arrays import VISIBLE, blocks, mix, powers, word_hashes
 from cdplake.llm.common import document_key, settle, table
 from cdplake.llm.components import components
-from cdplake.operators.merge import split_by_keys
 
 WORDS = 5
 PERCENT = 75  # least share that two sets have in common, of all that either holds
@@ -310,21 +309,6 @@ def text_groups(docs: DataFrame) -> DataFrame:
     return sets.join(linked, "node", "left").select("doc_id", "text", "n", F.coalesce("root", "node").alias("root"))
 
 
-def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` whose two texts link; ``a`` and ``b`` are hashes of document keys."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, other = ([s for _, data, ends in blocks([batch], c) for s in shingle_sets(data, ends)] for c in ("own", "other"))
-            common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(own, other, strict=True)]
-            linked = [c > 0 and 100 * c >= PERCENT * (len(x) + len(y) - c) for c, x, y in zip(common, own, other, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("k")).distinct()
-    texts = settle(split_by_keys(docs.select(F.xxhash64(document_key()).alias("k"), "text"), keys, ["k"])[0].dropDuplicates(["k"]))
-    both = pairs.join(texts.select(F.col("k").alias("a"), F.col("text").alias("own")), "a").join(texts.select(F.col("k").alias("b"), F.col("text").alias("other")), "b")
-    return both.select("a", "b", "own", "other").mapInArrow(run, "a long, b long")
-
-
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, see ``near_duplicates``.
 
