@@ -25,14 +25,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that an earlier document has, and drop documents of which nothing is left.
 
-    A near-duplicate keeps the lines that it shares with its original.  Cut, it would be
-    a scrap that the next stage no longer knows; whole, it is dropped there.
+    A document that looks like an edited copy of an earlier one keeps the lines that both
+    have.  Cut, it would be a scrap that the next stage no longer knows; whole, it is
+    dropped there if it is a near-duplicate.
     """
-    found = settle(lines.repeated_windows(docs).withColumns({"a": F.xxhash64("doc"), "b": F.xxhash64("source")}))
-    # the document that has most of another's repeated lines is the one that it may be a copy of
-    shared = found.where("a <> b").groupBy("a", "b").count().groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
-    copies = similarity.linked_pairs(docs, settle(shared))
-    cut = lines.drop_repeated_lines(docs, repeated=found.join(copies, ["a", "b"], "left_anti"))
+    found = settle(lines.repeated_windows(docs))
+    cut = lines.drop_repeated_lines(docs, repeated=found.join(lines.likely_copies(docs, found), ["doc", "source"], "left_anti"))
     changed = F.col("removed_lines") > 0
     return (cut.where(~changed | (F.trim(F.replace("text", F.lit("\n"), F.lit(""))) != ""))
             .withColumn("n_chars", F.when(changed, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
