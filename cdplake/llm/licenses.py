@@ -1,35 +1,25 @@
-"""Find licence notices in documents through an index of rare licence words.
+"""Find licence notices in documents through a positional index of rare licence words.
 
-Every notice that counts has its template's key phrase in place, so the phrase's
-rarest word leads to each of them, however common the notice is.  From there the
-template is compared word by word.
+The index holds, for each template, where its words of highest inverse document
+frequency stand.  A document's places of these words each point to a start of the
+template; starts that several words agree on are compared word by word.  Enough words
+are indexed that no notice with the least share of its words can be missed.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdplake.llm.common import ascii_lower, table, words
+from cdplake.llm.common import WORD, ascii_lower, table, words
+from cdplake.llm.license_texts import TEMPLATES
 
 # phrase: label; a phrase counts wherever its words stand consecutively
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# label: (usual notice, phrase that must be in it)
-TEMPLATES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted",
-            "source and binary forms"),
-    "cc-by-nc-4.0": ("licensed under cc by nc 4 0", "cc by nc"),
-    "gpl-3.0": ("licensed under the gnu general public license version 3", "gnu general public license"),
-    "mit": ("permission is hereby granted free of charge to any person obtaining a copy of this software",
-            "permission is hereby granted"),
-    "mit-notice": ("released under the mit license", "mit license"),
-    "mpl-2.0": ("subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-}
-
 
 def word_weights(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     """Inverse document frequency over all documents of each word of a small vocabulary."""
@@ -58,28 +48,30 @@ def phrase_starts(w: Column, text: Column, phrase: str) -> Column:
         F.array().cast("array<int>"))
 
 
-def key_start(notice: str, key: str) -> int:
-    """Where a template's key phrase starts, in words."""
-    own, parts = notice.split(), key.split()
-    return next(i for i in range(len(own)) if own[i:i + len(parts)] == parts)
+def key_places(notice: list[str], key: str) -> list[tuple[int, str]]:
+    """The words of a template's key phrase with their places in the template."""
+    parts = key.split()
+    first = next(i for i in range(len(notice)) if notice[i:i + len(parts)] == parts)
+    return list(enumerate(parts, first))
+
+
+def struct_array(rows: list[tuple], **kinds: str) -> Column:
+    """Constant rows as an array of structs."""
+    return F.array(*[F.struct(*[F.lit(v).cast(kind).alias(name) for v, (name, kind) in zip(row, kinds.items(), strict=True)]) for row in rows])
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, str]] | None = None, least_share: float = 0.6) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, tuple[str, ...]]] | None = None, least_share: float = 0.6) -> DataFrame:
     """Licence phrases and notices of every document.
 
     Returns one row per row of ``docs``, repeated rows and null ids included:
     ``doc_id``, ``n_words``, ``places`` (label and start of each phrase of
     ``PHRASES``, in words) and ``notices`` (template, start and share of the
     template's words that stand in place).  All notices are found that hold their
-    key phrase and at least ``least_share`` of the template's words.  Null and empty
-    texts have no words.  Other columns are ignored.
+    key phrases and at least ``least_share`` of the template's words in place.  A text
+    that begins or ends within a notice can hold one too; its start may then be
+    negative.  Null and empty texts have no words.  Other columns are ignored.
     """
     templates = TEMPLATES if templates is None else templates
-    weights = word_weights(docs, [w for _, key in templates.values() for w in key.split()])
-    postings = []
-    for label, (notice, key) in sorted(templates.items()):
-        word = min(key.split(), key=lambda w: (-weights[w], w))
-        postings.append((word, label, key_start(notice, key) + key.split().index(word)))
     text = ascii_lower(F.coalesce(F.col("text"), F.lit("")))
     base = docs.select("doc_id", text.alias("t"), words(F.col("text")).alias("w"))
 
@@ -88,30 +80,50 @@ def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, str]] | None
 
     places = F.concat(*[labelled(phrase, label) for phrase, label in PHRASES.items()])
     none = F.array().cast("array<struct<template:string,at:int,share:double>>")
-    if not postings:
+    if not templates:
         return base.select("doc_id", F.size("w").cast("long").alias("n_words"), places.alias("places"), none.alias("notices"))
 
-    index = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(label).alias("template"), F.lit(at).alias("at")) for w, label, at in postings])
-    base = base.withColumn("rare", F.array_intersect(F.array(*[F.lit(w) for w in sorted({w for w, _, _ in postings})]), F.col("w")))
-    where = F.filter(F.sequence(F.lit(0), F.size("w") - 1), lambda at: F.array_contains("rare", F.get("w", at)))
-    starts = F.array_distinct(F.flatten(F.transform(where, lambda at: F.transform(
-        F.filter(index, lambda e: e["word"] == F.get("w", at)),
-        lambda e: F.struct(e["template"].alias("template"), (at - e["at"]).alias("at"))))))
-
-    def share(start: Column) -> Column:
-        """Share of the template's words in place, or 0 without its key phrase."""
-        cases = F.lit(0.0)
-        for label, (notice, key) in templates.items():
-            own, parts = notice.split(), key.split()
-            first = key_start(notice, key)
-            same = [F.coalesce((F.get("w", start["at"] + i) == w).cast("int"), F.lit(0)) for i, w in enumerate(own)]
-            whole = sum(same[first + 1:first + len(parts)], same[first]) == len(parts)
-            cases = F.when(start["template"] == label, F.when(whole, sum(same[1:], same[0]) / F.lit(float(len(own)))).otherwise(0.0)).otherwise(cases)
-        return cases
-
-    scored = F.transform(starts, lambda s: F.struct(s["template"].alias("template"), s["at"].alias("at"), share(s).alias("share")))
-    notices = F.when(F.size("rare") > 0, F.filter(scored, lambda s: s["share"] >= least_share)).otherwise(none)
-    return base.select("doc_id", F.size("w").cast("long").alias("n_words"), places.alias("places"), notices.alias("notices"))
+    labels = sorted(templates)
+    notices = [re.findall(WORD, templates[label][0].lower()) for label in labels]
+    keys = [[place for key in templates[label][1] for place in key_places(notice, key)] for label, notice in zip(labels, notices, strict=True)]
+    weights = word_weights(docs, [w for notice in notices for w in notice])
+    postings, known, likely = [], [], []
+    for number, (label, notice, key) in enumerate(zip(labels, notices, keys, strict=True)):
+        least = max(1, math.ceil(least_share * len(notice) - 1e-9))
+        agreeing = min(2, least)
+        # a notice lacks at most len - least words, so of this many at least ``agreeing`` stand in place
+        rarest = sorted(range(len(notice)), key=lambda i: (-weights[notice[i]], notice[i], i))[:len(notice) - least + agreeing]
+        postings += [(notice[i], number, i, agreeing) for i in rarest]
+        known.append(F.struct(F.lit(label).alias("label"), F.lit(notice).alias("words"), struct_array(key, at="int", word="string").alias("key"), F.lit(least).alias("least")))
+        present = F.lit(True)
+        for word in sorted({w for _, w in key}, key=lambda w: (-weights[w], w)):
+            present = present & F.col("t").contains(word)
+        likely.append(F.when(present, F.lit(number)))
+
+    index = struct_array(postings, word="string", template="int", at="int", agreeing="int")
+    here = F.filter(index, lambda e: F.array_contains("likely", e["template"]))
+    base = base.withColumn("likely", F.array_compact(F.array(*likely))).withColumn("index", F.when(F.size("likely") > 0, here))
+    base = base.withColumn("rare", F.array_intersect(F.transform("index", lambda e: e["word"]), F.col("w")))
+    where = F.filter(F.transform("w", lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda h: F.array_contains("rare", h["word"]))
+    # template and start in one number, which sorts and compares fast
+    several = len(labels)
+    starts = F.sort_array(F.flatten(F.transform(where, lambda h: F.transform(
+        F.filter("index", lambda e: e["word"] == h["word"]),
+        lambda e: (h["at"] - e["at"]).cast("long") * several + e["template"]))))
+    alone = F.array(*[F.lit(n) for n in sorted({n for _, n, _, agreeing in postings if agreeing == 1})]).cast("array<int>")
+    base = base.withColumn("starts", F.when(F.size("rare") > 0, starts))
+    agreed = F.array_distinct(F.filter("starts", lambda s, i: (s == F.get("starts", i + 1)) | F.array_contains(alone, F.pmod(s, F.lit(several)).cast("int"))))
+
+    def compared(start: Column) -> Column:
+        """The template at a start, with the number of its words in place, or 0 without its key phrases."""
+        number = F.pmod(start, F.lit(several)).cast("int")
+        at, own = F.floor((start - number) / several).cast("int"), F.get(F.array(*known), number)
+        whole = F.forall(own["key"], lambda k: F.coalesce(F.get("w", at + k["at"]) == k["word"], F.lit(False)))
+        same = F.size(F.filter(own["words"], lambda w, i: F.get("w", at + i) == w))
+        return F.struct(own["label"].alias("template"), at.alias("at"), F.when(whole & (same >= own["least"]), same / F.size(own["words"])).alias("share"))
+
+    found = F.filter(F.transform(agreed, compared), lambda n: n["share"].isNotNull())
+    return base.select("doc_id", F.size("w").cast("long").alias("n_words"), places.alias("places"), F.coalesce(found, none).alias("notices"))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
