@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cdplake.session import scratch_root
 
-# a word: a run of ASCII letters, digits and anything beyond ASCII
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# a word of a lower-cased text: a run of ASCII letters, digits and anything beyond ASCII;
+# listing what belongs to it matches many times faster than excluding the rest
+WORD = "[a-z0-9\u0080-\U0010ffff]+"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
