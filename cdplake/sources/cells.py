@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdplake.functions.columns import to_bytes
-from cdplake.schemas import CELL
 
 
-def cells(df: DataFrame, row_key: Column, family: str, qualifier: Column, value: Column) -> DataFrame:
-    """Rows of ``df`` as cells; text parts become UTF-8 bytes."""
-    return df.select(to_bytes(row_key).alias("row_key"), to_bytes(F.lit(family)).alias("family"),
+def cells(df: DataFrame, row_key: Column, family: str, qualifier: Column, value: Column, *more: Column) -> DataFrame:
+    """Rows of ``df`` as cells, after the columns ``more``; text parts become UTF-8 bytes."""
+    return df.select(*more, to_bytes(row_key).alias("row_key"), to_bytes(F.lit(family)).alias("family"),
                      to_bytes(qualifier).alias("qualifier"), to_bytes(value).alias("value"))
 
 
@@ -29,4 +28,4 @@ def write_cells(spark: SparkSession, cell_df: DataFrame, path: str, files: int |
     (cell_df.repartitionByRange(n, "row_key")
      .sortWithinPartitions("row_key", "family", "qualifier")
      .write.mode("overwrite").parquet(path))
-    return spark.read.schema(CELL).parquet(path)
+    return spark.read.schema(cell_df.schema).parquet(path)
