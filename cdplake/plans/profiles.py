@@ -1,5 +1,5 @@
-"""Profile jobs: what is known of each profile, whom a campaign can reach, and
-the removal of profiles that are no longer active."""
+"""Profile jobs: what is known of each profile, which profiles are one person, whom
+a campaign can reach, and the removal of profiles that are no longer active."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cdplake.functions.columns import blank
 from cdplake.operators.audiences import audience
+from cdplake.operators.links import linked_groups
+from cdplake.operators.skew import balanced_join
 from cdplake.schemas import EVENT_SPEC, IDENTITY_SPEC, PROFILE_SPEC, TAG_SPEC
 from cdplake.session import run_dir
 from cdplake.sources.inputs import read_input
@@ -37,6 +39,29 @@ def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("traits", none).alias("traits"), F.coalesce("channels", none).alias("channels")))
 
 
+def persons(ids: DataFrame, identities: DataFrame) -> DataFrame:
+    """``_id, person_id, profiles``: each of the distinct ``ids`` with the least id of its person and the person's number of profiles.
+
+    Profiles that hold the same identifier value are one person, and so are those that
+    a chain of such pairs joins.  Null and empty values join nothing.
+    """
+    held = identities.where(~blank("_value")).select("_id", "_value").distinct()
+    # a value's holders are linked with the least of them only, not with each other
+    shared = held.groupBy(F.col("_value").alias("value")).agg(F.min("_id").alias("a"), F.max("_id").alias("last")).where("a < last")
+    links = balanced_join(held, shared, ["_value"], ["value"], "inner").select("a", F.col("_id").alias("b"))
+    groups = stage(linked_groups(links), run_dir(ids.sparkSession, "persons"))
+    sizes = groups.groupBy(F.col("root").alias("person")).agg(F.min("node").alias("person_id"), F.count(F.lit(1)).alias("profiles"))
+    linked = balanced_join(groups, sizes, ["root"], ["person"], "inner").select(F.col("node").alias("_id"), "person_id", "profiles")
+    return ids.join(linked, "_id", "left").select("_id", F.coalesce("person_id", "_id").alias("person_id"), F.coalesce("profiles", F.lit(1)).alias("profiles"))
+
+
+def resolve_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each profile, found through the identifiers that profiles share."""
+    identities = read_input(spark, data_dir, "identity_base")
+    ids = read_input(spark, data_dir, "profile_base").select("_id").unionByName(identities.select("_id")).distinct()
+    return persons(ids, identities)
+
+
 def campaign_contacts(spark: SparkSession, data_dir: str, trait_ids=CAMPAIGN_TRAITS) -> DataFrame:
     """The current identifiers of the stored profiles that hold all of ``trait_ids``.
 
@@ -95,6 +120,17 @@ SELECT _id, name, coalesce(events, 0) AS events, first_event, last_event,
 FROM names LEFT JOIN activity USING (_id) LEFT JOIN traits USING (_id) LEFT JOIN channels USING (_id)
 """
 
+RESOLVE_IDENTITIES_SQL = """
+WITH RECURSIVE pairs AS (
+  SELECT DISTINCT a._id AS a, b._id AS b FROM identity_base a JOIN identity_base b USING (_value)
+  WHERE _value <> '' AND a._id <> b._id),
+reached AS (
+  SELECT _id, _id AS other FROM (SELECT _id FROM profile_base UNION SELECT _id FROM identity_base)
+  UNION
+  SELECT _id, b FROM reached JOIN pairs ON other = a)
+SELECT _id, min(other) AS person_id, count(*) AS profiles FROM reached GROUP BY _id
+"""
+
 CAMPAIGN_CONTACTS_SQL = """
 SELECT _id, _type, _value FROM (
   SELECT _id, _type, _value FROM identity_base
