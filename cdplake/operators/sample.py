@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdplake.functions.draws import draw
+from cdplake.operators.merge import BROADCAST_BYTES, fits
+from cdplake.operators.skew import balanced_join
+from cdplake.session import run_dir
+from cdplake.sources.tables import stage
 
 BUCKETS = 4096
 BOUNDARY_ROWS = 200_000
@@ -59,9 +63,6 @@ def lowest_in_group(group: DataFrame, n: int, order_cols) -> DataFrame:
     of the order and staged with their range's number; all ranges before the n-th
     row are taken whole, and only the range that holds it is counted through.
     """
-    from cdplake.session import run_dir
-    from cdplake.sources.tables import stage
-
     spark = group.sparkSession
     distinct = group.groupBy(*group.columns).agg(F.count(F.lit(1)).alias("__n"))
     ranged = distinct.repartitionByRange(*order_cols).withColumn("__range", F.spark_partition_id())
@@ -79,21 +80,38 @@ def lowest_in_group(group: DataFrame, n: int, order_cols) -> DataFrame:
     return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n")))).select(group.columns)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int, columns=None) -> DataFrame:
+def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``min(n, rows)`` rows at random, without replacement, repeatable for
-    ``seed`` whatever the partitioning: each row's rank is a seeded hash of its
-    content and copy number, so the choice never depends on row order and every
-    copy of a repeated row has its own chance."""
-    cols = columns or df.columns
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    each = copies.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__copy"))
-    keyed = each.withColumn("__rank", content_rank(seed, [*cols, "__copy"])).drop("__copy")
-    return lowest_n(keyed, "__rank", n, cols).drop("__rank")
-
-
-def content_rank(seed: int, cols) -> Column:
-    """A seeded 62-bit hash of a row's content (cheap, JVM-side, the same for equal rows)."""
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]).bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))
+    ``seed`` whatever the partitioning.
+
+    The choice is made on 128-bit hashes of the rows' content and the number of
+    their copies, so that every copy has its own chance.  Whole rows are read only
+    at the end; they stay where they are while the chosen hashes fit into a broadcast.
+    """
+    # a null leaves a hash as it is, so which columns are filled is hashed too
+    filled = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in df.columns])
+    marks = {"__a": F.xxhash64(F.lit(seed), filled, *df.columns), "__b": F.xxhash64(filled, F.lit(seed), *df.columns)}
+    spark = df.sparkSession
+    root = run_dir(spark, "sample")
+    copies = df.select(*[c.alias(name) for name, c in marks.items()]).groupBy("__a", "__b").agg(F.count(F.lit(1)).alias("__held"))
+    each = stage(copies, f"{root}/copies").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__held"))))
+    ranked = each.withColumn("__rank", F.xxhash64("__a", "__b", "__copy").bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF)))
+    chosen = stage(lowest_n(ranked, "__rank", n, ["__a", "__b", "__copy"]).groupBy(F.col("__a").alias("__a2"), F.col("__b").alias("__b2"))
+                   .agg(F.count(F.lit(1)).alias("__taken"), F.first("__held").alias("__held")), f"{root}/chosen")
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        marked = df.withColumns(marks)
+        if fits(some, BROADCAST_BYTES):
+            return marked.join(F.broadcast(some), (F.col("__a") == F.col("__a2")) & (F.col("__b") == F.col("__b2")))
+        return balanced_join(marked, some, ["__a", "__b"], ["__a2", "__b2"], "inner")
+
+    whole = rows_of(chosen.where("__taken = __held")).select(df.columns)
+    partly = chosen.where("__taken < __held")
+    if partly.isEmpty():
+        return whole
+    # copies are alike: one stands for all, as often as it was chosen
+    one = rows_of(partly).groupBy("__a", "__b").agg(F.first(F.struct(*df.columns)).alias("__row"), F.first("__taken").alias("__taken"))
+    return whole.unionByName(one.select("__row", F.explode(F.sequence(F.lit(1), F.col("__taken")))).select("__row.*"))
 
 
 def hash_rank(seed: int, name: str, c: Column) -> Column:

@@ -141,3 +141,13 @@ def test_copies_are_sampled_like_other_rows(spark):
     df = spark.createDataFrame([(0,)] * 300 + [(i,) for i in range(1, 601)], "x int")
     taken = [sample_exact(df, 90, seed).where("x = 0").count() for seed in range(8)]
     assert 180 < sum(taken) < 300 and min(taken) > 10
+
+
+def test_rows_that_differ_in_where_nulls_stand_are_sampled_apart(spark, monkeypatch):
+    df = spark.createDataFrame([("a", None)] * 40 + [(None, "a")] * 40 + [(None, None)] * 40, "x string, y string")
+    want = sorted(map(repr, df.collect()))
+    assert sorted(map(repr, sample_exact(df, 120, 1).collect())) == want
+    broadcast = sorted(map(repr, sample_exact(df, 70, 1).collect()))
+    assert len(broadcast) == 70 and all(broadcast.count(row) <= 40 for row in set(broadcast)) and len(set(broadcast)) == 3
+    monkeypatch.setattr("cdplake.operators.sample.BROADCAST_BYTES", 0)
+    assert sorted(map(repr, sample_exact(df, 70, 1).collect())) == broadcast
