@@ -23,12 +23,13 @@ from cdplake.llm.arrays import blocks, word_hashes
 from cdplake.llm.common import settle, table
 
 HELD = 1 << 16  # words whose counts each task holds, at most
-OWN, SHARED = 96, 32  # classes of one frequent word each, and classes that the other words share
-CLASSES = OWN + SHARED
+OWN, SHARED = 224, 32  # classes of one frequent word each, and classes that the other words share
+CLASSES = OWN + SHARED  # a byte tells them apart
 SIDE = (-2, -1, 1, 2)  # where the words that the network sees stand
 EMBED, HIDDEN = 16, 32
 SHAPES = {"embed": (CLASSES + 1, EMBED), "inner": (len(SIDE) * EMBED, HIDDEN), "shift": (1, HIDDEN), "outer": (HIDDEN, CLASSES), "base": (1, CLASSES)}
-STEP = 8192  # words that go through the network at once
+STEP = 1024  # words that are scored at once
+PART_WORDS, PARTS = 1 << 19, 100_000  # a copy of the network is trained on about so many words, and on more where that makes too many copies
 
 
 class Vocabulary(NamedTuple):
@@ -95,7 +96,7 @@ def start_network(totals: np.ndarray) -> dict[str, np.ndarray]:
 def contexts(kinds: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Classes around each word of a block; ``CLASSES`` stands beyond the ends of its text."""
     text = np.repeat(np.arange(len(words) - 1), np.diff(words))
-    out = np.full((len(kinds), len(SIDE)), CLASSES, np.int64)
+    out = np.full((len(kinds), len(SIDE)), CLASSES, np.int32)
     for column, by in enumerate(SIDE):
         a, b = (slice(None, by), slice(-by, None)) if by < 0 else (slice(by, None), slice(None, -by))
         same = text[a] == text[b]
@@ -103,19 +104,34 @@ def contexts(kinds: np.ndarray, words: np.ndarray) -> np.ndarray:
     return out
 
 
-def forward(net: dict[str, np.ndarray], seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, hidden layer and log-probabilities of all classes."""
-    x = net["embed"][seen].reshape(len(seen), -1)
-    h = np.tanh(x @ net["inner"] + net["shift"])
-    z = h @ net["outer"] + net["base"]
+def outputs(net: dict[str, np.ndarray], h: np.ndarray) -> np.ndarray:
+    """The output layer before its exponential, at most 0, for a hidden layer ``h``."""
+    z = h @ net["outer"]
+    z += net["base"]
     z -= z.max(axis=1, keepdims=True)
-    return x, h, z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+    return z
+
+
+def log_probabilities(net: dict[str, np.ndarray], seen: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """The log-probability of each masked word's class."""
+    out = np.empty(len(kinds))
+    # what each class adds to the hidden layer from each place
+    sides = [net["embed"] @ part for part in np.split(net["inner"], len(SIDE))]
+    for at in range(0, len(kinds), STEP):
+        part = seen[at:at + STEP]
+        z = outputs(net, np.tanh(sum((side[part[:, i]] for i, side in enumerate(sides)), net["shift"])))
+        own = z[np.arange(len(part)), kinds[at:at + STEP]]
+        out[at:at + STEP] = own - np.log(np.exp(z, out=z).sum(axis=1))
+    return out
 
 
 def learn(net: dict[str, np.ndarray], squares: dict[str, np.ndarray], seen: np.ndarray, target: np.ndarray, rate: float = 0.03) -> None:
     """One gradient step (each weight's step shrinks with its past slopes)."""
-    x, h, logs = forward(net, seen)
-    error = np.exp(logs)
+    x = net["embed"][seen].reshape(len(seen), -1)
+    h = np.tanh(x @ net["inner"] + net["shift"])
+    error = outputs(net, h)
+    np.exp(error, out=error)
+    error /= error.sum(axis=1, keepdims=True)
     error[np.arange(len(target)), target] -= 1
     error /= len(target)
     back = (error @ net["outer"].T) * (1 - h * h)
@@ -127,13 +143,30 @@ def learn(net: dict[str, np.ndarray], squares: dict[str, np.ndarray], seen: np.n
         net[k] -= (rate * slope / np.sqrt(squares[k] + 1e-8)).astype(np.float32)
 
 
+def class_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``key, kinds``: the classes of each text's words, a byte each."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, ends in blocks(batches):
+            hashes, words = word_hashes(data, ends)
+            kinds = vocabulary.find(hashes)[0].astype(np.uint8)
+            texts = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(words.astype(np.int32)), pa.py_buffer(kinds)])
+            yield pa.RecordBatch.from_arrays([rows.column("key"), texts], ["key", "kinds"])
+
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(run, "key long, kinds binary")
+
+
 def train(docs: DataFrame, vocabulary: Vocabulary, net: dict[str, np.ndarray], batch: int = 512) -> dict[str, np.ndarray]:
-    """Train a copy of the network on each task's documents, every word masked once, and average the copies, weighted by their words."""
+    """Train copies of the network on parts of the documents, every word masked once, and average them, weighted by their words.
+
+    The documents' content decides on their part and their order in it, so that
+    the same rows give the same network however they are stored.
+    """
+    parts = min(PARTS, int(vocabulary.totals.sum()) // PART_WORDS + 1)
+    texts = class_texts(docs, vocabulary).repartition(parts, "key").sortWithinPartitions("key", "kinds")
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, squares, n = {k: v.copy() for k, v in net.items()}, {k: np.zeros(s) for k, s in SHAPES.items()}, 0
-        for _, data, ends in blocks(batches):
-            hashes, words = word_hashes(data, ends)
-            kinds = vocabulary.find(hashes)[0]
+        for _, kinds, words in blocks(batches, "kinds"):
             seen, order = contexts(kinds, words), np.random.default_rng(len(kinds)).permutation(len(kinds))
             for at in range(0, len(order), batch):
                 masked = order[at:at + batch]
@@ -142,7 +175,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, net: dict[str, np.ndarray], b
         flat = np.concatenate([own[k].ravel() for k in SHAPES]).astype(float)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))], ["at", "x", "n"])
 
-    rows = docs.select("text").mapInArrow(run, "at long, x double, n long").groupBy("at").agg(F.sum("x").alias("x"), F.sum("n").alias("n")).toPandas()
+    rows = texts.select("kinds").mapInArrow(run, "at long, x double, n long").groupBy("at").agg(F.sum("x").alias("x"), F.sum("n").alias("n")).toPandas()
     if not len(rows) or not rows["n"].iloc[0]:
         return net
     flat, out, at = (rows["x"] / rows["n"]).to_numpy()[np.argsort(rows["at"].to_numpy())], {}, 0
@@ -166,7 +199,8 @@ def by_text(hashes: np.ndarray, at: np.ndarray, words: np.ndarray) -> pa.Array:
 def pseudo_likelihood(docs: DataFrame, held: int = HELD) -> DataFrame:
     """Train on all of ``docs`` and score each row: ``doc_id, n_words, log_prob, mean_log_prob``.
 
-    ``log_prob`` sums over all words of the text, in natural logarithms.  A null or
+    ``log_prob`` sums over all words of the text, in natural logarithms, and does not
+    depend on how the rows are stored, but for rounding.  A null or
     empty text has no words, a ``log_prob`` of 0 and a null mean.  Tasks hold the
     counts of at most ``held`` words.
     """
@@ -178,10 +212,7 @@ def pseudo_likelihood(docs: DataFrame, held: int = HELD) -> DataFrame:
         for rows, data, ends in blocks(batches):
             hashes, words = word_hashes(data, ends)
             kinds, scores, known = vocabulary.find(hashes)
-            seen = contexts(kinds, words)
-            for at in range(0, len(kinds), STEP):
-                part = kinds[at:at + STEP]
-                scores[at:at + STEP] += forward(net, seen[at:at + STEP])[2][np.arange(len(part)), part]
+            scores += log_probabilities(net, contexts(kinds, words), kinds)
             sums = np.append(0, np.cumsum(scores))[words]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(words)), pa.array(np.diff(sums)), by_text(hashes, np.flatnonzero(~known), words)],
                                              ["doc_id", "n_words", "score", "rare"])

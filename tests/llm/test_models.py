@@ -8,7 +8,7 @@ from rows import documents, prose
 
 from cdplake.llm.arrays import word_hashes
 from cdplake.llm.common import table
-from cdplake.llm.likelihood import pseudo_likelihood
+from cdplake.llm.likelihood import OWN, pseudo_likelihood
 from cdplake.llm.toxicity import toxicity, train
 
 
@@ -65,7 +65,16 @@ def test_rare_words_have_counts_of_their_own(spark):
     alike = np.flatnonzero(np.isin(parts[often:], parts[:often])) + often
     rare = int(alike[0])
     frequent = int(np.flatnonzero(parts[:often] == parts[rare])[0])
-    texts = [" ".join(names[:often])] * 49 + [names[frequent], names[rare]] + [" ".join(["top%d" % i for i in range(100)] * 60)]
+    # more words than have classes of their own are more frequent than these
+    texts = [" ".join(names[:often])] * 49 + [names[frequent], names[rare]] + [" ".join(["top%d" % i for i in range(OWN)] * 60)]
     for held in (1 << 16, 0):
         got = {r["doc_id"]: r["log_prob"] for r in pseudo_likelihood(documents(spark, texts), held).collect()}
         assert len(got) == len(texts) and abs(got[49] - got[50] - np.log(50)) < 1e-6
+
+
+def test_scores_do_not_depend_on_how_rows_are_stored(spark, monkeypatch):
+    monkeypatch.setattr("cdplake.llm.likelihood.PART_WORDS", 10_000)
+    docs = documents(spark, [prose(i, 20 + i % 90) for i in range(600)] + [None, ""])
+    one, many = ({r["doc_id"]: r["log_prob"] for r in pseudo_likelihood(d).collect()} for d in (docs.coalesce(1), docs.repartition(7, "text")))
+    assert len(one) == 602 and one.keys() == many.keys()
+    assert max(abs(one[i] - many[i]) for i in one) < 0.01
