@@ -131,16 +131,16 @@ def learn(net: dict[str, np.ndarray], squares: dict[str, np.ndarray], seen: np.n
     h = np.tanh(x @ net["inner"] + net["shift"])
     error = outputs(net, h)
     np.exp(error, out=error)
-    error /= error.sum(axis=1, keepdims=True)
-    error[np.arange(len(target)), target] -= 1
-    error /= len(target)
+    error *= 1 / (error.sum(axis=1, keepdims=True) * len(target))
+    error[np.arange(len(target)), target] -= np.float32(1 / len(target))
     back = (error @ net["outer"].T) * (1 - h * h)
     slopes = {"outer": h.T @ error, "base": error.sum(0, keepdims=True), "inner": x.T @ back, "shift": back.sum(0, keepdims=True)}
-    parts = (back @ net["inner"].T).reshape(-1, EMBED)
-    slopes["embed"] = np.stack([np.bincount(seen.ravel(), parts[:, i], minlength=CLASSES + 1) for i in range(EMBED)], axis=1)
+    cells = (seen.reshape(-1, 1) * EMBED + np.arange(EMBED)).ravel()
+    sums = np.bincount(cells, (back @ net["inner"].T).ravel(), net["embed"].size)
+    slopes["embed"] = sums.reshape(net["embed"].shape).astype(np.float32)
     for k, slope in slopes.items():
         squares[k] += slope * slope
-        net[k] -= (rate * slope / np.sqrt(squares[k] + 1e-8)).astype(np.float32)
+        net[k] -= np.float32(rate) * slope / np.sqrt(squares[k] + np.float32(1e-8))
 
 
 def class_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -165,7 +165,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, net: dict[str, np.ndarray], b
     texts = class_texts(docs, vocabulary).repartition(parts, "key").sortWithinPartitions("key", "kinds")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, squares, n = {k: v.copy() for k, v in net.items()}, {k: np.zeros(s) for k, s in SHAPES.items()}, 0
+        own, squares, n = {k: v.copy() for k, v in net.items()}, {k: np.zeros(s, np.float32) for k, s in SHAPES.items()}, 0
         for _, kinds, words in blocks(batches, "kinds"):
             seen, order = contexts(kinds, words), np.random.default_rng(len(kinds)).permutation(len(kinds))
             for at in range(0, len(order), batch):
