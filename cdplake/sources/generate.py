@@ -37,15 +37,19 @@ def profile_for(i: Column, low: int = PROFILE_THRESHOLDS[0], high: int = PROFILE
             .cast("long").cast("string"))
 
 
+def shared_draws(i: Column, seed: int, channels: Sequence[str]) -> dict[str, Column]:
+    """The UUID, channel and timestamp that the columns of row ``i`` share."""
+    return {"__uuid": D.uuid_text(seed, "uuid", i), "__channel": D.pick(seed, "channel", i, channels),
+            "__time": D.timestamp_in_span(seed, "ts", i)}
+
+
 def column_rule(name: str, i: Column, seed: int, *, trait_id: str = "", event_type: str = "",
-                identity_type: str = "", domain: str = D.EMAIL_DOMAIN, channels: Sequence[str] = ("channel",),
-                event_types: Sequence[str] = ("event",), brands: Sequence[str] = ("brand",),
-                thresholds: tuple[int, int] = PROFILE_THRESHOLDS) -> Column:
-    """The generated value of column ``name`` for row index ``i``.
-
-    Channels, event types and brand texts are picked from the given lists."""
-    u = D.uuid_text(seed, "uuid", i)
-    h = D.pick(seed, "channel", i, channels)
+                identity_type: str = "", domain: str = D.EMAIL_DOMAIN, event_types: Sequence[str] = ("event",),
+                brands: Sequence[str] = ("brand",), thresholds: tuple[int, int] = PROFILE_THRESHOLDS) -> Column:
+    """The generated value of column ``name`` for row index ``i``, on rows that hold their ``shared_draws``.
+
+    Event types and brand texts are picked from the given lists."""
+    u, h, t = F.col("__uuid"), F.col("__channel"), F.col("__time")
     if name == "_id":
         return i.cast("string")
     if name == "_external_id":
@@ -55,7 +59,7 @@ def column_rule(name: str, i: Column, seed: int, *, trait_id: str = "", event_ty
     if name in UUID_COLUMNS:
         return u
     if name in TIME_COLUMNS:
-        return D.timestamp_in_span(seed, "ts", i)
+        return t
     if name in CHANNEL_COLUMNS:
         return h
     if name == "_type":
@@ -69,7 +73,7 @@ def column_rule(name: str, i: Column, seed: int, *, trait_id: str = "", event_ty
     if name == "_email":
         return F.concat(F.substring(u, 1, 6), F.lit("@" + domain))
     if name == "partition":
-        return local_month(D.timestamp_in_span(seed, "ts", i), "UTC")
+        return local_month(t, "UTC")
     if name == "_trait_id":
         return F.lit(trait_id)
     if name == "_value_num":
@@ -84,11 +88,11 @@ def column_rule(name: str, i: Column, seed: int, *, trait_id: str = "", event_ty
 
 
 def generate_from(indexes: DataFrame, schema: T.StructType, seed: int, index: str = "id",
-                  keep: tuple[str, ...] = (), **rules) -> DataFrame:
+                  keep: tuple[str, ...] = (), channels: Sequence[str] = ("channel",), **rules) -> DataFrame:
     """One generated row per row of ``indexes`` (its ``index`` column is the row
     index); columns named in ``keep`` take their value from ``indexes`` instead."""
     i = F.col(index)
-    return indexes.select(*[(F.col(f.name) if f.name in keep else column_rule(f.name, i, seed, **rules))
+    return indexes.withColumns(shared_draws(i, seed, channels)).select(*[(F.col(f.name) if f.name in keep else column_rule(f.name, i, seed, **rules))
                             .cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

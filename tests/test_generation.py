@@ -35,6 +35,12 @@ def test_generated_rows_follow_the_rules(spark):
         assert r.attr7 == f"attr{r._id}" and r.str30 == f"str{r._id}" and r.num2 == int(r._id)
 
 
+def test_default_range_follows_the_number_of_stored_ids(spark, tmp_path):
+    ids = spark.createDataFrame([("3",), ("3",), ("9000000000000",)], "_id string")
+    ids.write.parquet(str(tmp_path / "profile_base.parquet"))
+    assert [r._id for r in GN.generate_profiles(spark, str(tmp_path)).orderBy("_id").collect()] == ["0", "1", "2"]
+
+
 def test_event_generation_profiles_months_and_span(spark):
     idx = spark.createDataFrame([(5,), (100_000_001,), (100_000_002,), (300_000_010,)], "id long")
     rows = {r._external_id: r for r in G.generate_from(idx, EVENT, 1).collect()}
