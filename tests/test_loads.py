@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cdplake.functions.columns import profile_view
 from cdplake.plans import loads as LD
 from cdplake.schemas import EVENT_SPEC, PROFILE_SPEC, TAG_SPEC
+from cdplake.sources import tables
 from cdplake.sources.inputs import read_input
 from cdplake.sources.tables import KeyedTable, list_dirs, list_files
 
@@ -99,3 +100,23 @@ def test_upsert_with_a_blank_key_fails_and_keeps_the_table(spark, sf001, tmp_pat
     with pytest.raises(Exception):
         table.merge_into_base(bad)
     assert list_files(spark, table.base_path) == before
+
+
+def test_large_folder_from_one_task_is_written_by_several(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 500)
+    rows = spark.range(0, 4000, 1, 1).select(F.col("id").cast("string").alias("_profile_id"), F.lit("t1").alias("_trait_id"))
+    for f in TAG_SPEC.schema.fields[2:]:
+        rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
+    table = tables.KeyedTable(spark, TAG_SPEC, str(tmp_path))
+    # sizes as small as the table, so that its parts are not put together again
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name in sizes:
+            spark.conf.set(name, "1k")
+        table.bulk_insert(rows)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(tables.list_files(spark, table.base_path)) > 1
+    assert table.read_base().count() == 4000
