@@ -22,9 +22,10 @@ JOBS = {
     "generation": ["generate_profiles", "generate_events", "generate_identities", "generate_tags",
                    "refresh_profiles", "sparse_profile_update", "add_profiles", "patch_profile_sample",
                    "sample_profiles"],
-    "profiles": ["profile_overview", "campaign_contacts", "purge_inactive_profiles"],
+    "profiles": ["profile_overview", "resolve_identities", "campaign_contacts", "purge_inactive_profiles"],
     "sales": ["daily_sales_report", "build_order_trait", "event_sessions"],
-    "exports": ["export_trait_cells", "export_tag_value_cells", "audience_cells_export"],
+    "marketing": ["score_buyers", "attribute_orders", "conversion_funnel"],
+    "exports": ["sync_tag_cells", "export_trait_cells", "export_tag_value_cells", "audience_cells_export"],
 }
 
 
