@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,12 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+@cache
+def block_powers(base: int) -> np.ndarray:
+    """Powers enough for a block of usual size, computed once in a process."""
+    return powers(base, BLOCK_BYTES + 1)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread each value's bits over all 64."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -50,9 +57,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each slice ``data[start:end]``, the same wherever the slice stands."""
     n = len(data)
+    up, down = (block_powers(b) if n <= BLOCK_BYTES else powers(b, n + 1) for b in (_STEP, _BACK))
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_values[data] * powers(_STEP, n)[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(_BACK, n + 1)[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(_values[data] * up[:n], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 _codes = np.arange(256)

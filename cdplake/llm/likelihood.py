@@ -1,9 +1,11 @@
 """Score documents by how well a small network predicts each word from both sides.
 
 The most frequent words have a class each, and the others share some.  The network
-sees two words on each side of a masked one and predicts its class; the corpus
-counts then give the word within the class.  The summed log-probabilities are the
-document's pseudo-likelihood.
+sees two words on each side of a masked one and predicts its class: first the group
+of classes of about its frequency, then the class within the group, so that a word
+costs two short softmax layers instead of one over all classes.  The corpus counts
+then give the word within the class.  The summed log-probabilities are the document's
+pseudo-likelihood.
 
 Every word has its own count.  Tasks hold those of frequent words; the others stay
 in a distributed table and are joined to the documents that hold them.
@@ -11,6 +13,7 @@ in a distributed table and are joined to the documents that hold them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -25,10 +28,16 @@ from cdplake.llm.common import settle, table
 HELD = 1 << 16  # words whose counts each task holds, at most
 OWN, SHARED = 224, 32  # classes of one frequent word each, and classes that the other words share
 CLASSES = OWN + SHARED  # a byte tells them apart
+GROUPS = 4  # of neighbouring classes
+MEMBERS = CLASSES // GROUPS
 SIDE = (-2, -1, 1, 2)  # where the words that the network sees stand
 EMBED, HIDDEN = 16, 32
-SHAPES = {"embed": (CLASSES + 1, EMBED), "inner": (len(SIDE) * EMBED, HIDDEN), "shift": (1, HIDDEN), "outer": (HIDDEN, CLASSES), "base": (1, CLASSES)}
-STEP = 1024  # words that are scored at once
+# Layers of the network; the last input of the output layers is always 1.
+SHAPES = {"embed": (CLASSES + 1, EMBED), "inner": (len(SIDE) * EMBED, HIDDEN), "shift": (1, HIDDEN),
+          "group": (HIDDEN + 1, GROUPS), "member": (GROUPS, HIDDEN + 1, MEMBERS)}
+SIZES = {k: math.prod(s) for k, s in SHAPES.items()}
+CELLS = np.arange((CLASSES + 1) * EMBED).reshape(SHAPES["embed"])
+STEP = 4096  # words that are scored at once
 PART_WORDS, PARTS = 1 << 19, 100_000  # a copy of the network is trained on about so many words, and on more where that makes too many copies
 
 
@@ -83,14 +92,24 @@ def frequent_words(counts: DataFrame, most: int) -> Vocabulary:
     return Vocabulary(words, kinds, np.log(n / totals[kinds]), totals)
 
 
-def start_network(totals: np.ndarray) -> dict[str, np.ndarray]:
+def layers(weights: np.ndarray) -> dict[str, np.ndarray]:
+    """The layers as views of all weights in a row."""
+    out, at = {}, 0
+    for k, size in SIZES.items():
+        out[k] = weights[at:at + size].reshape(SHAPES[k])
+        at += size
+    return out
+
+
+def start_network(totals: np.ndarray) -> np.ndarray:
     """Small random weights, and the classes' frequencies as a first guess."""
-    r = np.random.default_rng(5)
-    net = {k: (r.standard_normal(s) / np.sqrt(s[0] if k != "embed" else 4)).astype(np.float32) for k, s in SHAPES.items()}
+    r, inputs = np.random.default_rng(5), {"embed": 4, "inner": len(SIDE) * EMBED}
+    weights = np.concatenate([r.standard_normal(size) / np.sqrt(inputs.get(k, HIDDEN)) for k, size in SIZES.items()]).astype(np.float32)
+    net, often = layers(weights), (totals + 0.5).reshape(GROUPS, MEMBERS)
     net["shift"][:] = 0
-    net["base"][0] = np.log(totals + 0.5)
-    net["base"] -= net["base"].max()
-    return net
+    net["group"][-1] = np.log(often.sum(axis=1) / often.sum())
+    net["member"][:, -1] = np.log(often / often.sum(axis=1, keepdims=True))
+    return weights
 
 
 def contexts(kinds: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -104,43 +123,69 @@ def contexts(kinds: np.ndarray, words: np.ndarray) -> np.ndarray:
     return out
 
 
-def outputs(net: dict[str, np.ndarray], h: np.ndarray) -> np.ndarray:
-    """The output layer before its exponential, at most 0, for a hidden layer ``h``."""
-    z = h @ net["outer"]
-    z += net["base"]
-    z -= z.max(axis=1, keepdims=True)
+def softmax(z: np.ndarray) -> np.ndarray:
+    """Turn each row into probabilities, in place."""
+    if max(z.max(), -z.min()) > 60:  # the exponentials might overflow or vanish
+        z -= z.max(axis=1, keepdims=True)
+    np.exp(z, out=z)
+    z /= (z @ np.ones(z.shape[1], z.dtype))[:, None]
     return z
 
 
-def log_probabilities(net: dict[str, np.ndarray], seen: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+def by_group(kinds: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order of the words that puts each group's together, and where each group that occurs then stands."""
+    groups = (kinds // MEMBERS).astype(np.uint8)
+    ends = np.cumsum(np.bincount(groups, minlength=GROUPS)).tolist()
+    return np.argsort(groups, kind="stable"), [(g, slice(a, b)) for g, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
+
+
+def predict(net: dict[str, np.ndarray], x: np.ndarray, spans: list[tuple[int, slice]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hidden layer for its inputs ``x``, the probabilities of all groups, and those of the classes within each word's own group."""
+    h, members = np.ones((len(x), HIDDEN + 1), np.float32), np.empty((len(x), MEMBERS), np.float32)
+    h[:, :-1] = np.tanh(x)
+    for g, span in spans:
+        np.matmul(h[span], net["member"][g], out=members[span])
+    return h, softmax(h @ net["group"]), softmax(members)
+
+
+def log_probabilities(weights: np.ndarray, seen: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """The log-probability of each masked word's class."""
-    out = np.empty(len(kinds))
+    out, net = np.empty(len(kinds)), layers(weights)
     # what each class adds to the hidden layer from each place
     sides = [net["embed"] @ part for part in np.split(net["inner"], len(SIDE))]
     for at in range(0, len(kinds), STEP):
-        part = seen[at:at + STEP]
-        z = outputs(net, np.tanh(sum((side[part[:, i]] for i, side in enumerate(sides)), net["shift"])))
-        own = z[np.arange(len(part)), kinds[at:at + STEP]]
-        out[at:at + STEP] = own - np.log(np.exp(z, out=z).sum(axis=1))
+        order, spans = by_group(kinds[at:at + STEP])
+        order += at
+        part, own, rows = seen.take(order, axis=0), kinds[order], np.arange(len(order))
+        _, groups, members = predict(net, sum((side.take(part[:, i], axis=0) for i, side in enumerate(sides)), net["shift"]), spans)
+        out[order] = np.log(groups[rows, own // MEMBERS].astype(float) * members[rows, own % MEMBERS])
     return out
 
 
-def learn(net: dict[str, np.ndarray], squares: dict[str, np.ndarray], seen: np.ndarray, target: np.ndarray, rate: float = 0.03) -> None:
+def learn(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, target: np.ndarray, rate: float = 0.03) -> None:
     """One gradient step (each weight's step shrinks with its past slopes)."""
-    x = net["embed"][seen].reshape(len(seen), -1)
-    h = np.tanh(x @ net["inner"] + net["shift"])
-    error = outputs(net, h)
-    np.exp(error, out=error)
-    error *= 1 / (error.sum(axis=1, keepdims=True) * len(target))
-    error[np.arange(len(target)), target] -= np.float32(1 / len(target))
-    back = (error @ net["outer"].T) * (1 - h * h)
-    slopes = {"outer": h.T @ error, "base": error.sum(0, keepdims=True), "inner": x.T @ back, "shift": back.sum(0, keepdims=True)}
-    cells = (seen.reshape(-1, 1) * EMBED + np.arange(EMBED)).ravel()
-    sums = np.bincount(cells, (back @ net["inner"].T).ravel(), net["embed"].size)
-    slopes["embed"] = sums.reshape(net["embed"].shape).astype(np.float32)
-    for k, slope in slopes.items():
-        squares[k] += slope * slope
-        net[k] -= np.float32(rate) * slope / np.sqrt(squares[k] + np.float32(1e-8))
+    order, spans = by_group(target)
+    seen, target, rows = seen.take(order, axis=0), target[order], np.arange(len(target))
+    slope = np.zeros(len(weights), np.float32)
+    net, slopes = layers(weights), layers(slope)
+    x = net["embed"].take(seen, axis=0).reshape(len(seen), -1)
+    h, groups, members = predict(net, x @ net["inner"] + net["shift"], spans)
+    for error, place in (groups, target // MEMBERS), (members, target % MEMBERS):
+        error[rows, place] -= 1
+        error *= np.float32(1 / len(target))
+    back = groups @ net["group"].T
+    np.matmul(h.T, groups, out=slopes["group"])
+    for g, span in spans:
+        back[span] += members[span] @ net["member"][g].T
+        np.matmul(h[span].T, members[span], out=slopes["member"][g])
+    back = (back * (1 - h * h))[:, :-1]
+    np.matmul(x.T, back, out=slopes["inner"])
+    back.sum(0, keepdims=True, out=slopes["shift"])
+    slopes["embed"][:] = np.bincount(CELLS.take(seen, axis=0).ravel(), (back @ net["inner"].T).ravel(), CELLS.size).reshape(CELLS.shape)
+    squares += slope * slope
+    slope /= np.sqrt(squares + np.float32(1e-8))
+    slope *= np.float32(rate)
+    weights -= slope
 
 
 def class_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -155,7 +200,7 @@ def class_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(run, "key long, kinds binary")
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, net: dict[str, np.ndarray], batch: int = 512) -> dict[str, np.ndarray]:
+def train(docs: DataFrame, vocabulary: Vocabulary, start: np.ndarray, batch: int = 512) -> np.ndarray:
     """Train copies of the network on parts of the documents, every word masked once, and average them, weighted by their words.
 
     The documents' content decides on their part and their order in it, so that
@@ -165,25 +210,19 @@ def train(docs: DataFrame, vocabulary: Vocabulary, net: dict[str, np.ndarray], b
     texts = class_texts(docs, vocabulary).repartition(parts, "key").sortWithinPartitions("key", "kinds")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, squares, n = {k: v.copy() for k, v in net.items()}, {k: np.zeros(s, np.float32) for k, s in SHAPES.items()}, 0
+        weights, squares, n = start.copy(), np.zeros(len(start), np.float32), 0
         for _, kinds, words in blocks(batches, "kinds"):
             seen, order = contexts(kinds, words), np.random.default_rng(len(kinds)).permutation(len(kinds))
             for at in range(0, len(order), batch):
                 masked = order[at:at + batch]
-                learn(own, squares, seen[masked], kinds[masked])
+                learn(weights, squares, seen.take(masked, axis=0), kinds.take(masked))
             n += len(kinds)
-        flat = np.concatenate([own[k].ravel() for k in SHAPES]).astype(float)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))], ["at", "x", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights))), pa.array(weights.astype(float) * n), pa.array(np.full(len(weights), n))], ["at", "x", "n"])
 
     rows = texts.select("kinds").mapInArrow(run, "at long, x double, n long").groupBy("at").agg(F.sum("x").alias("x"), F.sum("n").alias("n")).toPandas()
     if not len(rows) or not rows["n"].iloc[0]:
-        return net
-    flat, out, at = (rows["x"] / rows["n"]).to_numpy()[np.argsort(rows["at"].to_numpy())], {}, 0
-    for k, shape in SHAPES.items():
-        size = shape[0] * shape[1]
-        out[k] = flat[at:at + size].reshape(shape).astype(np.float32)
-        at += size
-    return out
+        return start
+    return (rows["x"] / rows["n"]).to_numpy()[np.argsort(rows["at"].to_numpy())].astype(np.float32)
 
 
 def by_text(hashes: np.ndarray, at: np.ndarray, words: np.ndarray) -> pa.Array:

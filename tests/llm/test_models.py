@@ -8,7 +8,7 @@ from rows import documents, prose
 
 from cdplake.llm.arrays import word_hashes
 from cdplake.llm.common import table
-from cdplake.llm.likelihood import OWN, pseudo_likelihood
+from cdplake.llm.likelihood import CLASSES, GROUPS, MEMBERS, OWN, log_probabilities, pseudo_likelihood, start_network
 from cdplake.llm.toxicity import toxicity, train
 
 
@@ -55,6 +55,14 @@ def test_words_in_order_score_above_shuffled_ones(spark):
     assert pseudo_likelihood(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_short_output_layers_give_all_classes_a_probability():
+    start = start_network(np.arange(CLASSES))
+    assert GROUPS + MEMBERS < CLASSES / 3
+    for context in ([0, 1, 2, 3], [CLASSES, 7, 7, CLASSES]):
+        found = log_probabilities(start, np.tile(np.array(context, np.int32), (CLASSES, 1)), np.arange(CLASSES))
+        assert abs(np.exp(found).sum() - 1) < 1e-5 and (found < 0).all()
+
+
 def test_rare_words_have_counts_of_their_own(spark):
     names = [f"w{i}" for i in range(400_000)]
     data = np.frombuffer(" ".join(names).encode(), np.uint8)
