@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdplake.functions.columns import profile_view
+from cdplake.operators.merge import with_order
 from cdplake.plans import loads as LD
 from cdplake.schemas import EVENT_SPEC, PROFILE_SPEC, TAG_SPEC
 from cdplake.sources import tables
@@ -120,3 +121,18 @@ def test_large_folder_from_one_task_is_written_by_several(spark, tmp_path, monke
             spark.conf.set(name, value)
     assert len(tables.list_files(spark, table.base_path)) > 1
     assert table.read_base().count() == 4000
+
+
+def test_large_change_batch_from_one_task_is_written_by_several(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 500)
+    session = spark.newSession()
+    # sizes as small as the batch, so that its parts are not put together again
+    for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{name}", "1k")
+    rows = session.range(0, 4000, 1, 1).select(F.col("id").cast("string").alias("_profile_id"), F.lit("t1").alias("_trait_id"))
+    for f in TAG_SPEC.schema.fields[2:]:
+        rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
+    table = KeyedTable(session, TAG_SPEC, str(tmp_path))
+    assert table.add_batches(with_order(rows, 1).withColumns({"writer": F.lit("app"), "batch": F.lit(1)})) == [("app", 1)]
+    assert len(list_files(session, table.changes_path)) > 1
+    assert table.read_changes().select("_profile_id").distinct().count() == table.read_changes().count() == 4000

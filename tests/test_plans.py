@@ -66,6 +66,13 @@ def test_large_key_sets_are_not_broadcast(spark, sf001):
     assert "BroadcastHashJoin" not in text
 
 
+def test_large_key_sets_split_stored_rows_without_sorting_them(spark, sf001):
+    base = with_order(read_input(spark, sf001, "event_base"), 0)
+    ch = with_order(read_input(spark, sf001, "event_changes"), "commit_id").select(*base.columns)
+    text = plan(upsert(base, ch, EVENT_SPEC.identity, broadcast_bytes=10))
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_feed_slices_in_one_scan(spark, sf001, tmp_path):
     from cdplake.operators.filters import slice_number
     df = read_input(spark, sf001, "profile_base").withColumn("slice", slice_number("_id", 100, 10))
